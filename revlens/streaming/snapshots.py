@@ -1,0 +1,68 @@
+"""A table kept as numbered full snapshots written by ``foreachBatch``.
+
+Batch ``n`` of a stream reads the newest committed snapshot numbered below ``n``, merges its
+rows and writes snapshot ``n`` into a fresh folder. Spark's ``_SUCCESS`` marker commits it. A
+batch replayed after a failure recomputes the same snapshot from the same base, so replays are
+idempotent, and readers never see a half-written one. Nothing is deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+
+def file_stream(spark: SparkSession, path: str, schema: StructType, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Parquet files arriving under ``path`` as a stream. ``path`` is a folder, or a file
+    whose folder is watched for files of that name."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        reader = reader.option("pathGlobFilter", hpath.getName())
+        path = hpath.getParent().toString()
+    return reader.parquet(path)
+
+
+class SnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs(self):
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        return path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), jvm
+
+    def committed(self) -> dict[int, str]:
+        """Version number to the folder of one committed attempt of it."""
+        fs, jvm = self._fs()
+        root = jvm.org.apache.hadoop.fs.Path(self.root)
+        if not fs.exists(root):
+            return {}
+        out: dict[int, str] = {}
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if not name.startswith("v="):
+                continue
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                version = int(name[2:].split("-")[0])
+                out.setdefault(version, status.getPath().toString())
+        return out
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The newest committed snapshot (numbered below ``before``), or an empty table."""
+        versions = [v for v in self.committed() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.committed()[max(versions)])
+
+    def write(self, version: int, df: DataFrame) -> None:
+        df.select(*self.schema.fieldNames()).write.parquet(
+            f"{self.root}/v={version:012d}-{uuid.uuid4().hex[:8]}")
