@@ -31,12 +31,14 @@ def qualified_keys(reviews: DataFrame, key: str, threshold: float | None) -> Dat
 
 def filter_active_users(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
     """Reviews whose non-null user has at least ``min_reviews`` reviews (default: the median)."""
-    return reviews.join(qualified_keys(reviews, "customer_id", min_reviews), "customer_id", "left_semi")
+    kept = reviews.join(qualified_keys(reviews, "customer_id", min_reviews), "customer_id", "left_semi")
+    return kept.select(*reviews.columns)
 
 
 def filter_popular_products(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
     """Reviews of products with at least ``min_reviews`` reviews (default: the median)."""
-    return reviews.join(qualified_keys(reviews, "product_id", min_reviews), "product_id", "left_semi")
+    kept = reviews.join(qualified_keys(reviews, "product_id", min_reviews), "product_id", "left_semi")
+    return kept.select(*reviews.columns)
 
 
 def _kept_ids(reviews: DataFrame, min_user: float | None, min_product: float | None) -> DataFrame:

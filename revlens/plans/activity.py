@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import activity as act
 from revlens.operators import reviews as rv
+from revlens.plans import sql_text as sq
 from revlens.plans.common import current
 from revlens.schema import FEED_COLUMNS
 from revlens.sources import tables
@@ -141,3 +142,55 @@ def category_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(by_category["product_category"], "n_reviews", "n_products",
                       F.coalesce(users["n_users"], F.lit(0)).cast("bigint").alias("n_users"),
                       "median_reviews_per_product")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LATEST_REVIEW_VERSIONS_SQL = f"WITH {sq.CURRENT_REVIEWS} SELECT * FROM cur"
+UPSERT_REVIEWS_LATEST_SQL = (f"WITH {sq.CURRENT_REVIEWS} SELECT * FROM cur "
+                             "WHERE review_id NOT IN (SELECT review_id FROM review_removals)")
+UNMATCHED_REMOVALS_SQL = ("SELECT removal_id, review_id, removed_at, reason FROM review_removals "
+                          "WHERE review_id NOT IN (SELECT review_id FROM product_reviews)")
+PROJECT_REVIEWS_SQL = f"WITH {sq.CURRENT_REVIEWS} SELECT {sq.REVIEW_COLUMNS} FROM cur"
+COUNT_REVIEWS_SQL = f"WITH {sq.CURRENT_REVIEWS} SELECT count(*) AS n_reviews FROM cur"
+COUNT_DISTINCT_USERS_SQL = f"WITH {sq.CURRENT_REVIEWS} SELECT count(DISTINCT customer_id) AS n_users FROM cur"
+COUNT_DISTINCT_PRODUCTS_SQL = f"WITH {sq.CURRENT_REVIEWS} SELECT count(DISTINCT product_id) AS n_products FROM cur"
+REVIEWS_PER_USER_SQL = (f"WITH {sq.CURRENT_REVIEWS} SELECT customer_id, count(*) AS review_count "
+                        "FROM cur GROUP BY customer_id")
+REVIEWS_PER_PRODUCT_SQL = (f"WITH {sq.CURRENT_REVIEWS} SELECT product_id, count(*) AS review_count "
+                           "FROM cur GROUP BY product_id")
+MEDIAN_REVIEWS_PER_USER_SQL = (f"WITH {sq.CURRENT_REVIEWS} SELECT CAST(median(c) AS DOUBLE) AS median_reviews "
+                               "FROM (SELECT count(*) AS c FROM cur GROUP BY customer_id)")
+MEDIAN_REVIEWS_PER_PRODUCT_SQL = (f"WITH {sq.CURRENT_REVIEWS} SELECT CAST(median(c) AS DOUBLE) AS median_reviews "
+                                  "FROM (SELECT count(*) AS c FROM cur GROUP BY product_id)")
+TOP_USERS_BY_REVIEWS_SQL = f"""WITH {sq.CURRENT_REVIEWS}
+SELECT CAST(row_number() OVER (ORDER BY c DESC, customer_id ASC NULLS LAST) AS INTEGER) AS rank,
+       customer_id, c AS review_count
+FROM (SELECT customer_id, count(*) AS c FROM cur GROUP BY customer_id)
+ORDER BY c DESC, customer_id ASC NULLS LAST LIMIT 10"""
+TOP_PRODUCTS_BY_REVIEWS_SQL = f"""WITH {sq.CURRENT_REVIEWS}
+SELECT CAST(row_number() OVER (ORDER BY c DESC, product_id) AS INTEGER) AS rank, product_id, c AS review_count
+FROM (SELECT product_id, count(*) AS c FROM cur GROUP BY product_id)
+ORDER BY c DESC, product_id LIMIT 10"""
+MAX_REVIEWS_BY_USER_SQL = f"""WITH {sq.CURRENT_REVIEWS}
+SELECT customer_id, count(*) AS review_count FROM cur GROUP BY customer_id
+ORDER BY review_count DESC, customer_id ASC NULLS LAST LIMIT 1"""
+MAX_REVIEWS_FOR_PRODUCT_SQL = f"""WITH {sq.CURRENT_REVIEWS}
+SELECT product_id, count(*) AS review_count FROM cur GROUP BY product_id
+ORDER BY review_count DESC, product_id LIMIT 1"""
+PRODUCT_POLARITY_COUNTS_SQL = f"""WITH {sq.CURRENT_REVIEWS}
+SELECT product_id, count(*) AS n_reviews,
+       count(*) FILTER (WHERE star_rating >= 4) AS n_positive,
+       count(*) FILTER (WHERE star_rating <= 2) AS n_negative,
+       count(*) FILTER (WHERE star_rating = 3) AS n_neutral,
+       count(*) FILTER (WHERE star_rating IS NULL) AS n_unrated
+FROM cur GROUP BY product_id"""
+CATEGORY_REVIEW_PROFILE_SQL = f"""WITH {sq.CURRENT_REVIEWS},
+j AS (SELECT cur.product_id, cur.customer_id, c.product_category
+      FROM cur LEFT JOIN product_catalog c ON cur.product_id = c.product_id),
+pp AS (SELECT product_category, product_id, count(*) AS n FROM j GROUP BY product_category, product_id)
+SELECT p.product_category, p.n_reviews, p.n_products, u.n_users, p.median_reviews_per_product
+FROM (SELECT product_category, CAST(sum(n) AS BIGINT) AS n_reviews, count(*) AS n_products,
+             CAST(median(n) AS DOUBLE) AS median_reviews_per_product FROM pp GROUP BY product_category) p
+JOIN (SELECT product_category, count(DISTINCT customer_id) AS n_users FROM j GROUP BY product_category) u
+  ON p.product_category IS NOT DISTINCT FROM u.product_category"""

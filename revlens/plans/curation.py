@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.operators import curate as cu
 from revlens.operators import reviews as rv
+from revlens.plans import sql_text as sq
 from revlens.plans.common import class_sentences, class_tokens, curated, current
 from revlens.schema import REVIEW_COLUMNS
 from revlens.session import work_dir
@@ -85,3 +86,35 @@ def class_token_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_sentence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_sentences(spark, tables_dir)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_MEDIAN = f"WITH {sq.CURRENT_REVIEWS}, {sq.MEDIAN_CURATED}"
+_FIXED = f"WITH {sq.CURRENT_REVIEWS}, {sq.FIXED_CURATED}"
+
+CURATE_REVIEWS_SQL = f"{_MEDIAN} SELECT {sq.REVIEW_COLUMNS} FROM curated"
+CURATE_REVIEWS_REFERENCE_THRESHOLDS_SQL = f"{_FIXED} SELECT {sq.REVIEW_COLUMNS} FROM curated"
+FILTER_ACTIVE_USERS_SQL = f"""{_MEDIAN} SELECT {sq.REVIEW_COLUMNS} FROM cur
+WHERE customer_id IN (SELECT customer_id FROM uc WHERE c >= (SELECT median(c) FROM uc))"""
+FILTER_POPULAR_PRODUCTS_SQL = f"""{_MEDIAN} SELECT {sq.REVIEW_COLUMNS} FROM cur
+WHERE product_id IN (SELECT product_id FROM pc WHERE c >= (SELECT median(c) FROM pc))"""
+MEDIAN_SENTENCES_PER_USER_SQL = (f"{_MEDIAN} SELECT customer_id, CAST(median(n_sentences) AS DOUBLE) "
+                                 "AS median_sentences FROM curated GROUP BY customer_id")
+MEDIAN_SENTENCES_PER_PRODUCT_SQL = (f"{_MEDIAN} SELECT product_id, CAST(median(n_sentences) AS DOUBLE) "
+                                    "AS median_sentences FROM curated GROUP BY product_id")
+TOP_USERS_BY_MEDIAN_SENTENCES_SQL = f"""{_MEDIAN}
+SELECT CAST(row_number() OVER (ORDER BY m DESC, customer_id) AS INTEGER) AS rank, customer_id, m AS median_sentences
+FROM (SELECT customer_id, CAST(median(n_sentences) AS DOUBLE) AS m FROM curated GROUP BY customer_id)
+ORDER BY m DESC, customer_id LIMIT 10"""
+TOP_PRODUCTS_BY_MEDIAN_SENTENCES_SQL = f"""{_MEDIAN}
+SELECT CAST(row_number() OVER (ORDER BY m DESC, product_id) AS INTEGER) AS rank, product_id, m AS median_sentences
+FROM (SELECT product_id, CAST(median(n_sentences) AS DOUBLE) AS m FROM curated GROUP BY product_id)
+ORDER BY m DESC, product_id LIMIT 10"""
+CLASS_SENTENCE_COUNT_SQL = f"""{_MEDIAN}
+SELECT product_id, CASE WHEN star_rating >= 4 THEN 'positive' ELSE 'negative' END AS polarity,
+       CAST(sum(n_sentences) AS BIGINT) AS n_sentences
+FROM curated WHERE star_rating >= 4 OR star_rating <= 2 GROUP BY 1, 2"""
+CLASS_TOKEN_SENTENCES_SQL = f"""{_MEDIAN}, {sq.CLASS_SENTENCES}
+SELECT product_id, polarity, review_id, sentence_pos, tokens FROM (
+  SELECT *, {sq.tokens(sq.normalized('sentence'))} AS tokens FROM cls) WHERE len(tokens) > 0"""

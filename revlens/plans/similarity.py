@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from revlens.operators import embed as em
 from revlens.operators import sentences as st
 from revlens.operators.similarity import GroupSpread
+from revlens.plans import sql_text as sq
 from revlens.plans.common import busiest_product, class_sentences, curated, current
 from revlens.sources import tables
 
@@ -179,3 +180,71 @@ def embedding_class_report(spark: SparkSession, tables_dir: str, k: int = 10) ->
     out = spread.class_avg_distance().join(centre, "label", "left").join(near, "label", "left")
     ids = F.coalesce(F.transform("_ranked", lambda r: r["vec_id"]), F.array().cast("array<bigint>"))
     return out.select("label", "n", "avg_distance", "center_id", "mean_distance", ids.alias("neighbour_ids"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_EMB = ("emb AS (SELECT label, vec_id, embedding AS vector FROM embeddings "
+        "WHERE label IS NOT NULL AND embedding IS NOT NULL)")
+_PAIRS = f"WITH {_EMB}, {sq.pair_statistics('emb', ['label'], ['vec_id'])}"
+
+CLASS_AVG_DISTANCE_SQL = f"{_PAIRS} SELECT label, n, avg_distance FROM stats"
+TOTAL_DISTANCE_PER_SENTENCE_SQL = f"{_PAIRS} SELECT label, vec_id, n, total_distance FROM means"
+MEAN_DISTANCE_PER_SENTENCE_SQL = f"{_PAIRS} SELECT label, vec_id, mean_distance FROM means"
+CLASS_CENTER_SQL = f"{_PAIRS} SELECT label, vec_id, mean_distance FROM centre"
+CENTER_NEIGHBOURS_SQL = (f"{_PAIRS} SELECT label, CAST(rn AS INTEGER) AS rank, n_vec_id AS vec_id, distance "
+                         "FROM (SELECT *, row_number() OVER (PARTITION BY label ORDER BY round(distance, 9), n_vec_id) AS rn FROM neigh)")
+EMBEDDING_CLASS_REPORT_SQL = f"""{_PAIRS}
+SELECT s.label, s.n, s.avg_distance, c.vec_id AS center_id, c.mean_distance,
+       coalesce(nb.ids, CAST([] AS BIGINT[])) AS neighbour_ids
+FROM stats s LEFT JOIN centre c ON s.label = c.label
+LEFT JOIN (SELECT label, list(n_vec_id ORDER BY round(distance, 9), n_vec_id) AS ids FROM neigh GROUP BY label) nb
+  ON s.label = nb.label"""
+
+_CLASS_VECTORS = f"""WITH {sq.CURRENT_REVIEWS}, {sq.MEDIAN_CURATED}, {sq.CLASS_SENTENCES},
+tok AS (SELECT product_id, polarity, review_id, sentence_pos, sentence,
+               unnest({sq.tokens(sq.normalized('sentence'))}) AS word FROM cls),
+kv AS (SELECT t.*, w.vector FROM tok t JOIN word_vectors w ON t.word = w.word),
+el AS (SELECT review_id, sentence_pos, r.i, avg(CAST(vector[r.i] AS DOUBLE)) AS x
+       FROM kv, range(1, (SELECT max(len(vector)) FROM word_vectors) + 1) r(i) GROUP BY ALL),
+ev AS (SELECT review_id, sentence_pos, list(x ORDER BY i) AS vector FROM el GROUP BY ALL),
+sv AS (SELECT c.product_id, c.polarity, c.review_id, c.sentence_pos, c.sentence,
+              coalesce(ev.vector, list_resize(CAST([] AS DOUBLE[]), (SELECT max(len(vector)) FROM word_vectors), 0.0)) AS vector
+       FROM cls c LEFT JOIN ev ON c.review_id = ev.review_id AND c.sentence_pos = ev.sentence_pos)"""
+
+
+def _report_sql(where: str) -> str:
+    stats = sq.pair_statistics("sv_sel", ["product_id", "polarity"], ["review_id", "sentence_pos"])
+    return f"""{_CLASS_VECTORS}, sv_sel AS (SELECT * FROM sv {where}), {stats}
+SELECT s.product_id, s.polarity, s.n, s.avg_distance,
+       c.review_id AS center_review_id, c.sentence_pos AS center_pos, cs.sentence AS center_sentence,
+       CAST(nb.rk AS INTEGER) AS rank, nb.n_review_id AS neighbour_review_id, nb.n_sentence_pos AS neighbour_pos,
+       ns.sentence AS neighbour_sentence, nb.distance
+FROM stats s
+LEFT JOIN centre c ON s.product_id = c.product_id AND s.polarity = c.polarity
+LEFT JOIN sv_sel cs ON cs.review_id = c.review_id AND cs.sentence_pos = c.sentence_pos
+LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY product_id, polarity
+                                        ORDER BY round(distance, 9), n_review_id, n_sentence_pos) AS rk FROM neigh) nb
+  ON s.product_id = nb.product_id AND s.polarity = nb.polarity
+LEFT JOIN sv_sel ns ON ns.review_id = nb.n_review_id AND ns.sentence_pos = nb.n_sentence_pos"""
+
+
+ENCODER_SIMILARITY_REPORT_SQL = _report_sql(f"WHERE product_id = {sq.BUSIEST_PRODUCT}")
+ENCODER_SIMILARITY_ALL_PRODUCTS_SQL = _report_sql("")
+EMBED_SENTENCES_SQL = f"""WITH {sq.CURRENT_REVIEWS},
+idx AS (SELECT review_id, CAST(u.pos AS INTEGER) AS sentence_pos, u.sentence FROM cur,
+        LATERAL (SELECT unnest({sq.sentences('review_body')}) AS sentence,
+                        generate_subscripts({sq.sentences('review_body')}, 1) AS pos) u),
+tok AS (SELECT review_id, sentence_pos, unnest({sq.tokens(sq.normalized('sentence'))}) AS word FROM idx),
+kv AS (SELECT t.*, w.vector FROM tok t JOIN word_vectors w ON t.word = w.word),
+el AS (SELECT review_id, sentence_pos, r.i, avg(CAST(vector[r.i] AS DOUBLE)) AS x
+       FROM kv, range(1, (SELECT max(len(vector)) FROM word_vectors) + 1) r(i) GROUP BY ALL),
+ev AS (SELECT review_id, sentence_pos, list(x ORDER BY i) AS vector FROM el GROUP BY ALL)
+SELECT i.review_id, i.sentence_pos,
+       coalesce(ev.vector, list_resize(CAST([] AS DOUBLE[]), (SELECT max(len(vector)) FROM word_vectors), 0.0)) AS vector
+FROM idx i LEFT JOIN ev ON i.review_id = ev.review_id AND i.sentence_pos = ev.sentence_pos"""
+POLARITY_SPREAD_GAP_SQL = f"""{_CLASS_VECTORS}, {sq.pair_statistics("sv", ["product_id", "polarity"], ["review_id", "sentence_pos"])}
+SELECT p.product_id, p.n AS pos_n, q.n AS neg_n, p.avg_distance AS pos_avg, q.avg_distance AS neg_avg,
+       p.avg_distance - q.avg_distance AS gap
+FROM stats p JOIN stats q ON p.product_id = q.product_id AND p.polarity = 'positive' AND q.polarity = 'negative'
+WHERE p.n >= 2 AND q.n >= 2"""
