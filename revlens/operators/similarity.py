@@ -50,10 +50,11 @@ def group_stats(units: DataFrame, group_cols: Sequence[str], dim: int) -> DataFr
     return stats.withColumn("avg_distance", F.when(n > 1, avg))
 
 
-def scored_vectors(units: DataFrame, stats: DataFrame, group_cols: Sequence[str], dim: int) -> DataFrame:
+def scored_vectors(units: DataFrame, stats: DataFrame, group_cols: Sequence[str], dim: int,
+                   group_bound: int | None = None) -> DataFrame:
     """Each row with its group's ``n``, ``total_distance`` and ``mean_distance``."""
     joined = join_checked(units, stats.select(*group_cols, "n", "m", "S"), list(group_cols),
-                          row_bytes=8 * dim + 96)
+                          row_bytes=8 * dim + 96, rows=group_bound)
     total = F.when(F.col("unit").isNull(), F.lit(0.0)).otherwise(
         F.greatest(F.col("m") - dot("unit", "S"), F.lit(0.0)))
     n = F.col("n")
@@ -79,6 +80,7 @@ def neighbours(
     id_cols: Sequence[str],
     k: int,
     dim: int,
+    group_bound: int | None = None,
 ) -> DataFrame:
     """Up to ``k`` non-zero rows nearest each centre, other than the centre row itself, ranked by
     distance rounded to 9 places and then the id columns. Returns the rows with ``rank`` and
@@ -86,7 +88,7 @@ def neighbours(
     centre = center_rows.select(*group_cols, *[F.col(c).alias(f"_c_{c}") for c in id_cols],
                                 F.col("unit").alias("_c_unit"))
     cand = join_checked(scored.where(F.col("unit").isNotNull()), centre, list(group_cols),
-                        row_bytes=8 * dim + 128)
+                        row_bytes=8 * dim + 128, rows=group_bound)
     same = F.lit(True)
     for c in id_cols:
         same = same & (F.col(c) == F.col(f"_c_{c}"))
@@ -101,17 +103,21 @@ class GroupSpread:
     """Spread statistics of the vectors of each group, sharing one pass over the vectors.
 
     ``vectors`` holds the group columns, the id columns, a ``vector`` array column and anything
-    else to carry along. Vectors and scores are persisted because every statistic reads them.
+    else to carry along. Vectors and per-group tables are persisted, since every statistic
+    reads them. When ``group_bound`` caps the number of groups (one product has at most two
+    rating classes) the per-group tables are broadcast without counting; otherwise they are
+    counted before a join decides to broadcast them.
     """
 
     def __init__(self, vectors: DataFrame, group_cols: Sequence[str], id_cols: Sequence[str],
-                 dim: int | None = None, vector: str = "vector"):
+                 dim: int | None = None, vector: str = "vector", group_bound: int | None = None):
         self.group_cols = list(group_cols)
         self.id_cols = list(id_cols)
+        self.group_bound = group_bound
         self.units = persisted(with_unit(vectors, vector))
         self.dim = vector_dim(self.units, vector) if dim is None else dim
         self.stats = persisted(group_stats(self.units, self.group_cols, self.dim))
-        self.scored = persisted(scored_vectors(self.units, self.stats, self.group_cols, self.dim))
+        self.scored = persisted(scored_vectors(self.units, self.stats, self.group_cols, self.dim, group_bound))
 
     def class_avg_distance(self) -> DataFrame:
         return self.stats.select(*self.group_cols, "n", "avg_distance")
@@ -126,4 +132,5 @@ class GroupSpread:
         return centers(self.scored, self.group_cols, self.id_cols)
 
     def neighbours(self, k: int = 10) -> DataFrame:
-        return neighbours(self.scored, persisted(self.centers()), self.group_cols, self.id_cols, k, self.dim)
+        centre = persisted(self.centers())
+        return neighbours(self.scored, centre, self.group_cols, self.id_cols, k, self.dim, self.group_bound)

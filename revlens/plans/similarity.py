@@ -26,24 +26,57 @@ REPORT_COLUMNS = [
 # ---------------------------------------------------------------- sentence encoders
 
 
-def word_vector_encoder(word_vectors: DataFrame) -> Callable[[DataFrame, list], DataFrame]:
-    """Encoder: the mean pretrained vector of each sentence's tokens."""
-    def encode(sentences: DataFrame, keys: list) -> DataFrame:
-        return em.embed_with_word_vectors(st.with_tokens(sentences), word_vectors, keys)
-    return encode
+class Encoder:
+    """A sentence encoder: ``encoder(sentences, keys)`` returns ``(*keys, vector)``, and
+    ``encoder.dim`` is the vector length."""
 
+    dim: int
 
-def hashing_encoder(dim: int = 64) -> Callable[[DataFrame, list], DataFrame]:
-    def encode(sentences: DataFrame, keys: list) -> DataFrame:
-        return em.embed_hashed(st.with_tokens(sentences), keys, dim)
-    return encode
+    def __call__(self, sentences: DataFrame, keys: list) -> DataFrame:
+        raise NotImplementedError
 
 
-def model_encoder(make_predict_fn, dim: int) -> Callable[[DataFrame, list], DataFrame]:
-    """Encoder backed by a user-supplied sentence model (see ``embed_pretrained``)."""
-    def encode(sentences: DataFrame, keys: list) -> DataFrame:
-        return em.embed_pretrained(sentences, make_predict_fn, dim, keys)
-    return encode
+class WordVectorEncoder(Encoder):
+    """The mean pretrained vector of each sentence's tokens."""
+
+    def __init__(self, word_vectors: DataFrame):
+        self.word_vectors = word_vectors
+        self.rows, self.dim = em.word_table_shape(word_vectors)
+
+    def __call__(self, sentences, keys):
+        return em.embed_with_word_vectors(st.with_tokens(sentences), self.word_vectors, keys,
+                                          self.dim, self.rows)
+
+
+class HashingEncoder(Encoder):
+    def __init__(self, dim: int = 64):
+        self.dim = dim
+
+    def __call__(self, sentences, keys):
+        return em.embed_hashed(st.with_tokens(sentences), keys, self.dim)
+
+
+class ModelEncoder(Encoder):
+    """Backed by a user-supplied sentence model (see ``embed_pretrained``)."""
+
+    def __init__(self, make_predict_fn, dim: int):
+        self.make_predict_fn = make_predict_fn
+        self.dim = dim
+
+    def __call__(self, sentences, keys):
+        return em.embed_pretrained(sentences, self.make_predict_fn, self.dim, keys)
+
+
+def word_vector_encoder(word_vectors: DataFrame) -> Encoder:
+    return WordVectorEncoder(word_vectors)
+
+
+def hashing_encoder(dim: int = 64) -> Encoder:
+    return HashingEncoder(dim)
+
+
+def model_encoder(make_predict_fn, dim: int) -> Encoder:
+    return ModelEncoder(make_predict_fn, dim)
 
 
 def embed_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,14 +94,15 @@ def hash_embed_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- class reports
 
 
-def similarity_report(vectors: DataFrame, group_cols: list, k: int = 10) -> DataFrame:
+def similarity_report(vectors: DataFrame, group_cols: list, k: int = 10, dim: int | None = None,
+                      group_bound: int | None = None) -> DataFrame:
     """Per group of sentence vectors: n, average distance, centre and up to ``k`` neighbours.
 
     ``vectors`` holds ``group_cols``, ``review_id``, ``sentence_pos``, ``sentence`` and
     ``vector``. One row per (group, rank); a group without neighbours keeps one row with null
     rank and neighbour columns, and centre columns are null when it has no non-zero vector.
     """
-    spread = GroupSpread(vectors, group_cols, SENTENCE_ID)
+    spread = GroupSpread(vectors, group_cols, SENTENCE_ID, dim=dim, group_bound=group_bound)
     stats = spread.class_avg_distance()
     centre = spread.centers().select(
         *group_cols, F.col("review_id").alias("center_review_id"),
@@ -90,14 +124,16 @@ def encoder_similarity_report(spark: SparkSession, tables_dir: str, product_id:
     """Both rating classes of one product (default: the busiest product)."""
     p = product_id if product_id is not None else busiest_product(spark, tables_dir)
     encode = encoder or word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
-    report = similarity_report(_class_vectors(spark, tables_dir, encode, p), CLASS_GROUP, k)
+    # One product has at most two rating classes.
+    report = similarity_report(_class_vectors(spark, tables_dir, encode, p), CLASS_GROUP, k,
+                               dim=encode.dim, group_bound=2)
     return report.select(*REPORT_COLUMNS)
 
 
 def encoder_similarity_all_products(spark: SparkSession, tables_dir: str, k: int = 10,
                                     encoder=None) -> DataFrame:
     encode = encoder or word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
-    report = similarity_report(_class_vectors(spark, tables_dir, encode), CLASS_GROUP, k)
+    report = similarity_report(_class_vectors(spark, tables_dir, encode), CLASS_GROUP, k, dim=encode.dim)
     return report.select(*REPORT_COLUMNS)
 
 
@@ -116,7 +152,8 @@ def polarity_spread_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product with two or more sentences in both classes: how much more varied its
     positive sentences are than its negative ones."""
     encode = word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
-    stats = GroupSpread(_class_vectors(spark, tables_dir, encode), CLASS_GROUP, SENTENCE_ID).class_avg_distance()
+    stats = GroupSpread(_class_vectors(spark, tables_dir, encode), CLASS_GROUP, SENTENCE_ID,
+                        dim=encode.dim).class_avg_distance()
     pos, neg = F.col("polarity") == "positive", F.col("polarity") == "negative"
     wide = stats.groupBy("product_id").agg(
         F.max(F.when(pos, F.col("n"))).alias("pos_n"),
@@ -132,9 +169,9 @@ def customer_sentence_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How varied each curated user's sentences are across all their reviews."""
     cur = curated(spark, tables_dir, keep_sentences=True)
     sentences = st.explode_sentences(cur, keep=["customer_id"])
-    vectors = word_vector_encoder(tables.read_word_vectors(spark, tables_dir))(
-        sentences, ["customer_id", *SENTENCE_ID])
-    return GroupSpread(vectors, ["customer_id"], SENTENCE_ID).class_avg_distance()
+    encode = word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
+    vectors = encode(sentences, ["customer_id", *SENTENCE_ID])
+    return GroupSpread(vectors, ["customer_id"], SENTENCE_ID, dim=encode.dim).class_avg_distance()
 
 
 # ---------------------------------------------------------------- the shared vector table

@@ -43,7 +43,8 @@ def word2vec_similarity_report(spark: SparkSession, tables_dir: str, product_id:
     parts = []
     for _, cls, model in _class_models(spark, tables_dir, product_id):
         vectors = wv.sentence_vectors(cls, model).select("polarity", *SENTENCE_ID, "vector")
-        parts.append(GroupSpread(vectors, ["polarity"], SENTENCE_ID).class_avg_distance())
+        parts.append(GroupSpread(vectors, ["polarity"], SENTENCE_ID, dim=wv.VECTOR_SIZE,
+                                 group_bound=1).class_avg_distance())
     return _union(spark, parts, "polarity string, n bigint, avg_distance double")
 
 
@@ -52,7 +53,7 @@ def word2vec_similarity_all_products(spark: SparkSession, tables_dir: str) -> Da
     tokens = persisted(class_tokens(spark, tables_dir))
     model = wv.train_word2vec(tokens)
     vectors = wv.sentence_vectors(tokens, model).select("product_id", "polarity", *SENTENCE_ID, "vector")
-    return GroupSpread(vectors, ["product_id", "polarity"], SENTENCE_ID).class_avg_distance()
+    return GroupSpread(vectors, ["product_id", "polarity"], SENTENCE_ID, dim=wv.VECTOR_SIZE).class_avg_distance()
 
 
 def _union(spark: SparkSession, parts: list, schema: str) -> DataFrame:

@@ -54,14 +54,17 @@ def join_checked(
     on,
     how: str = "inner",
     row_bytes: int = 256,
+    rows: int | None = None,
 ) -> DataFrame:
-    """Join ``small`` to ``big``, broadcasting it only when its counted size fits the limit.
+    """Join ``small`` to ``big``, broadcasting it only when its size fits the limit.
 
-    ``small`` should be cheap to count (persisted or a small aggregate). Beyond the limit the
-    join is left to the planner, where AQE splits skewed partitions of ``big``.
+    ``rows`` is a known upper bound on the rows of ``small``; without it ``small`` is counted,
+    so it should be cheap to count (persisted or a small aggregate). Beyond the limit the join
+    is left to the planner, where AQE splits skewed partitions of ``big``.
     """
     spark = big.sparkSession
-    rows = small.count()
+    if rows is None:
+        rows = small.count()
     if rows * row_bytes <= broadcast_limit(spark):
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)

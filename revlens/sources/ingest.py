@@ -9,12 +9,15 @@ from revlens.schema import FEED_COLUMNS, FEED_SCHEMA
 from revlens.session import persisted, work_dir
 from revlens.sources.tables import table_path
 
-# Validation checks: a reason code and the condition under which a row fails it.
-CHECKS = [
-    ("star_rating_null", F.col("star_rating").isNull()),
-    ("star_rating_out_of_range", ~F.col("star_rating").between(1, 5)),
-    ("review_date_null", F.col("review_date").isNull()),
-]
+
+
+def checks() -> list[tuple[str, F.Column]]:
+    """Validation checks: a reason code and the condition under which a row fails it."""
+    return [
+        ("star_rating_null", F.col("star_rating").isNull()),
+        ("star_rating_out_of_range", ~F.col("star_rating").between(1, 5)),
+        ("review_date_null", F.col("review_date").isNull()),
+    ]
 
 
 def read_feed_fixed(spark: SparkSession, path: str) -> DataFrame:
@@ -24,7 +27,7 @@ def read_feed_fixed(spark: SparkSession, path: str) -> DataFrame:
 
 def with_failures(feed: DataFrame) -> DataFrame:
     """Add ``reasons``: the codes of every failed check, empty for a valid row."""
-    codes = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in CHECKS]
+    codes = [F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks()]
     return feed.withColumn("reasons", F.filter(F.array(*codes), lambda c: c.isNotNull()))
 
 

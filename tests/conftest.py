@@ -34,10 +34,28 @@ def sf001():
     return data_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_for(folder: str):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir('sf0.01')}/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    return duck_for(data_dir("sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def odd_dir():
+    """The small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)

@@ -66,3 +66,9 @@ CASES = {
 def test_query_matches_sql(name, spark, sf001, duck):
     job, sql = CASES[name]
     assert_same(job(spark, sf001), duck, sql)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_query_matches_sql_on_odd_rows(name, spark, odd_dir, duck_odd):
+    job, sql = CASES[name]
+    assert_same(job(spark, odd_dir), duck_odd, sql)
