@@ -58,6 +58,22 @@ def split_sentences(body, abbreviations: Sequence[str] = ()) -> Column:
     return pieces
 
 
+# An end run and its blanks followed by more text: the body has at least two sentences.
+SECOND_SENTENCE = "[.!?][\"')\\]]*" + BLANK_CLASS + "+[^ \\t\\r\\n]"
+
+
+def has_sentences(body, at_least: int = 2) -> Column:
+    """Whether a body has at least ``at_least`` sentences; false for a null body.
+
+    For two, a single regex search replaces splitting: a boundary always has text on both
+    sides once the body is trimmed, so two sentences means one boundary with text after it.
+    Filters written this way also stay cheap when the optimizer copies them below projections.
+    """
+    if at_least == 2:
+        return F.coalesce(_col(body).rlike(SECOND_SENTENCE), F.lit(False))
+    return F.coalesce(count_sentences(body) >= at_least, F.lit(False))
+
+
 def count_sentences(body, abbreviations: Sequence[str] = ()) -> Column:
     """Sentences in a body; null for a null body."""
     return F.size(split_sentences(body, abbreviations))

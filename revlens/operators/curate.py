@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions import text
 from revlens.operators.activity import reviews_per_key, top_k
 from revlens.schema import REVIEW_COLUMNS
-from revlens.session import ensure_checkpoint_dir
+from revlens.session import ensure_checkpoint_dir, persisted
 
 
 def median_threshold(reviews: DataFrame, key: str) -> DataFrame:
@@ -31,12 +31,14 @@ def qualified_keys(reviews: DataFrame, key: str, threshold: float | None) -> Dat
 
 def filter_active_users(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
     """Reviews whose non-null user has at least ``min_reviews`` reviews (default: the median)."""
+    reviews = persisted(reviews)
     kept = reviews.join(qualified_keys(reviews, "customer_id", min_reviews), "customer_id", "left_semi")
     return kept.select(*reviews.columns)
 
 
 def filter_popular_products(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
     """Reviews of products with at least ``min_reviews`` reviews (default: the median)."""
+    reviews = persisted(reviews)
     kept = reviews.join(qualified_keys(reviews, "product_id", min_reviews), "product_id", "left_semi")
     return kept.select(*reviews.columns)
 
@@ -61,12 +63,14 @@ def curate_with_counts(
     Counts and medians cover every input review. The activity filters run on the key columns
     alone; the bodies meet the surviving ids in a join on ``review_id``, for which current
     reviews are already partitioned, and only kept bodies are split into sentences, once.
+    The input is persisted because five branches read it; the cache is columnar, so the key
+    branches scan only key columns.
     """
+    reviews = persisted(reviews)
     kept = reviews.join(_kept_ids(reviews, min_user, min_product), "review_id", "left_semi")
-    kept = kept.where(F.col("review_body").isNotNull())
+    kept = kept.where(text.has_sentences("review_body", min_sentences))
     kept = kept.withColumn("sentences", text.split_sentences("review_body"))
     kept = kept.withColumn("n_sentences", F.size("sentences"))
-    kept = kept.where(F.col("n_sentences") >= min_sentences)
     extra = ["sentences"] if keep_sentences else []
     return kept.select(*REVIEW_COLUMNS, "n_sentences", *extra)
 
@@ -98,6 +102,7 @@ def kcore_review_keys(
     """
     spark = reviews.sparkSession
     ensure_checkpoint_dir(spark)
+    reviews = persisted(reviews)
     if min_user is None:
         min_user = median_threshold(reviews, "customer_id").first()["t"]
     if min_product is None:
@@ -127,8 +132,7 @@ def curate_reviews_kcore(
     """Curate on the activity core instead of a single pass of the filters."""
     core = kcore_review_keys(reviews, min_user, min_product)
     kept = reviews.join(core.select("review_id"), "review_id", "left_semi")
-    kept = kept.where(F.col("review_body").isNotNull())
-    return kept.where(text.count_sentences("review_body") >= min_sentences).select(*REVIEW_COLUMNS)
+    return kept.where(text.has_sentences("review_body", min_sentences)).select(*REVIEW_COLUMNS)
 
 
 def median_sentences_per_key(curated: DataFrame, key: str) -> DataFrame:

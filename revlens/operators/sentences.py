@@ -28,7 +28,7 @@ def with_sentences(reviews: DataFrame, abbreviations: Sequence[str] = ()) -> Dat
 
 def filter_multi_sentence(reviews: DataFrame, min_sentences: int = 2) -> DataFrame:
     """Reviews with at least ``min_sentences`` sentences; null bodies drop out."""
-    return reviews.where(text.count_sentences("review_body") >= min_sentences)
+    return reviews.where(text.has_sentences("review_body", min_sentences))
 
 
 def index_sentences(

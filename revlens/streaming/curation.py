@@ -43,7 +43,7 @@ def merge_batch(state: DataFrame, batch: DataFrame, min_product: int = 2, min_se
     decided = fresh.join(counts, "product_id").withColumn(
         "curated",
         F.col("customer_id").isNotNull() & (F.col("_n") >= min_product)
-        & F.coalesce(text.count_sentences("review_body") >= min_sentences, F.lit(False)))
+        & text.has_sentences("review_body", min_sentences))
     kept = merged.where(F.col("_hit").isNull()).withColumn("curated", F.coalesce("curated", F.lit(False)))
     return decided.select(*STATE_COLUMNS).unionByName(kept.select(*STATE_COLUMNS))
 
