@@ -144,7 +144,7 @@ def category_review_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                       "median_reviews_per_product")
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 LATEST_REVIEW_VERSIONS_SQL = f"WITH {sq.CURRENT_REVIEWS} SELECT * FROM cur"
 UPSERT_REVIEWS_LATEST_SQL = (f"WITH {sq.CURRENT_REVIEWS} SELECT * FROM cur "

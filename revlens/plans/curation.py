@@ -13,8 +13,8 @@ from revlens.schema import REVIEW_COLUMNS
 from revlens.session import work_dir
 
 # Fixed activity thresholds: at least 1 review per user and 2 per product.
-REFERENCE_MIN_USER = 1
-REFERENCE_MIN_PRODUCT = 2
+FIXED_MIN_USER = 1
+FIXED_MIN_PRODUCT = 2
 
 
 def write_curated(curated_with_counts: DataFrame, path: str) -> DataFrame:
@@ -38,10 +38,10 @@ def curate_reviews(spark: SparkSession, tables_dir: str, output: str | None = No
     return write_curated(curated(spark, tables_dir), out)
 
 
-def curate_reviews_reference_thresholds(spark: SparkSession, tables_dir: str,
+def curate_reviews_fixed_thresholds(spark: SparkSession, tables_dir: str,
                                         output: str | None = None) -> DataFrame:
     out = output or work_dir(spark, "curated-fixed")
-    return write_curated(curated(spark, tables_dir, REFERENCE_MIN_USER, REFERENCE_MIN_PRODUCT), out)
+    return write_curated(curated(spark, tables_dir, FIXED_MIN_USER, FIXED_MIN_PRODUCT), out)
 
 
 def curate_reviews_kcore(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,13 +88,13 @@ def class_sentence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return class_sentences(spark, tables_dir)
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _MEDIAN = f"WITH {sq.CURRENT_REVIEWS}, {sq.MEDIAN_CURATED}"
 _FIXED = f"WITH {sq.CURRENT_REVIEWS}, {sq.FIXED_CURATED}"
 
 CURATE_REVIEWS_SQL = f"{_MEDIAN} SELECT {sq.REVIEW_COLUMNS} FROM curated"
-CURATE_REVIEWS_REFERENCE_THRESHOLDS_SQL = f"{_FIXED} SELECT {sq.REVIEW_COLUMNS} FROM curated"
+CURATE_REVIEWS_FIXED_THRESHOLDS_SQL = f"{_FIXED} SELECT {sq.REVIEW_COLUMNS} FROM curated"
 FILTER_ACTIVE_USERS_SQL = f"""{_MEDIAN} SELECT {sq.REVIEW_COLUMNS} FROM cur
 WHERE customer_id IN (SELECT customer_id FROM uc WHERE c >= (SELECT median(c) FROM uc))"""
 FILTER_POPULAR_PRODUCTS_SQL = f"""{_MEDIAN} SELECT {sq.REVIEW_COLUMNS} FROM cur

@@ -219,7 +219,7 @@ def embedding_class_report(spark: SparkSession, tables_dir: str, k: int = 10) ->
     return out.select("label", "n", "avg_distance", "center_id", "mean_distance", ids.alias("neighbour_ids"))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _EMB = ("emb AS (SELECT label, vec_id, embedding AS vector FROM embeddings "
         "WHERE label IS NOT NULL AND embedding IS NOT NULL)")

@@ -1,4 +1,4 @@
-"""SQL spellings, for DuckDB, of the current-review and text rules; the reference queries of
+"""SQL spellings, for DuckDB, of the current-review and text rules; the result queries of
 the plan modules are built from them."""
 
 # Current reviews: the latest delivery of each review_id.

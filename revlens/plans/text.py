@@ -66,7 +66,7 @@ def lookup_sentence_text(spark: SparkSession, tables_dir: str, keys: DataFrame)
     return st.lookup_sentence_text(keys, current(spark, tables_dir))
 
 
-# ---------------------------------------------------------------- reference SQL (DuckDB)
+# ---------------------------------------------------------------- result SQL (DuckDB)
 
 _CUR = f"WITH {sq.CURRENT_REVIEWS}"
 _SENTENCE_ROWS = f"""{_CUR}, idx AS (

@@ -35,8 +35,8 @@ CASES = {
     "tokenize_words": (text.tokenize_words, text.TOKENIZE_WORDS_SQL),
     "filter_empty_sentences": (text.filter_empty_sentences, text.FILTER_EMPTY_SENTENCES_SQL),
     "curate_reviews": (curation.curate_reviews, curation.CURATE_REVIEWS_SQL),
-    "curate_reviews_reference_thresholds": (curation.curate_reviews_reference_thresholds,
-                                            curation.CURATE_REVIEWS_REFERENCE_THRESHOLDS_SQL),
+    "curate_reviews_fixed_thresholds": (curation.curate_reviews_fixed_thresholds,
+                                            curation.CURATE_REVIEWS_FIXED_THRESHOLDS_SQL),
     "filter_active_users": (curation.filter_active_users, curation.FILTER_ACTIVE_USERS_SQL),
     "filter_popular_products": (curation.filter_popular_products, curation.FILTER_POPULAR_PRODUCTS_SQL),
     "median_sentences_per_user": (curation.median_sentences_per_user, curation.MEDIAN_SENTENCES_PER_USER_SQL),

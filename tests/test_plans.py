@@ -8,7 +8,7 @@ def plan(df):
 
 
 def test_core_jobs_stay_in_the_jvm_without_pair_products(spark, sf001):
-    for job in (activity.profile_reviews, curation.curate_reviews_reference_thresholds,
+    for job in (activity.profile_reviews, curation.curate_reviews_fixed_thresholds,
                 curation.class_sentence_count, similarity.class_avg_distance,
                 similarity.encoder_similarity_all_products):
         text = plan(job(spark, sf001))
