@@ -42,14 +42,22 @@ def index_sentences(
     """
     exploded = reviews.select(
         *keep, "review_id",
-        F.posexplode(text.split_sentences("review_body", abbreviations)).alias("p", "sentence"))
-    return exploded.select(*keep, "review_id", (F.col("p") + 1).cast("int").alias("sentence_pos"), "sentence")
+        F.posexplode_outer(text.split_sentences("review_body", abbreviations)).alias("p", "sentence"))
+    return _positioned(exploded, keep)
+
+
+def _positioned(exploded: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """1-based positions, dropping the empty row an outer explode gives a review without
+    sentences. The outer form keeps the optimizer from adding a filter before the explode
+    that would split every body a second time."""
+    return exploded.where(F.col("p").isNotNull()).select(
+        *keep, "review_id", (F.col("p") + 1).cast("int").alias("sentence_pos"), "sentence")
 
 
 def explode_sentences(reviews: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Like ``index_sentences`` for a table that already holds a ``sentences`` array."""
-    exploded = reviews.select(*keep, "review_id", F.posexplode("sentences").alias("p", "sentence"))
-    return exploded.select(*keep, "review_id", (F.col("p") + 1).cast("int").alias("sentence_pos"), "sentence")
+    exploded = reviews.select(*keep, "review_id", F.posexplode_outer("sentences").alias("p", "sentence"))
+    return _positioned(exploded, keep)
 
 
 def normalize_sentences(sentences: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
