@@ -29,11 +29,10 @@ SEQUENCE = 2048
 END_ID = 1
 CACHED_WORDS = 400_000
 
-_LOWER = bytes(arrays.LOWER)
-# Between a letter and a mark that follows it, the tokenizer always splits; apostrophes may not.
-_MARK = re.compile(rb"(?<=[a-z])(?=[!-&(-/:-@\[-`{-~])")
+# Marks that the tokenizer always parts from a letter before them; apostrophes may stay with it.
+_MARKS = np.isin(np.arange(256), np.frombuffer(b"!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~", np.uint8))
 # Lower-case letters of ASCII and Latin-1 in UTF-8.
-_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\xa0-\xb6\xb8-\xbf])+")
+_LETTERS = re.compile(rb"(?:[a-z]|\xc3[\x9f-\xb6\xb8-\xbf])+")
 _PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
 
 
@@ -53,9 +52,21 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         self.merger, self.ids_of, self.ends = _letter_merger(json.loads(definition)["model"])
 
+    def split(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+        """Ids of each text of a batch."""
+        data = arrays.LOWER[data]
+        accented = np.zeros(len(data), bool)
+        accented[1:] = data[:-1] == 0xC3
+        data[accented & (data < 0x9F) & (data != 0x97)] += 32
+        letter = (data >= 97) & (data <= 122) | accented & (data != 0xB7)
+        marks = np.flatnonzero(letter[:-1] & _MARKS[data[1:]]) + 1
+        offsets = offsets + np.searchsorted(marks, offsets)
+        parted = np.insert(data, marks, 0x20).tobytes()
+        return self.ids([parted[a:b] for a, b in zip(offsets.tolist(), offsets[1:].tolist())])
+
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
-        """Ids of each text as little-endian 32-bit numbers."""
-        texts = [_MARK.sub(b" ", text.translate(_LOWER)).split() for text in texts]
+        """Ids of each lower-case text, as little-endian 32-bit numbers."""
+        texts = [text.split() for text in texts]
         known = self.known
         unknown = {word for words in texts for word in words if word not in known}
         if len(known) + len(unknown) > CACHED_WORDS:
@@ -134,9 +145,8 @@ def tokenized_pieces(docs: DataFrame, definition: bytes, length: int = SEQUENCE,
         for batch in batches:
             for part in arrays.text_slices(batch):
                 data, offsets = arrays.text_bytes(part.column("text"))
-                texts = [data[a:b].tobytes() for a, b in zip(offsets, offsets[1:])]
                 rows = []
-                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.ids(texts)):
+                for doc_id, ids in zip(part.column("doc_id").to_pylist(), tokenizer.split(data, offsets)):
                     ids += end
                     for a in range(0, len(ids), 4 * length):
                         piece = ids[a:a + 4 * length]
