@@ -51,9 +51,9 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(data: np.ndarray, offsets: np.ndarray, in_word: np.ndarray = IN_WORD) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of every word, and the index of each document's first word."""
-    inside = IN_WORD[data]
+    inside = in_word[data]
     bounds = offsets[(offsets > 0) & (offsets < len(data))]
     first, last = inside.copy(), inside.copy()
     first[1:] &= ~inside[:-1]
