@@ -62,13 +62,16 @@ def _level(totals: DataFrame, total_ratio: float, max_epochs: float) -> float:
 
 
 def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, total_ratio: float = 1.5,
-        max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+        max_epochs: float = 2.0, seed: int = 0, keep_rows: bool = False) -> DataFrame:
     """``doc_id, source, size, source_size, target, copies``: how often the mix takes each row.
 
+    ``keep_rows`` adds the whole row of ``docs`` as the struct ``row``.
+
     ``size`` counts a row's words. A null source is a source of its own; rows of size 0 follow the
     rate too; an empty table gives no rows. Rows that repeat a doc_id are drawn one by one.
     """
-    sizes = docs.select("doc_id", "source", size.cast("long").alias("size"))
+    rows = [F.struct(*docs.columns).alias("row")] if keep_rows else []
+    sizes = docs.select("doc_id", "source", size.cast("long").alias("size"), *rows)
     targets = source_targets(sizes, weights, total_ratio, max_epochs)
     blocks = F.ceil(F.col("documents") / BLOCK_DOCUMENTS)
     rated = (sizes.join(F.broadcast(targets) if targets.count() <= 100_000 else targets,
@@ -83,7 +86,8 @@ def mix(docs: DataFrame, size: Column, weights: tuple[int, ...] = WEIGHTS, total
     fraction = F.col("rate") - F.floor("rate")
     extra = F.floor(place * fraction + start) - F.floor((place - 1) * fraction + start)
     return rated.select("doc_id", "source", "size", "source_size", "target",
-                        (F.floor("rate") + extra).cast("long").alias("copies"))
+                        (F.floor("rate") + extra).cast("long").alias("copies"),
+                        *(["row"] if keep_rows else []))
 
 
 def words_of(text: str) -> Column:

@@ -131,7 +131,7 @@ def shared_anchors(docs: DataFrame, of: Elements) -> DataFrame:
                     [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
                     names=["doc_id", "runs"])
 
-    sent = docs.select("doc_id", "text").mapInArrow(send, _ANCHORS)
+    sent = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(send, _ANCHORS)
     return sent.repartition("bucket").mapInArrow(match, "doc_id long, runs binary")
 
 
@@ -171,7 +171,7 @@ def _anchor_rows(grams, docs, runs, buckets: int) -> Iterator[pa.RecordBatch]:
 def with_parts(docs: DataFrame, parts: DataFrame, column: str) -> DataFrame:
     """``docs`` with the list of packed arrays that ``parts`` holds for each document, or null."""
     lists = parts.groupBy("doc_id").agg(F.collect_list(column).alias(column))
-    return docs.select("doc_id", "text").join(lists, "doc_id", "left")
+    return docs.join(lists, "doc_id", "left")
 
 
 @dataclass

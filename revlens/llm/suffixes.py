@@ -18,6 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens.llm import arrays, repeats
 
@@ -37,7 +38,7 @@ def remove_repeated_bytes(docs: DataFrame, keep_text: bool = False) -> DataFrame
     null doc_id stay as they are. ``keep_text`` adds ``kept``, the remaining bytes.
     """
     docs = docs.select("doc_id", "text")
-    spans = _merged(repeats.with_parts(docs, repeats.shared_anchors(docs, BYTES), "runs"))
+    spans = _merged(repeats.with_parts(docs.select("doc_id", "text"), repeats.shared_anchors(docs, BYTES), "runs"))
 
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -48,6 +49,27 @@ def remove_repeated_bytes(docs: DataFrame, keep_text: bool = False) -> DataFrame
     return repeats.with_parts(docs, spans, "spans").mapInArrow(finish, schema)
 
 
+def remove_repeated_text(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``text`` cut by the same rule and all other columns as they are.
+
+    A character that loses some of its bytes goes whole. Null texts become empty.
+    """
+    spans = _merged(repeats.with_parts(docs.select("doc_id", "text"), repeats.shared_anchors(docs, BYTES), "runs"))
+    # Other columns travel in a struct, whatever their names are.
+    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    joined = repeats.with_parts(whole, spans, "spans")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.text_slices(batch, 8 * arrays.SLICE_BYTES):
+                texts = [text.decode("utf-8", "ignore") for text in _kept(part, True).column("kept").to_pylist()]
+                yield pa.RecordBatch.from_arrays([part.column("row"), pa.array(texts, pa.string())], names=["row", "kept"])
+
+    schema = joined.select("row").schema.add("kept", "string")
+    return joined.mapInArrow(cut, schema).select(
+        *(F.col("kept").alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
+
+
 def _kept(part: pa.RecordBatch, keep_text: bool) -> pa.RecordBatch:
     data, offsets = arrays.text_bytes(part.column("text"))
     rows = []

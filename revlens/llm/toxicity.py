@@ -117,11 +117,12 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 40
 
 
 def score(docs: DataFrame, classifier: Classifier) -> DataFrame:
-    """``docs`` with ``score``: the probability that ``text`` is toxic, from 0 to 1.
+    """``docs`` with ``toxicity_score``: the probability that ``text`` is toxic, from 0 to 1.
 
     Every distinct word of the whole text counts once. Null and empty texts get the score of a
-    text without known words. Other columns stay as they are.
+    text without known words. Other columns stay as they are; an earlier score is replaced.
     """
+    docs = docs.drop("toxicity_score")
     weights = np.zeros(SLOTS, np.float32)
     weights[classifier.slots] = classifier.weights
     shared = docs.sparkSession.sparkContext.broadcast((weights, classifier.bias))
