@@ -68,11 +68,6 @@ def _kept(part: pa.RecordBatch, keep_text: bool) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(columns, names=names[:len(columns)])
 
 
-def _words_of(data: np.ndarray, offsets: np.ndarray):
-    starts, ends, _ = arrays.word_spans(data, offsets)
-    return lambda a, b: b" ".join(data[starts[a]:ends[b - 1]].tobytes().split())
-
-
 def _occurrences(asked: DataFrame) -> DataFrame:
     """Spans of words to remove, from documents with the runs that need a closer look."""
     buckets = 64 * int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -81,29 +76,35 @@ def _occurrences(asked: DataFrame) -> DataFrame:
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Every distinct passage of the task, from its smallest document. The others lose theirs."""
-        first: dict[bytes, tuple[int, list[repeats.Passage]]] = {}
+        first: dict[bytes, tuple[int, list[tuple[int, int, int]]]] = {}
         lost, size = defaultdict(list), 0
-        for gram, p in repeats.passages(batches, WORDS, _words_of):
-            known = first.get(p.content)
-            if known is None or p.doc_id < known[1][0].doc_id:
-                first[p.content] = gram, [p]
-                size += 0 if known else len(p.content)
-                losing = known[1] if known else []
-            elif p.doc_id == known[1][0].doc_id:
-                known[1].append(p)
-                continue
-            else:
-                losing = [p]
-            for x in losing:
-                lost[x.doc_id].append((x.key, x.start, x.start + x.content.count(b" ") + 1))
+        for found in repeats.passages(batches, WORDS):
+            starts, ends, _ = arrays.word_spans(found.data, found.offsets)
+            text = found.data.tobytes()
+            bounds = zip(starts[found.first].tolist(), ends[found.end - 1].tolist())
+            about = zip(found.gram.tolist(), found.doc_id.tolist(), found.key.tolist(), found.start.tolist())
+            for (a, b), (gram, *p) in zip(bounds, about):
+                words = b" ".join(text[a:b].split())
+                known = first.get(words)
+                if known is None or p[0] < known[1][0][0]:
+                    first[words] = gram, [p]
+                    size += 0 if known else len(words)
+                    losing = known[1] if known else []
+                elif p[0] == known[1][0][0]:
+                    known[1].append(p)
+                    continue
+                else:
+                    losing = [p]
+                for doc_id, key, start in losing:
+                    lost[doc_id].append((key, start, start + words.count(b" ") + 1))
             if size > 64 << 20:
                 yield from rows(first, lost)
                 first, lost, size = {}, defaultdict(list), 0
         yield from rows(first, lost)
 
     def rows(first, lost) -> Iterator[pa.RecordBatch]:
-        out = [{"bucket": gram * buckets >> 64, "gram": gram - 2**63, "doc_id": p.doc_id, "key": p.key,
-                "start": p.start, "words": p.content} for gram, held in first.values() for p in held]
+        out = [{"bucket": gram * buckets >> 64, "gram": gram - 2**63, "doc_id": doc_id, "key": key,
+                "start": start, "words": words} for words, (gram, held) in first.items() for doc_id, key, start in held]
         out += [{"bucket": d % 65_536, "doc_id": d, "spans": np.array(x, np.int64).tobytes()} for d, x in lost.items()]
         for i in range(0, len(out), 10_000):
             yield pa.RecordBatch.from_pylist(out[i:i + 10_000], schema)

@@ -175,43 +175,53 @@ def with_parts(docs: DataFrame, parts: DataFrame, column: str) -> DataFrame:
 
 
 @dataclass
-class Passage:
-    """Windows around one shared anchor, as ``start`` in elements of the document."""
-
-    doc_id: int
-    key: int             # tells apart different texts under one doc_id
-    start: int
-    anchor: int          # elements before the anchor
-    content: bytes
-
+class Passages:
+    """Windows around shared anchors of some documents: element indexes into ``data``."""
+
+    data: np.ndarray
+    offsets: np.ndarray
+    doc_id: np.ndarray
+    key: np.ndarray      # tells apart different texts under one doc_id
+    start: np.ndarray    # first element, counted from the start of its document
+    first: np.ndarray
+    anchor: np.ndarray
+    end: np.ndarray
+    gram: np.ndarray     # hash of the anchor
 
-def passages(batches: Iterator[pa.RecordBatch], of: Elements, content) -> Iterator[tuple[int, Passage]]:
-    """``(anchor hash, passage)`` for the runs listed in the ``runs`` column.
 
-    ``content(data, offsets)`` gives a function from a range of elements to their bytes.
-    """
+def passages(batches: Iterator[pa.RecordBatch], of: Elements) -> Iterator[Passages]:
+    """The runs that the ``runs`` column lists, for a few documents at a time."""
     for batch in batches:
         asked = batch.filter(pa.compute.is_valid(batch.column("runs")))
         for part in arrays.text_slices(asked):
             data, offsets = arrays.text_bytes(part.column("text"))
             values, first = of.values(data, offsets)
             runs = window_runs(values, first, of)
-            read = content(data, offsets)
-            ids, lists = part.column("doc_id").to_pylist(), part.column("runs").to_pylist()
-            for doc, (doc_id, blobs) in enumerate(zip(ids, lists)):
-                begin, end = np.searchsorted(runs.doc, [doc, doc + 1])
-                key = zlib.crc32(data[offsets[doc]:offsets[doc + 1]])
-                chosen = np.unique(np.frombuffer(b"".join(blobs), np.uint32))
-                for i in begin + chosen[chosen < end - begin].astype(np.int64):
-                    a = int(runs.first[i])
-                    yield int(runs.gram[i]), Passage(
-                        doc_id, key, a - int(first[doc]), int(runs.anchor[i]) - a,
-                        read(a, int(runs.last[i]) + of.span))
+            begins = np.searchsorted(runs.doc, np.arange(part.num_rows + 1))
+            chosen = []
+            for doc, blobs in enumerate(part.column("runs").to_pylist()):
+                numbers = np.unique(np.frombuffer(b"".join(blobs), np.uint32)).astype(np.int64)
+                # Another text under the same doc_id may have had more runs.
+                chosen.append(begins[doc] + numbers[numbers < begins[doc + 1] - begins[doc]])
+            at = np.concatenate(chosen) if chosen else np.empty(0, np.int64)
+            doc = runs.doc[at]
+            keys = np.array([zlib.crc32(data[a:b]) for a, b in zip(offsets, offsets[1:])], np.int64)
+            ids = part.column("doc_id").to_numpy(zero_copy_only=False)
+            yield Passages(data, offsets, ids[doc], keys[doc], runs.first[at] - first[doc], runs.first[at],
+                           runs.anchor[at], runs.last[at] + of.span, runs.gram[at])
 
 
 SPANS = "doc_id long, spans binary"
 
 
+def spans_by_document(doc_id: np.ndarray, spans: np.ndarray) -> list[tuple[int, bytes]]:
+    """``(doc_id, packed spans)`` from one ``(text key, start, end)`` row for each ``doc_id``."""
+    order = np.argsort(doc_id, kind="stable")
+    doc_id, spans = doc_id[order], np.ascontiguousarray(spans[order], np.int64)
+    starts = arrays.group_starts(doc_id)
+    return [(int(doc_id[a]), spans[a:b].tobytes()) for a, b in zip(starts, np.append(starts[1:], len(doc_id)))]
+
+
 def span_rows(found: dict[int, list[tuple[int, int, int]]]) -> Iterator[pa.RecordBatch]:
     """Rows of ``SPANS`` from ``(text key, start, end)`` triples for each document."""
     items = list(found.items())

@@ -24,6 +24,9 @@ from revlens.llm import arrays, repeats
 
 SPAN = 50
 BYTES = repeats.Elements(SPAN, 20, lambda data, offsets: (arrays.byte_values(data), offsets))
+# Bytes of the longest passage around one anchor, up to a multiple of eight.
+WIDTH = (2 * SPAN - BYTES.gram + 7) // 8 * 8
+RUN_SUFFIXES = 500_000
 _RUNS = ("bucket int, lengths binary, shared binary, rest binary, doc_ids binary, keys binary, "
          "starts binary, anchors binary, spans binary, doc_id long")
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
@@ -93,16 +96,16 @@ def _merged(asked: DataFrame) -> DataFrame:
     buckets = 8 * int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: list[tuple[int, bytes, repeats.Passage]] = []
-        size = 0
-        for gram, p in repeats.passages(batches, BYTES, lambda data, _: lambda a, b: data[a:b].tobytes()):
-            # The suffix from the anchor on comes first, then the bytes before the anchor.
-            found.append((gram * buckets >> 64, p.content[p.anchor:] + p.content[:p.anchor], p))
-            size += 1
-            if size == 400_000:
-                yield from _sorted_runs(found)
+        found, size = [], 0
+        for p in repeats.passages(batches, BYTES):
+            numbers = np.column_stack((p.doc_id, p.key, p.start, p.anchor - p.first, p.end - p.first))
+            found.append((p.gram, rotated(p), numbers))
+            size += len(numbers)
+            if size > RUN_SUFFIXES:
+                yield from _sorted_runs(found, buckets)
                 found, size = [], 0
-        yield from _sorted_runs(found)
+        if size:
+            yield from _sorted_runs(found, buckets)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         runs, removed = defaultdict(list), defaultdict(list)
@@ -119,42 +122,53 @@ def _merged(asked: DataFrame) -> DataFrame:
     return asked.mapInArrow(send, _RUNS).repartition("bucket").mapInArrow(merge, repeats.SPANS)
 
 
-def _sorted_runs(found) -> Iterator[pa.RecordBatch]:
+def rotated(p: repeats.Passages) -> np.ndarray:
+    """A row for each passage: the suffix from its anchor on, then the bytes before the anchor,
+    then zeros."""
+    places = np.arange(WIDTH)
+    at = p.anchor[:, None] + places
+    beyond = at >= p.end[:, None]
+    at -= np.where(beyond, (p.end - p.first)[:, None], 0)
+    inside = places < (p.end - p.first)[:, None]
+    return np.where(inside, p.data[np.where(inside, at, 0)], 0).astype(np.uint8)
+
+
+def _sorted_runs(found: list, buckets: int) -> Iterator[pa.RecordBatch]:
     """A front-coded run for each bucket. Of equal suffixes, the smallest document's is sent; the
     other documents lose theirs, which needs no merge to know."""
-    found.sort(key=lambda x: (x[0], x[1], x[2].anchor, x[2].doc_id))
-    sent, lost, before = defaultdict(list), defaultdict(list), None
-    for bucket, suffix, p in found:
-        if before and before[:2] == (suffix, p.anchor) and p.doc_id > before[2]:
-            lost[p.doc_id].append((p.key, p.start, p.start + len(suffix)))
-            continue
-        before = (suffix, p.anchor, p.doc_id)
-        sent[bucket].append((suffix, p))
-    rows = [_front_coded(bucket, run) for bucket, run in sent.items()]
-    rows += [{"bucket": d % 65_536, "doc_id": d, "spans": np.array(x, np.int64).tobytes()} for d, x in lost.items()]
+    gram, table, numbers = (np.concatenate(x) for x in zip(*found))
+    bucket = ((gram >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.int64)
+    doc_id, anchor, lengths = numbers[:, 0], numbers[:, 3], numbers[:, 4]
+    order = np.lexsort((doc_id, anchor, lengths, *table.view(">u8").T[::-1], bucket))
+    table, numbers, bucket = table[order], numbers[order], bucket[order]
+    new = np.ones(len(table), bool)
+    new[1:] = (table[1:] != table[:-1]).any(axis=1) | (numbers[1:, 3:] != numbers[:-1, 3:]).any(axis=1)
+    first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
+    loses = numbers[:, 0] > numbers[first, 0]
+    lost = numbers[loses]
+    rows = [{"bucket": d % 65_536, "doc_id": d, "spans": spans} for d, spans in repeats.spans_by_document(
+        lost[:, 0], np.column_stack((lost[:, 1], lost[:, 2], lost[:, 2] + lost[:, 4])))]
+    table, numbers, bucket = table[~loses], numbers[~loses], bucket[~loses]
+    lengths = numbers[:, 4]
+    starts = arrays.group_starts(bucket)
+    shared = np.zeros(len(table), np.int64)
+    differ = table[1:] != table[:-1]
+    shared[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), WIDTH)
+    shared[1:] = np.minimum(shared[1:], np.minimum(lengths[1:], lengths[:-1]))
+    shared[starts] = 0
+    places = np.arange(WIDTH)
+    rest = table[(places >= shared[:, None]) & (places < lengths[:, None])]
+    ends = np.concatenate(([0], np.cumsum(lengths - shared)))
+    for a, b in zip(starts, np.append(starts[1:], len(table))):
+        columns = {name: arrays.pack(numbers[a:b, i]) for i, name in enumerate(("doc_ids", "keys", "starts", "anchors"))}
+        rows.append({"bucket": int(bucket[a]), "lengths": arrays.pack(lengths[a:b].astype(np.uint16)),
+                     "shared": arrays.pack(shared[a:b].astype(np.uint16)), "rest": rest[ends[a]:ends[b]].tobytes(), **columns})
     schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in (
         "lengths", "shared", "rest", "doc_ids", "keys", "starts", "anchors", "spans")), ("doc_id", pa.int64())])
     for i in range(0, len(rows), 1000):
         yield pa.RecordBatch.from_pylist(rows[i:i + 1000], schema)
 
 
-def _front_coded(bucket: int, run: list[tuple[bytes, repeats.Passage]]) -> dict:
-    suffixes = [s for s, _ in run]
-    lengths = np.array([len(s) for s in suffixes], np.uint16)
-    width = int(lengths.max())
-    table = np.array(suffixes, f"S{width}").view(np.uint8).reshape(-1, width)
-    shared = np.zeros(len(run), np.uint16)
-    differ = table[1:] != table[:-1]
-    shared[1:] = np.where(differ.any(axis=1), differ.argmax(axis=1), width)
-    shared[1:] = np.minimum(shared[1:], np.minimum(lengths[1:], lengths[:-1]))
-    places = np.arange(width)
-    rest = table[(places >= shared[:, None]) & (places < lengths[:, None])]
-    numbers = {name: arrays.pack(np.array([getattr(p, field) for _, p in run], np.int64)) for name, field in (
-        ("doc_ids", "doc_id"), ("keys", "key"), ("starts", "start"), ("anchors", "anchor"))}
-    return {"bucket": bucket, "lengths": arrays.pack(lengths), "shared": arrays.pack(shared),
-            "rest": rest.tobytes(), **numbers}
-
-
 def decoded(row: dict) -> Iterator[tuple[bytes, int, tuple]]:
     """``(suffix, prefix shared with the one before, (doc_id, key, start, anchor))`` in order."""
     numbers = [arrays.unpack(row[n], np.int64).tolist() for n in ("doc_ids", "keys", "starts", "anchors")]
