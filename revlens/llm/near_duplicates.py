@@ -26,8 +26,8 @@ from revlens.llm.components import components, stored
 
 BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
-# Counters for shingle frequencies, 8 MB in all.
-COUNTERS = 1 << 20
+# Counters for shingle frequencies, 2 MB in all.
+COUNTERS = 1 << 18
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -157,13 +157,25 @@ def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
         for batch in batches:
             for value in batch.column("hashes"):
                 counts += np.bincount(np.frombuffer(value.as_buffer(), np.uint64) % COUNTERS, minlength=COUNTERS)
-        blocks = [(i, counts[i * 4096:(i + 1) * 4096].tolist()) for i in range(COUNTERS // 4096)]
-        yield pa.RecordBatch.from_arrays([pa.array([b[0] for b in blocks], pa.int32()), pa.array([b[1] for b in blocks], pa.list_(pa.int64()))], names=["block", "counts"])
+        yield counter_blocks(counts.reshape(-1, 4096))
 
-    blocks = (sets.select("hashes").mapInArrow(count, "block int, counts array<long>")
-              .select("block", F.posexplode("counts").alias("i", "n")).where("n > 0").groupBy("block", "i").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(COUNTERS, np.int64)
-    counts[blocks["block"].to_numpy(np.int64) * 4096 + blocks["i"].to_numpy(np.int64)] = blocks["n"]
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros((COUNTERS // 4096, 4096), np.int64)
+        for batch in batches:
+            for block, values in zip(batch.column("block").to_pylist(), batch.column("counts")):
+                counts[block] += np.frombuffer(values.as_buffer(), np.int64)
+        yield counter_blocks(counts)
+
+    def counter_blocks(counts: np.ndarray) -> pa.RecordBatch:
+        used = np.flatnonzero(counts.any(axis=1))
+        return pa.RecordBatch.from_arrays([pa.array(used.astype(np.int32)), pa.array([counts[i].tobytes() for i in used], pa.binary())],
+                                          names=["block", "counts"])
+
+    schema = "block int, counts binary"
+    counts = np.zeros((COUNTERS // 4096, 4096), np.int64)
+    for row in sets.select("hashes").mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toLocalIterator():
+        counts[row["block"]] = np.frombuffer(row["counts"], np.int64)
+    counts = counts.ravel()
     counts = sets.sparkSession.sparkContext.broadcast(counts)
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

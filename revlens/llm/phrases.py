@@ -15,6 +15,7 @@ from collections.abc import Iterable, Iterator
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.llm import arrays, repeats
@@ -110,30 +111,30 @@ def _occurrences(asked: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_pylist(out[i:i + 10_000], schema)
 
     def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        removed, shard, size = defaultdict(list), defaultdict(lambda: defaultdict(list)), 0
+        shard, size = defaultdict(lambda: defaultdict(list)), 0
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["spans"] is not None:
-                    removed[row["doc_id"]].extend(np.frombuffer(row["spans"], np.int64).reshape(-1, 3).tolist())
-                    continue
+            known = batch.filter(pc.is_valid(batch.column("spans")))
+            if known.num_rows:
+                yield known.select(["doc_id", "spans"])
+            for row in batch.filter(pc.is_null(batch.column("spans"))).to_pylist():
                 if row["gram"] not in shard and size > SHARD_PASSAGES:
-                    search_shard(shard.values(), removed)
+                    yield repeats.span_batch(search_shard(shard.values()))
                     shard, size = defaultdict(lambda: defaultdict(list)), 0
                 shard[row["gram"]][row["words"]].append((row["doc_id"], row["key"], row["start"]))
                 size += 1
-        search_shard(shard.values(), removed)
-        yield from repeats.span_rows(removed)
+        yield repeats.span_batch(search_shard(shard.values()))
 
     passages = asked.mapInArrow(send, _PASSAGES).repartition("bucket")
     return passages.sortWithinPartitions("gram").mapInArrow(locate, repeats.SPANS)
 
 
-def search_shard(groups: Iterable[dict[bytes, list[tuple[int, int, int]]]], removed: dict[int, list]) -> None:
+def search_shard(groups: Iterable[dict[bytes, list[tuple[int, int, int]]]]) -> list[tuple[int, int, int, int]]:
     """Stream passages through automata of the phrases that recur among them.
 
-    Each group lists ``(doc_id, key, start)`` for every passage around one anchor. Each recurring
-    phrase is removed from all documents but the first that holds it.
+    Each group lists ``(doc_id, key, start)`` for every passage around one anchor. Returns
+    ``(doc_id, key, start, end)`` for each recurring phrase in all documents but the first with it.
     """
+    removed = []
     chars: dict[bytes, str] = {}
     texts, phrases = [], {}
     for group in groups:
@@ -153,7 +154,8 @@ def search_shard(groups: Iterable[dict[bytes, list[tuple[int, int, int]]]], remo
             for end, (length, doc_id) in automaton.iter(text):
                 for other, key, start in held:
                     if other > doc_id:
-                        removed[other].append((key, start + end + 1 - length, start + end + 1))
+                        removed.append((other, key, start + end + 1 - length, start + end + 1))
+    return removed
 
 
 def _confirmed(texts: dict[str, list]) -> dict[str, int]:

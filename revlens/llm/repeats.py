@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute  # used as pa.compute
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -192,7 +192,7 @@ class Passages:
 def passages(batches: Iterator[pa.RecordBatch], of: Elements) -> Iterator[Passages]:
     """The runs that the ``runs`` column lists, for a few documents at a time."""
     for batch in batches:
-        asked = batch.filter(pa.compute.is_valid(batch.column("runs")))
+        asked = batch.filter(pc.is_valid(batch.column("runs")))
         for part in arrays.text_slices(asked):
             data, offsets = arrays.text_bytes(part.column("text"))
             values, first = of.values(data, offsets)
@@ -222,15 +222,12 @@ def spans_by_document(doc_id: np.ndarray, spans: np.ndarray) -> list[tuple[int,
     return [(int(doc_id[a]), spans[a:b].tobytes()) for a, b in zip(starts, np.append(starts[1:], len(doc_id)))]
 
 
-def span_rows(found: dict[int, list[tuple[int, int, int]]]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``SPANS`` from ``(text key, start, end)`` triples for each document."""
-    items = list(found.items())
-    for i in range(0, len(items), 10_000):
-        part = items[i:i + 10_000]
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([d for d, _ in part], pa.int64()),
-             pa.array([np.array(x, np.int64).tobytes() for _, x in part], pa.binary())],
-            names=["doc_id", "spans"])
+def span_batch(spans: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+    """Rows of ``SPANS`` from ``(doc_id, text key, start, end)``."""
+    table = np.array(spans, np.int64).reshape(-1, 4)
+    rows = spans_by_document(table[:, 0], table[:, 1:])
+    return pa.RecordBatch.from_arrays([pa.array([d for d, _ in rows], pa.int64()), pa.array([s for _, s in rows], pa.binary())],
+                                      names=["doc_id", "spans"])
 
 
 def covered(blobs: list[bytes] | None, text: bytes, length: int) -> np.ndarray | None:

@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -108,18 +109,25 @@ def _merged(asked: DataFrame) -> DataFrame:
             yield from _sorted_runs(found, buckets)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, removed = defaultdict(list), defaultdict(list)
+        runs, lost = defaultdict(list), []
         for batch in batches:
-            for row in batch.to_pylist():
-                if row["spans"] is not None:
-                    removed[row["doc_id"]].extend(np.frombuffer(row["spans"], np.int64).reshape(-1, 3).tolist())
-                else:
-                    runs[row["bucket"]].append(row)
+            known = batch.filter(pc.is_valid(batch.column("spans")))
+            if known.num_rows:
+                yield known.select(["doc_id", "spans"])
+            for row in batch.filter(pc.is_null(batch.column("spans"))).to_pylist():
+                runs[row["bucket"]].append(row)
         for bucket in list(runs):
-            _first_holders_win(merge_runs([decoded(r) for r in runs.pop(bucket)]), removed)
-        yield from repeats.span_rows(removed)
+            for group in anchor_groups(merge_runs([decoded(r) for r in runs.pop(bucket)])):
+                lost.extend(repeated_spans(group))
+                if len(lost) > 100_000:
+                    yield repeats.span_batch(lost)
+                    lost = []
+        if lost:
+            yield repeats.span_batch(lost)
 
-    return asked.mapInArrow(send, _RUNS).repartition("bucket").mapInArrow(merge, repeats.SPANS)
+    # A fixed number of partitions bounds what a task holds.
+    parts = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return asked.mapInArrow(send, _RUNS).repartition(parts, "bucket").mapInArrow(merge, repeats.SPANS)
 
 
 def rotated(p: repeats.Passages) -> np.ndarray:
@@ -228,37 +236,42 @@ def merge_runs(runs: list[Iterator[tuple[bytes, int, tuple]]]) -> Iterator[tuple
             node //= 2
 
 
-def _first_holders_win(suffixes, removed) -> None:
-    """Add the spans that documents lose to ``removed``, reading suffixes in merged order."""
+def anchor_groups(suffixes) -> Iterator[dict[tuple[bytes, int], list]]:
+    """Merged suffixes with one anchor: who holds each ``(suffix, bytes before the anchor)``."""
     group: dict[tuple[bytes, int], list] = {}
     for suffix, shared, about in suffixes:
         if shared < BYTES.gram and group:
-            _judge(group, removed)
+            yield group
             group = {}
         group.setdefault((suffix, about[3]), []).append(about)
-    _judge(group, removed)
+    if group:
+        yield group
 
 
-def _judge(group: dict[tuple[bytes, int], list], removed) -> None:
-    """Suffixes of one anchor: a window goes from every document but the first that holds it."""
+def repeated_spans(group: dict[tuple[bytes, int], list]) -> Iterator[tuple[int, int, int, int]]:
+    """``(doc_id, key, start, end)`` of what goes: every window, but for the first document with it."""
     if len(group) == 1:
         (suffix, _), held = next(iter(group.items()))
         first = min(about[0] for about in held)
-        for doc_id, key, start, _ in held:
-            if doc_id > first:
-                removed[doc_id].append((key, start, start + len(suffix)))
+        yield from ((doc_id, key, start, start + len(suffix)) for doc_id, key, start, _ in held if doc_id > first)
         return
     contents = {}
     for (suffix, anchor), held in group.items():
         cut = len(suffix) - anchor
-        contents[suffix[cut:] + suffix[:cut]] = (min(about[0] for about in held), held)
-    holders = repeats.first_holders({c: first for c, (first, _) in contents.items()}, SPAN)
-    for content, (_, held) in contents.items():
+        contents[suffix[cut:] + suffix[:cut]] = held
+    holders = repeats.first_holders({c: min(about[0] for about in held) for c, held in contents.items()}, SPAN)
+    for content, held in contents.items():
         firsts = [holders[content[i:i + SPAN]] for i in range(len(content) - SPAN + 1)]
         smallest = min(firsts)
         for doc_id, key, start, _ in held:
             if doc_id > smallest:
-                removed[doc_id].extend((key, start + i, start + i + SPAN) for i, f in enumerate(firsts) if f < doc_id)
+                end = 0
+                for i, first in enumerate(firsts):
+                    if first < doc_id and i >= end:
+                        end = i + 1
+                        while end < len(firsts) and firsts[end] < doc_id:
+                            end += 1
+                        yield doc_id, key, start + i, start + end - 1 + SPAN
 
 
 def repeated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
