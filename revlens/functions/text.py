@@ -20,10 +20,12 @@ from pyspark.sql import functions as F
 BLANKS = " \t\r\n"
 BLANK_CLASS = "[ \\t\\r\\n]"
 # End-of-sentence run followed by blanks; group 1 is the run, kept with the sentence.
-SENTENCE_END = "([.!?]+[\"')\\]]*)" + BLANK_CLASS + "+"
-# Private marks: a sentence boundary, and a period held back from ending a sentence.
+SENTENCE_END = "(?<![.!?])([.!?]++[\"')\\]]*+)" + BLANK_CLASS + "++"
+# Marks a sentence boundary while splitting. The escape and the boundary character of a body, and
+# periods held back from ending a sentence, are written as an escape and a digit meanwhile.
 BOUNDARY = "\u001f"
-HELD_PERIOD = "\u001e"
+ESCAPE = "\u001e"
+ESCAPED = {ESCAPE: ESCAPE + "0", BOUNDARY: ESCAPE + "1", ".": ESCAPE + "2"}
 NOT_WORD_OR_BLANK = "[^\\p{L}\\p{N}_ \\t\\r\\n]"
 
 # Abbreviations that commonly end with a period inside a sentence, without that period.
@@ -49,17 +51,23 @@ def abbreviation_pattern(abbreviations: Sequence[str]) -> str:
 def split_sentences(body, abbreviations: Sequence[str] = ()) -> Column:
     """``array<string>`` of sentences in reading order; null for a null body, empty for a blank one."""
     text = F.btrim(_col(body), F.lit(BLANKS))
+    for char in (ESCAPE, BOUNDARY):
+        text = F.replace(text, F.lit(char), F.lit(ESCAPED[char]))
     if abbreviations:
-        text = F.regexp_replace(text, abbreviation_pattern(abbreviations), "$1$2" + HELD_PERIOD)
+        text = F.regexp_replace(text, abbreviation_pattern(abbreviations), "$1$2" + ESCAPED["."])
     marked = F.regexp_replace(text, SENTENCE_END, "$1" + BOUNDARY)
     pieces = F.filter(F.split(marked, BOUNDARY), lambda s: s != F.lit(""))
-    if abbreviations:
-        pieces = F.transform(pieces, lambda s: F.translate(s, HELD_PERIOD, "."))
-    return pieces
+    return F.when(F.contains(text, F.lit(ESCAPE)), F.transform(pieces, _unescaped)).otherwise(pieces)
+
+
+def _unescaped(sentence: Column) -> Column:
+    for char in (".", BOUNDARY, ESCAPE):
+        sentence = F.replace(sentence, F.lit(ESCAPED[char]), F.lit(char))
+    return sentence
 
 
 # An end run and its blanks followed by more text: the body has at least two sentences.
-SECOND_SENTENCE = "[.!?][\"')\\]]*" + BLANK_CLASS + "+[^ \\t\\r\\n]"
+SECOND_SENTENCE = "(?<![.!?])[.!?]++[\"')\\]]*+" + BLANK_CLASS + "++[^ \\t\\r\\n]"
 
 
 def has_sentences(body, at_least: int = 2) -> Column:
@@ -81,7 +89,9 @@ def count_sentences(body, abbreviations: Sequence[str] = ()) -> Column:
 
 def normalize(sentence) -> Column:
     """Strip everything but letters, numbers, ``_`` and blanks, then lower-case."""
-    return F.lower(F.regexp_replace(_col(sentence), NOT_WORD_OR_BLANK, ""))
+    kept = F.regexp_replace(_col(sentence), NOT_WORD_OR_BLANK, "")
+    # Lower-casing under a collation does not depend on the JVM's locale.
+    return F.collate(F.lower(F.collate(kept, "UNICODE")), "UTF8_BINARY")
 
 
 def tokenize(normalized) -> Column:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.session import persisted
+from revlens.session import stored
 
 
 def count_reviews(reviews: DataFrame) -> DataFrame:
@@ -123,11 +123,11 @@ def profile_reviews(reviews: DataFrame, k: int = 10) -> DataFrame:
     Two aggregations (per user, per product) feed everything: totals and distinct counts come
     from summing and counting the per-key rows. The one-row partial results are stacked and
     folded into a single row, so no part of the data reaches the driver. The input and both
-    count tables are persisted, since two branches read each.
+    count tables are stored, since two branches read each.
     """
-    reviews = persisted(reviews)
-    users = persisted(reviews_per_user(reviews))
-    products = persisted(reviews_per_product(reviews))
+    reviews = stored(reviews)
+    users = stored(reviews_per_user(reviews))
+    products = stored(reviews_per_product(reviews))
     parts = _side_summary(users, "customer_id", k, "user", "n_users").unionByName(
         _side_summary(products, "product_id", k, "product", "n_products").drop("n_reviews"),
         allowMissingColumns=True,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.functions import text
 from revlens.operators.activity import reviews_per_key, top_k
 from revlens.schema import REVIEW_COLUMNS
-from revlens.session import ensure_checkpoint_dir, persisted
+from revlens.session import ensure_checkpoint_dir, stored
 
 
 def median_threshold(reviews: DataFrame, key: str) -> DataFrame:
@@ -31,14 +31,14 @@ def qualified_keys(reviews: DataFrame, key: str, threshold: float | None) -> Dat
 
 def filter_active_users(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
     """Reviews whose non-null user has at least ``min_reviews`` reviews (default: the median)."""
-    reviews = persisted(reviews)
+    reviews = stored(reviews)
     kept = reviews.join(qualified_keys(reviews, "customer_id", min_reviews), "customer_id", "left_semi")
     return kept.select(*reviews.columns)
 
 
 def filter_popular_products(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
     """Reviews of products with at least ``min_reviews`` reviews (default: the median)."""
-    reviews = persisted(reviews)
+    reviews = stored(reviews)
     kept = reviews.join(qualified_keys(reviews, "product_id", min_reviews), "product_id", "left_semi")
     return kept.select(*reviews.columns)
 
@@ -63,10 +63,10 @@ def curate_with_counts(
     Counts and medians cover every input review. The activity filters run on the key columns
     alone; the bodies meet the surviving ids in a join on ``review_id``, for which current
     reviews are already partitioned, and only kept bodies are split into sentences, once.
-    The input is persisted because five branches read it; the cache is columnar, so the key
+    The input is stored because five branches read it; Parquet is columnar, so the key
     branches scan only key columns.
     """
-    reviews = persisted(reviews)
+    reviews = stored(reviews)
     kept = reviews.join(_kept_ids(reviews, min_user, min_product), "review_id", "left_semi")
     kept = kept.where(text.has_sentences("review_body", min_sentences))
     kept = kept.withColumn("sentences", text.split_sentences("review_body"))
@@ -90,7 +90,6 @@ def kcore_review_keys(
     reviews: DataFrame,
     min_user: float | None = None,
     min_product: float | None = None,
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Key columns of the largest review set in which every user and every product meets its
     threshold, counted within the set.
@@ -102,7 +101,7 @@ def kcore_review_keys(
     """
     spark = reviews.sparkSession
     ensure_checkpoint_dir(spark)
-    reviews = persisted(reviews)
+    reviews = stored(reviews)
     if min_user is None:
         min_user = median_threshold(reviews, "customer_id").first()["t"]
     if min_product is None:
@@ -110,7 +109,7 @@ def kcore_review_keys(
     current = reviews.where(F.col("customer_id").isNotNull()).select(
         "review_id", "customer_id", "product_id").checkpoint()
     size = current.count()
-    for _ in range(max_rounds):
+    while True:
         users = reviews_per_key(current, "customer_id").where(F.col("review_count") >= min_user)
         products = reviews_per_key(current, "product_id").where(F.col("review_count") >= min_product)
         nxt = (current.join(users.select("customer_id"), "customer_id", "left_semi")
@@ -120,7 +119,6 @@ def kcore_review_keys(
         if nxt_size == size:
             return nxt
         current, size = nxt, nxt_size
-    raise RuntimeError(f"activity core did not settle in {max_rounds} rounds")
 
 
 def curate_reviews_kcore(

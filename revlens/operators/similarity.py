@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.vectors import clamp_distance, dot, unit
-from revlens.session import join_checked, persisted
+from revlens.session import join_checked, stored
 
 
 def _round9(c: Column) -> Column:
@@ -45,7 +45,8 @@ def group_stats(units: DataFrame, group_cols: Sequence[str], dim: int) -> DataFr
         F.count("unit").alias("m"),
         F.array(*sums).cast("array<double>").alias("S"),
     )
-    n, m = F.col("n"), F.col("m")
+    # In doubles, as the squares of large groups exceed 64-bit integers.
+    n, m = F.col("n").cast("double"), F.col("m").cast("double")
     avg = clamp_distance((m * m - dot("S", "S")) / (n * (n - F.lit(1))))
     return stats.withColumn("avg_distance", F.when(n > 1, avg))
 
@@ -103,7 +104,7 @@ class GroupSpread:
     """Spread statistics of the vectors of each group, sharing one pass over the vectors.
 
     ``vectors`` holds the group columns, the id columns, a ``vector`` array column and anything
-    else to carry along. Vectors and per-group tables are persisted, since every statistic
+    else to carry along. Vectors and per-group tables are stored, since every statistic
     reads them. When ``group_bound`` caps the number of groups (one product has at most two
     rating classes) the per-group tables are broadcast without counting; otherwise they are
     counted before a join decides to broadcast them.
@@ -114,10 +115,10 @@ class GroupSpread:
         self.group_cols = list(group_cols)
         self.id_cols = list(id_cols)
         self.group_bound = group_bound
-        self.units = persisted(with_unit(vectors, vector))
+        self.units = stored(with_unit(vectors, vector))
         self.dim = vector_dim(self.units, vector) if dim is None else dim
-        self.stats = persisted(group_stats(self.units, self.group_cols, self.dim))
-        self.scored = persisted(scored_vectors(self.units, self.stats, self.group_cols, self.dim, group_bound))
+        self.stats = stored(group_stats(self.units, self.group_cols, self.dim))
+        self.scored = stored(scored_vectors(self.units, self.stats, self.group_cols, self.dim, group_bound))
 
     def class_avg_distance(self) -> DataFrame:
         return self.stats.select(*self.group_cols, "n", "avg_distance")
@@ -132,5 +133,5 @@ class GroupSpread:
         return centers(self.scored, self.group_cols, self.id_cols)
 
     def neighbours(self, k: int = 10) -> DataFrame:
-        centre = persisted(self.centers())
+        centre = stored(self.centers())
         return neighbours(self.scored, centre, self.group_cols, self.id_cols, k, self.dim, self.group_bound)

@@ -24,13 +24,15 @@ def train_word2vec(
     max_iter: int = MAX_ITER,
     step_size: float = STEP_SIZE,
     seed: int = SEED,
-    num_partitions: int = 1,
+    num_partitions: int | None = None,
 ) -> Word2VecModel:
     """Fit on the ``tokens`` of ``tokenized`` in ``(review_id, sentence_pos)`` order.
 
-    Training depends on input order and partitioning; fixing both and the seed makes it
-    repeatable. More partitions train faster on large inputs at the cost of that repeatability.
+    Trains in ``num_partitions`` tasks, by default as many as the session runs at once. The vectors
+    depend on input order and partitioning, so they are repeatable only on the same data with the
+    same number of tasks.
     """
+    num_partitions = num_partitions or tokenized.sparkSession.sparkContext.defaultParallelism
     ordered = tokenized.select("review_id", "sentence_pos", "tokens").orderBy("review_id", "sentence_pos")
     w2v = Word2Vec(vectorSize=vector_size, minCount=min_count, windowSize=window_size,
                    maxIter=max_iter, stepSize=step_size, seed=seed, numPartitions=num_partitions,

@@ -33,9 +33,9 @@ def stream_incremental_curation(spark: SparkSession, tables_dir: str) -> DataFra
     return curation.read_curated(spark, f"{root}/table")
 
 
-def stream_late_rows_watermark(spark: SparkSession, tables_dir: str, lateness: str = "1 hour") -> DataFrame:
+def stream_late_rows_watermark(spark: SparkSession, tables_dir: str, late_days: int = 30) -> DataFrame:
     root = work_dir(spark, "stream-hourly")
     q = counts.start_hourly_counts(spark, table_path(tables_dir, "product_reviews"),
-                                   f"{root}/out", f"{root}/checkpoint", lateness)
+                                   f"{root}/out", f"{root}/checkpoint", late_days)
     q.awaitTermination()
-    return spark.read.parquet(f"{root}/out")
+    return counts.read_hourly_counts(spark, f"{root}/out")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from revlens.operators import word2vec as wv
 from revlens.operators.similarity import GroupSpread
 from revlens.plans.common import busiest_product, class_tokens
-from revlens.session import persisted
+from revlens.session import stored
 
 POLARITIES = ("positive", "negative")
 SENTENCE_ID = ["review_id", "sentence_pos"]
@@ -17,7 +17,7 @@ SENTENCE_ID = ["review_id", "sentence_pos"]
 def _class_models(spark: SparkSession, tables_dir: str, product_id: str | None):
     """``(polarity, token table, model)`` for each non-empty class of one product."""
     p = product_id if product_id is not None else busiest_product(spark, tables_dir)
-    tokens = persisted(class_tokens(spark, tables_dir, p))
+    tokens = stored(class_tokens(spark, tables_dir, p))
     for polarity in POLARITIES:
         cls = tokens.where(F.col("polarity") == polarity)
         if cls.limit(1).count() == 0:
@@ -50,7 +50,7 @@ def word2vec_similarity_report(spark: SparkSession, tables_dir: str, product_id:
 
 def word2vec_similarity_all_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Average sentence distance of every (product, class) under one model fitted on all."""
-    tokens = persisted(class_tokens(spark, tables_dir))
+    tokens = stored(class_tokens(spark, tables_dir))
     model = wv.train_word2vec(tokens)
     vectors = wv.sentence_vectors(tokens, model).select("product_id", "polarity", *SENTENCE_ID, "vector")
     return GroupSpread(vectors, ["product_id", "polarity"], SENTENCE_ID, dim=wv.VECTOR_SIZE).class_avg_distance()

@@ -5,7 +5,6 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,9 +37,15 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         work_dir(spark, "checkpoint")
 
 
-def persisted(df: DataFrame) -> DataFrame:
-    """Keep a costly intermediate that several branches read; lost blocks are recomputed."""
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+def stored(df: DataFrame) -> DataFrame:
+    """Write a costly intermediate that several branches read to the work folder and read it back.
+
+    Every call writes a folder of its own, so a later run sees tables as they are then. Executors
+    can be lost without recomputing it.
+    """
+    path = work_dir(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -59,7 +64,7 @@ def join_checked(
     """Join ``small`` to ``big``, broadcasting it only when its size fits the limit.
 
     ``rows`` is a known upper bound on the rows of ``small``; without it ``small`` is counted,
-    so it should be cheap to count (persisted or a small aggregate). Beyond the limit the join
+    so it should be cheap to count (stored or a small aggregate). Beyond the limit the join
     is left to the planner, where AQE splits skewed partitions of ``big``.
     """
     spark = big.sparkSession

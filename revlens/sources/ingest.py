@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.schema import FEED_COLUMNS, FEED_SCHEMA
-from revlens.session import persisted, work_dir
+from revlens.session import stored, work_dir
 from revlens.sources.tables import table_path
 
 
@@ -37,7 +37,7 @@ def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     Exact repeats collapse in one aggregation before the split, so the two outputs together
     hold every distinct input row exactly once.
     """
-    checked = persisted(with_failures(feed.distinct()))
+    checked = stored(with_failures(feed.distinct()))
     valid = checked.where(F.size("reasons") == 0).select(*FEED_COLUMNS)
     quarantine = checked.where(F.size("reasons") > 0)
     return valid, quarantine

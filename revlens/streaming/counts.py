@@ -36,15 +36,27 @@ def read_daily_product_counts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_hourly_counts(spark: SparkSession, feed_path: str, output: str, checkpoint: str,
-                        lateness: str = "1 hour", max_files_per_trigger: int | None = None):
-    """Deliveries per product and hour of ``loaded_at``. Rows more than ``lateness`` behind the
-    newest delivery seen are dropped; an hour is written once the watermark passes it."""
+                        late_days: int = 30, max_files_per_trigger: int | None = None):
+    """Distinct reviews per product and hour of arrival, without reviews that arrive too late.
+
+    A row is late if ``loaded_at`` is more than ``late_days`` after the start of ``review_date``.
+    Its own values alone decide that, so batches, their order and restarts change nothing. Rows
+    without a review date are dropped. Every batch appends the hours it changed.
+    """
     feed = file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger)
-    hourly = (feed.withColumn("event_time", F.col("loaded_at").cast("timestamp"))
-              .withWatermark("event_time", lateness)
-              .groupBy(F.window("event_time", "1 hour").alias("hour"), "product_id")
-              .agg(F.count(F.lit(1)).alias("n_reviews"))
-              .select("product_id", F.col("hour.start").alias("hour_start"),
-                      F.col("hour.end").alias("hour_end"), "n_reviews"))
-    return (hourly.writeStream.outputMode("append").format("parquet").option("path", output)
+    latest = F.col("review_date").cast("timestamp") + F.make_dt_interval(F.lit(late_days))
+    counts = (feed.where(F.col("loaded_at").cast("timestamp") <= latest)
+              .select("product_id", F.date_trunc("hour", "loaded_at").alias("hour_start"), "review_id")
+              .dropDuplicates(["product_id", "hour_start", "review_id"])
+              .groupBy("product_id", "hour_start").agg(F.count(F.lit(1)).alias("n_reviews")))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("append").parquet(output)
+
+    return (counts.writeStream.outputMode("update").foreachBatch(append)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+
+
+def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Counts only grow, so the largest appended value of an hour is its current one."""
+    return spark.read.parquet(output).groupBy("product_id", "hour_start").agg(F.max("n_reviews").alias("n_reviews"))

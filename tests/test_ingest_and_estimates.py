@@ -63,11 +63,11 @@ def test_word2vec_vocabulary_and_repeatability(spark, sf001):
     from revlens.plans.common import busiest_product
     p = busiest_product(spark, sf001)
     tokens = class_tokens(spark, sf001, p).where(F.col("polarity") == "negative")
-    model = word2vec.train_word2vec(tokens)
+    model = word2vec.train_word2vec(tokens, num_partitions=1)
     vocab = {r[0] for r in word2vec.word_table(model).collect()}
     distinct = {t for r in tokens.select("tokens").collect() for t in r[0]}
     assert vocab == distinct
-    again = word2vec.word_table(word2vec.train_word2vec(tokens))
+    again = word2vec.word_table(word2vec.train_word2vec(tokens, num_partitions=1))
     first = {r[0]: r[1] for r in word2vec.word_table(model).collect()}
     assert all(np.allclose(first[r[0]], r[1]) for r in again.collect())
     vecs = word2vec.sentence_vectors(tokens, model).limit(20).collect()
