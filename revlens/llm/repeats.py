@@ -122,17 +122,34 @@ def shared_anchors(docs: DataFrame, of: Elements) -> DataFrame:
             found.append((docs_of[several], runs[several]))
         if found:
             docs_of, runs = (np.concatenate(x) for x in zip(*found))
-            order = np.argsort(docs_of, kind="stable")
-            starts = arrays.group_starts(docs_of[order])
-            rows = [(int(docs_of[order[i]]), runs[order[i:j]].tobytes())
+            # One row for each part of the documents, not for each document.
+            part = (arrays.mixed(docs_of.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            starts = arrays.group_starts(part[order])
+            rows = [(int(part[order[i]]), arrays.pack(docs_of[order[i:j]]), arrays.pack(runs[order[i:j]]))
                     for i, j in zip(starts, np.append(starts[1:], len(order)))]
             if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([r[0] for r in rows], pa.int64()), pa.array([r[1] for r in rows], pa.binary())],
-                    names=["doc_id", "runs"])
+                yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))],
+                                                 names=["part", "docs", "runs"])
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = [(arrays.unpack(row["docs"], np.int64), arrays.unpack(row["runs"], np.uint32))
+                 for batch in batches for row in batch.to_pylist()]
+        if found:
+            docs_of, runs = (np.concatenate(x) for x in zip(*found))
+            order = np.argsort(docs_of, kind="stable")
+            docs_of, runs = docs_of[order], runs[order]
+            starts = arrays.group_starts(docs_of)
+            ends = np.append(starts[1:], len(order))
+            for k in range(0, len(starts), 10_000):
+                blobs = [runs[i:j].tobytes() for i, j in zip(starts[k:k + 10_000], ends[k:k + 10_000])]
+                yield pa.RecordBatch.from_arrays([pa.array(docs_of[starts[k:k + 10_000]]), pa.array(blobs, pa.binary())],
+                                                 names=["doc_id", "runs"])
+
+    parts = buckets // 8
     sent = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(send, _ANCHORS)
-    return sent.repartition("bucket").mapInArrow(match, "doc_id long, runs binary")
+    matched = sent.repartition("bucket").mapInArrow(match, "part int, docs binary, runs binary")
+    return matched.repartition("part").mapInArrow(gather, "doc_id long, runs binary")
 
 
 def _anchor_rows(grams, docs, runs, buckets: int) -> Iterator[pa.RecordBatch]:
