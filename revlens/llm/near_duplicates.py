@@ -8,6 +8,7 @@ A bucket of n documents gives n - 1 candidate pairs, a star around its smallest
 bucket still holds several components after that, links between its outer documents may be
 missing. Its documents are compared once more, across components only, if they share one of their
 rarest shingles: sets with enough in common can't differ in all of those, so no link is lost.
+Bitmaps of the sets then rule out most pairs that differ too much, before full sets are fetched.
 Documents with equal shingle sets are one node from the start.
 """
 
@@ -28,6 +29,8 @@ BANDS, ROWS = 32, 4
 BINS = BANDS * ROWS
 # Counters for shingle frequencies, 2 MB in all.
 COUNTERS = 1 << 18
+# Longs in the bitmap of a set.
+BITMAP = 8
 _EMPTY = np.uint64(2**64 - 1)
 
 
@@ -150,6 +153,11 @@ def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
     shingle among the first ``n - ceil(n * percent / 100) + 1`` of each, in any order that is the
     same for all. Here rare ones come first, by counts in ``COUNTERS`` counters; shingles that
     share a counter cost time but no link.
+
+    Two bounds drop pairs that can't be alike. What two sets share is at most what either has left
+    from their first common shingle on. And a bit of a set's bitmap tells whether an odd number of
+    its shingles fall on it, so each bit that differs between two bitmaps needs a shingle that only
+    one of the sets has.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,28 +188,37 @@ def _rare_pairs(sets: DataFrame, percent: int) -> DataFrame:
 
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, shingles = [], []
+            nodes, shingles, left, bitmaps = [], [], [], []
             for i, value in enumerate(batch.column("hashes")):
                 hashes = np.frombuffer(value.as_buffer(), np.uint64)
                 first = len(hashes) - -(-len(hashes) * percent // 100) + 1
                 order = np.lexsort((hashes, counts.value[hashes % COUNTERS]))[:first]
                 nodes.append(np.full(len(order), i))
                 shingles.append(hashes[order].astype(np.int64))
+                left.append(len(hashes) - np.arange(len(order)))
+                odd = np.bincount((hashes >> np.uint64(32)).astype(np.int64) % (64 * BITMAP), minlength=64 * BITMAP) % 2 == 1
+                bitmaps.append(np.packbits(odd).view(np.int64))
             if nodes:
                 at = pa.array(np.concatenate(nodes))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("node").take(at), batch.column("component").take(at), pa.array(np.concatenate(shingles)),
-                     pc.divide(pc.binary_length(batch.column("hashes")), 8).cast(pa.int64()).take(at)],
-                    names=["node", "component", "shingle", "n"])
+                     pc.divide(pc.binary_length(batch.column("hashes")), 8).cast(pa.int64()).take(at),
+                     pa.array(np.concatenate(left)), pa.array(bitmaps, pa.list_(pa.int64())).take(at)],
+                    names=["node", "component", "shingle", "n", "left", "bitmap"])
 
-    rare = sets.select("node", "component", "hashes").mapInArrow(rarest, "node long, component long, shingle long, n long")
+    rare = sets.select("node", "component", "hashes").mapInArrow(
+        rarest, "node long, component long, shingle long, n long, left long, bitmap array<long>")
     # Only shingles that several components hold can link them.
     several = rare.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     rare = stored(rare.join(several.select("shingle"), "shingle"), "rare-shingles")
-    left = rare.select("shingle", F.col("node").alias("a"), F.col("component").alias("ca"), F.col("n").alias("na"))
-    right = rare.select("shingle", F.col("node").alias("b"), F.col("component").alias("cb"), F.col("n").alias("nb"))
-    alike = (F.col("a") < F.col("b")) & (F.col("ca") != F.col("cb")) & (100 * F.least("na", "nb") >= percent * F.greatest("na", "nb"))
-    return left.join(right, "shingle").where(alike).select("a", "b")
+    one, other = rare.alias("one"), rare.alias("other")
+    size = F.col("one.n") + F.col("other.n")
+    differ = sum(F.bit_count(F.col("one.bitmap")[i].bitwiseXOR(F.col("other.bitmap")[i])) for i in range(BITMAP))
+    alike = ((F.col("one.shingle") == F.col("other.shingle")) & (F.col("one.node") < F.col("other.node"))
+             & (F.col("one.component") != F.col("other.component"))
+             & ((100 + percent) * F.least("one.left", "other.left") >= percent * size)
+             & ((100 + percent) * differ <= (100 - percent) * size))
+    return one.join(other, alike).select(F.col("one.node").alias("a"), F.col("other.node").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -91,6 +91,27 @@ def test_near_duplicates(docs, texts):
     assert near_duplicates.near_duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_pair_bounds_lose_no_link(spark):
+    """Sets made around one base, most of them just above or just below 85 percent in common."""
+    rng = np.random.default_rng(11)
+    base = rng.integers(0, 2**64, 400, dtype=np.uint64)
+    sets = []
+    for size in rng.integers(20, 400, 8):
+        for edits in rng.integers(0, size // 6 + 1, 20):
+            kept = rng.permutation(base[:size])[edits:]
+            sets.append(np.unique(np.append(kept, rng.integers(0, 2**64, rng.integers(0, edits + 1), dtype=np.uint64))))
+    rows = [(i, i, bytearray(x.tobytes())) for i, x in enumerate(sets)]
+    table = spark.createDataFrame(rows, "node long, component long, hashes binary")
+    got = {(r["a"], r["b"]) for r in near_duplicates._rare_pairs(table, 85).collect()}
+    alike = set()
+    for a, x in enumerate(sets):
+        for b, y in enumerate(sets[:a]):
+            common = len(np.intersect1d(x, y))
+            if 100 * common >= 85 * (len(x) + len(y) - common):
+                alike.add((b, a))
+    assert len(alike) > 300 and alike <= got and len(got) < len(sets) ** 2 / 4
+
+
 def test_packing_is_whole_and_gapless(docs, texts):
     from tokenizers import Tokenizer
 
