@@ -35,7 +35,8 @@ BITS_EACH = 14
 PAIR_SHARE = 0.25
 PAIR_PRIOR = 5.0
 END = np.uint64(0x5D1E5D1E5D1E5D1E)
-_FLUSH = 4_000_000
+# Tokens a task counts at a time.
+_FLUSH = 1_500_000
 
 # Counts an n-gram has to reach for each entry: every count at first, then steps of a quarter.
 STEPS = np.unique(np.floor(1.25 ** np.arange(180)).astype(np.int64))
@@ -59,8 +60,9 @@ def pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
 def summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
     """Distinct keys in order, and the sum of each weight over them."""
     order = np.argsort(keys)
-    starts = arrays.group_starts(keys[order])
-    return keys[order][starts], *(np.add.reduceat(w[order], starts) if len(starts) else w[:0] for w in weights)
+    keys = keys[order]
+    starts = arrays.group_starts(keys)
+    return keys[starts], *(np.add.reduceat(w[order], starts) if len(starts) else w[:0] for w in weights)
 
 
 def ngram_counts(docs: DataFrame) -> DataFrame:
@@ -79,8 +81,8 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     def flushed(parts) -> Iterator[pa.RecordBatch]:
         if parts:
             words, follow, train = (np.concatenate(x) for x in zip(*parts))
-            yield from blocks(0, *summed(words, train, np.ones(len(words), np.int64)))
-            train = train.astype(bool)
+            parts.clear()
+            yield from blocks(0, *summed(words, train.astype(np.int64), np.ones(len(words), np.int64)))
             keys, n = summed(follow[train], np.ones(int(train.sum()), np.int64))
             yield from blocks(1, keys, n, n)
 
@@ -89,12 +91,12 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
         for batch in batches:
             for part in arrays.text_slices(batch):
                 words, first = tokens(part)
-                train = np.repeat(part.column("train").to_numpy(zero_copy_only=False).astype(np.int64), np.diff(first))
+                train = np.repeat(part.column("train").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
                 parts.append((words, pairs(words, first), train))
                 size += len(words)
                 if size > _FLUSH:
                     yield from flushed(parts)
-                    parts, size = [], 0
+                    size = 0
         yield from flushed(parts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

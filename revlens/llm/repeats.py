@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from revlens.llm import arrays
 
 _ANCHORS = "bucket int, known boolean, grams binary, docs binary, runs binary"
-_NO_KEY = np.uint64(2**64 - 1)
+# Anchors a task sorts at a time.
+_ANCHORS_AT_ONCE = 1_500_000
 
 
 @dataclass(frozen=True)
@@ -94,12 +95,16 @@ def shared_anchors(docs: DataFrame, of: Elements) -> DataFrame:
     buckets = 8 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        parts, size = [], 0
         for batch in batches:
             for part in arrays.text_slices(batch):
                 ids = part.column("doc_id").to_numpy(zero_copy_only=False)
                 runs = window_runs(*of.values(*arrays.text_bytes(part.column("text"))), of)
                 parts.append((runs.gram >> np.uint64(16), ids[runs.doc], runs.number.astype(np.uint32)))
+                size += len(runs.doc)
+                if size > _ANCHORS_AT_ONCE:
+                    yield from _anchor_rows(*(np.concatenate(x) for x in zip(*parts)), buckets)
+                    parts, size = [], 0
         if parts:
             yield from _anchor_rows(*(np.concatenate(x) for x in zip(*parts)), buckets)
 
@@ -153,7 +158,7 @@ def shared_anchors(docs: DataFrame, of: Elements) -> DataFrame:
 
 
 def _anchor_rows(grams, docs, runs, buckets: int) -> Iterator[pa.RecordBatch]:
-    """One record for each anchor of the task. Anchors of several documents here are known to be
+    """One record for each of the given anchors. Anchors of several documents here are known to be
     shared: the smallest document asks on their behalf, and the others' records go anywhere."""
     order = np.lexsort((docs, grams))
     grams, docs, runs = grams[order], docs[order], runs[order]

@@ -27,7 +27,7 @@ SPAN = 50
 BYTES = repeats.Elements(SPAN, 20, lambda data, offsets: (arrays.byte_values(data), offsets))
 # Bytes of the longest passage around one anchor, up to a multiple of eight.
 WIDTH = (2 * SPAN - BYTES.gram + 7) // 8 * 8
-RUN_SUFFIXES = 500_000
+RUN_SUFFIXES = 200_000
 _RUNS = ("bucket int, lengths binary, shared binary, rest binary, doc_ids binary, keys binary, "
          "starts binary, anchors binary, spans binary, doc_id long")
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"

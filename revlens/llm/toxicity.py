@@ -81,19 +81,28 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 40
     base = float(np.log(prior / (1 - prior)))
     if not toxic.any() or toxic.all():
         return Classifier(np.empty(0, np.int64), np.empty(0), base)
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    slots = np.concatenate(sets).astype(np.int64)
     n_toxic, n_other = int(toxic.sum()), int((~toxic).sum())
-    inside = np.bincount(slots[toxic[rows]], minlength=SLOTS) / n_toxic
-    outside = np.bincount(slots[~toxic[rows]], minlength=SLOTS) / n_other
+    # A few examples at a time: long texts have many slots, of which few are chosen.
+    parts = [(i, sets[i:i + 500]) for i in range(0, len(sets), 500)]
+    found = np.zeros((2, SLOTS))
+    for i, part in parts:
+        slots, of_toxic = np.concatenate(part), np.repeat(toxic[i:i + 500], [len(s) for s in part])
+        found[0] += np.bincount(slots[~of_toxic], minlength=SLOTS)
+        found[1] += np.bincount(slots[of_toxic], minlength=SLOTS)
+    outside, inside = found[0] / n_other, found[1] / n_toxic
     # Words much more frequent in toxic texts than chance explains.
     spread = np.sqrt((outside + 1 / n_other) * (1 / n_toxic + 1 / n_other))
     lead = np.where((inside * n_toxic >= 4) & (inside > 4 * outside), (inside - outside) / spread, 0)
     chosen = np.argsort(-lead)[:FEATURES]
     chosen = np.sort(chosen[lead[chosen] > 4])
-    column = np.searchsorted(chosen, slots)
-    known = (column < len(chosen)) & (chosen[np.minimum(column, len(chosen) - 1)] == slots) if len(chosen) else np.zeros(len(slots), bool)
-    rows, column = rows[known], column[known]
+    place = np.full(SLOTS, -1)
+    place[chosen] = np.arange(len(chosen))
+    known = []
+    for i, part in parts:
+        column = place[np.concatenate(part)]
+        row = np.repeat(np.arange(i, i + len(part)), [len(s) for s in part])
+        known.append((row[column >= 0], column[column >= 0]))
+    rows, column = (np.concatenate(x) for x in zip(*known))
     weights, bias = np.zeros(len(chosen) + 1), base
     weights[-1] = bias
     first, second, average = (np.zeros_like(weights) for _ in range(3))
