@@ -37,6 +37,8 @@ PAIR_PRIOR = 5.0
 END = np.uint64(0x5D1E5D1E5D1E5D1E)
 # Tokens a task counts at a time.
 _FLUSH = 1_500_000
+# Bytes of text split and scored at once.
+_SLICE = arrays.SLICE_BYTES // 4
 
 # Counts an n-gram has to reach for each entry: every count at first, then steps of a quarter.
 STEPS = np.unique(np.floor(1.25 ** np.arange(180)).astype(np.int64))
@@ -89,7 +91,7 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
         for batch in batches:
-            for part in arrays.text_slices(batch):
+            for part in arrays.text_slices(batch, _SLICE):
                 words, first = tokens(part)
                 train = np.repeat(part.column("train").to_numpy(zero_copy_only=False).astype(bool), np.diff(first))
                 parts.append((words, pairs(words, first), train))
@@ -232,7 +234,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
         of_words, of_pairs = CountFilter(*words_in), CountFilter(*pairs_in)
         row_id = TaskContext.get().partitionId() << 40
         for batch in batches:
-            for part in arrays.text_slices(batch):
+            for part in arrays.text_slices(batch, _SLICE):
                 words, first = tokens(part)
                 text_of = np.repeat(np.arange(part.num_rows), np.diff(first))
                 distinct_words, which = np.unique(words, return_inverse=True)
