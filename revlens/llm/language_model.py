@@ -1,23 +1,24 @@
-"""Score texts with a word-pair language model held in a log-frequency Bloom filter.
+"""Score texts with a word-pair language model, its frequent pairs in a log-frequency Bloom filter.
 
-Counts of words and word pairs are summed over the whole training text. Each n-gram goes into the
-filter once for every step of a rising scale that its count reaches, so a count is read back by
-asking for one step after the other. The filter has a fixed size whatever the corpus: the least
-count an n-gram needs to get in follows from the counts and the room. It is broadcast; texts are
-then scored where they are.
+Counts of words and word pairs are summed over the whole training text. The most frequent words
+are broadcast with their counts. The most frequent pairs are broadcast in a filter of fixed size:
+each goes in once for every step of a rising scale that its count reaches, so a count is read back
+by asking for one step after the other. Together they cover every word and pair that could gather
+in one task.
 
-The unigram score next to it is exact. Counts of the most frequent words are broadcast, which
-covers most of a text and every word that could gather in one task; the others are looked up by
-sending them to their counts.
+All other words and pairs are looked up by sending them to their exact counts, which stay in
+buckets. The answers meet the counts already known of their slice of text, which is then scored.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,7 +28,7 @@ from revlens.llm.components import stored
 
 BUCKETS = 1024
 FREQUENT_WORDS = 1 << 20
-FILTER_BYTES = 1 << 24      # for words, and again for pairs
+FILTER_BYTES = 1 << 24
 PROBES = 10
 BITS_EACH = 14
 # Share of a word's probability that comes from the pair with the word before it, once that word
@@ -35,6 +36,8 @@ BITS_EACH = 14
 PAIR_SHARE = 0.25
 PAIR_PRIOR = 5.0
 END = np.uint64(0x5D1E5D1E5D1E5D1E)
+# Buckets looked up together, and the n-grams they should hold at most.
+_WIDTH, _TOGETHER = 16, 2_000_000
 # Tokens a task counts at a time.
 _FLUSH = 1_500_000
 # Bytes of text split and scored at once.
@@ -117,14 +120,15 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
 class CountFilter:
     """A Bloom filter in ``BUCKETS`` segments that gives back counts on the scale of ``STEPS``.
 
-    Words below ``least`` are not in it, so the first steps up to ``least`` are asked for together.
+    Pairs below ``least`` are not in it, so the first steps up to ``least`` are asked for together.
     """
 
     def __init__(self, bits: np.ndarray, least: int):
         self.bits, self.least = bits, least
 
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        out = np.zeros(len(keys))
+    def steps(self, keys: np.ndarray) -> np.ndarray:
+        """How many of ``STEPS`` the count of each key reaches; 0 for keys that are not in the filter."""
+        out = np.zeros(len(keys), np.uint8)
         left = np.arange(len(keys))
         for step, count in enumerate(STEPS):
             for probe in range(PROBES):
@@ -133,7 +137,7 @@ class CountFilter:
             if not len(left):
                 break
             if count >= self.least:
-                out[left] = TYPICAL[step]
+                out[left] = step + 1
         return out
 
 
@@ -142,28 +146,26 @@ def filter_positions(keys: np.ndarray, step: int, probe: int, segment_bits: int)
     return ((keys >> np.uint64(54)) * np.uint64(segment_bits) + hashes % np.uint64(segment_bits)).astype(np.int64)
 
 
-def build_filters(counts: DataFrame, size: int = FILTER_BYTES) -> list[CountFilter]:
-    """Filters of ``size`` bytes for the words and for the pairs of the training text."""
+def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> CountFilter:
+    """A filter of ``size`` bytes with the most frequent pairs of the training text."""
+    counts = counts.where("kind = 1")
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row in batch.to_pylist():
-                reached = np.searchsorted(STEPS, arrays.unpack(row["trained"], np.int64), side="right")
+            for trained in batch.column("trained"):
+                reached = np.searchsorted(STEPS, arrays.unpack(trained.as_buffer(), np.int64), side="right")
                 n = np.bincount(reached, minlength=len(STEPS) + 1)
                 used = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array([row["kind"]] * len(used), pa.int32()), pa.array(used), pa.array(n[used])], names=["kind", "steps", "n"])
-
-    least = [1, 1]
-    sizes = counts.select("kind", "trained").mapInArrow(histogram, "kind int, steps long, n long").groupBy("kind", "steps").agg(F.sum("n").alias("n")).collect()
-    for kind in (0, 1):
-        entries = 0
-        for steps, n in sorted(((r["steps"], r["n"]) for r in sizes if r["kind"] == kind and r["steps"]), reverse=True):
-            entries += steps * n
-            if entries * BITS_EACH > 8 * size:
-                least[kind] = int(STEPS[steps])   # one step more than those that no longer fit
-                break
-    # A pair seen once says little, and asking for two entries keeps false pairs rare.
-    least[1] = max(2, least[1])
+                yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], names=["steps", "n"])
+
+    # Asking for two entries keeps false pairs rare, so pairs seen once are left to the buckets.
+    least, entries = 2, 0
+    sizes = counts.select("trained").mapInArrow(histogram, "steps long, n long").groupBy("steps").agg(F.sum("n").alias("n")).collect()
+    for steps, n in sorted(((r["steps"], r["n"]) for r in sizes), reverse=True):
+        entries += steps * n
+        if entries * BITS_EACH > 8 * size:
+            least = max(least, int(STEPS[steps]))   # one step more than those that no longer fit
+            break
     segment = size // BUCKETS
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -171,7 +173,7 @@ def build_filters(counts: DataFrame, size: int = FILTER_BYTES) -> list[CountFilt
             for row in batch.to_pylist():
                 keys, n = np.cumsum(arrays.unpack(row["keys"], np.uint64)), arrays.unpack(row["trained"], np.int64)
                 bits = np.zeros(segment * 8, bool)
-                keys, n = keys[n >= least[row["kind"]]], n[n >= least[row["kind"]]]
+                keys, n = keys[n >= least], n[n >= least]
                 for step, count in enumerate(STEPS):
                     keys, n = keys[n >= count], n[n >= count]
                     if not len(keys):
@@ -179,13 +181,12 @@ def build_filters(counts: DataFrame, size: int = FILTER_BYTES) -> list[CountFilt
                     for probe in range(PROBES):
                         bits[filter_positions(keys, step, probe, segment * 8) % (segment * 8)] = True
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["kind"]], pa.int32()), pa.array([row["bucket"]], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])],
-                    names=["kind", "bucket", "bits"])
+                    [pa.array([row["bucket"]], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["bucket", "bits"])
 
-    bits = np.zeros((2, BUCKETS, segment), np.uint8)
-    for row in counts.mapInArrow(fill, "kind int, bucket int, bits binary").toArrow().to_pylist():
-        bits[row["kind"], row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return [CountFilter(bits[kind].ravel(), least[kind]) for kind in (0, 1)]
+    bits = np.zeros((BUCKETS, segment), np.uint8)
+    for row in counts.mapInArrow(fill, "bucket int, bits binary").toArrow().to_pylist():
+        bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
+    return CountFilter(bits.ravel(), least)
 
 
 def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -213,91 +214,110 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     Learns from the rows of ``docs`` (``doc_id``, ``text``) that are not ``held_out`` and scores
     all. Scores are log10 probabilities of the whole text with its end mark. Null and empty texts
     are an end mark alone. Repeated rows count, and are scored, each. ``base_score`` is the exact
-    unigram model with half a count added for each word and for one unknown.
+    unigram model with half a count added for each word and for one unknown. ``score`` knows every
+    word and pair of the training text; only pair counts read from the filter are rounded, to
+    its scale.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(ngram_counts(docs.withColumn("train", ~F.col("held_out"))), "ngram-counts")
-    spark = docs.sparkSession
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             trained = [arrays.unpack(x.as_buffer(), np.int64) for x in batch.column("trained")]
-            yield pa.RecordBatch.from_arrays([pa.array([int(t.sum()) for t in trained], pa.int64()), pa.array([int((t > 0).sum()) for t in trained], pa.int64())], names=["n", "v"])
+            yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array([int(t.sum()) for t in trained], pa.int64()),
+                                              pa.array([int((t > 0).sum()) for t in trained], pa.int64())], names=["kind", "n", "v"])
 
-    row = counts.where("kind = 0").select("trained").mapInArrow(sizes, "n long, v long").agg(F.sum("n").alias("n"), F.sum("v").alias("v")).first()
-    n_train, distinct = row["n"] or 0, row["v"] or 0
+    found = counts.select("kind", "trained").mapInArrow(sizes, "kind int, n long, v long").groupBy("kind").agg(F.sum("n").alias("n"), F.sum("v").alias("v"))
+    found = {r["kind"]: (r["n"], r["v"]) for r in found.collect()}
+    n_train, distinct = found.get(0, (0, 0))
     below = n_train + 0.5 * (distinct + 1)
-    shared = spark.sparkContext.broadcast((*frequent_words(counts), *((f.bits, f.least) for f in build_filters(counts))))
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, trained, words_in, pairs_in = shared.value
-        of_words, of_pairs = CountFilter(*words_in), CountFilter(*pairs_in)
-        row_id = TaskContext.get().partitionId() << 40
+    width = min(_WIDTH, max(1, BUCKETS * _TOGETHER // max([1, *(v for _, v in found.values())])))
+    frequent_pairs = build_filter(counts)
+    shared = docs.sparkSession.sparkContext.broadcast((*frequent_words(counts), frequent_pairs.bits, frequent_pairs.least))
+
+    # Rows of kind 0 and 1 ask for words and pairs of a slice of text, or answer; kind 2 is the slice itself.
+    schema = "kind int, bucket int, part int, slice long, keys binary, places binary, counts binary, steps binary, ids array<long>, held_out array<boolean>"
+    kinds = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("places", pa.binary()),
+                       ("counts", pa.binary()), ("steps", pa.binary()), ("ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        keys, trained, *pairs_in = shared.value
+        # The last key ends every search; it has no count.
+        keys, trained, of_pairs = np.append(keys, np.uint64(2**64 - 1)), np.append(trained, -1), CountFilter(*pairs_in)
+        task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in arrays.text_slices(batch, _SLICE):
                 words, first = tokens(part)
-                text_of = np.repeat(np.arange(part.num_rows), np.diff(first))
-                distinct_words, which = np.unique(words, return_inverse=True)
-                count = of_words.counts(distinct_words)[which]
-                distinct_pairs, which_pair = np.unique(pairs(words, first), return_inverse=True)
-                follow = of_pairs.counts(distinct_pairs)[which_pair]
-                before = np.concatenate(([0], count[:-1]))
-                before[first[:-1]] = of_words.counts(np.array([END]))[0]
-                # A filter can overstate a pair; it is no more frequent than either word.
-                follow = np.minimum(follow, np.minimum(count, before))
-                share = PAIR_SHARE * before / (before + PAIR_PRIOR)
-                p = share * follow / np.maximum(before, 1) + (1 - share) * (count + 0.5) / below
-                scores = np.bincount(text_of, np.log10(p), part.num_rows)
-
-                at = np.minimum(np.searchsorted(keys, distinct_words), max(0, len(keys) - 1))
-                frequent = keys[at] == distinct_words if len(keys) else np.zeros(len(distinct_words), bool)
-                exact = np.where(frequent, trained[at], 0) if len(keys) else np.zeros(len(distinct_words), np.int64)
-                listed = frequent[which]
-                base = np.bincount(text_of, np.where(listed, np.log10((exact[which] + 0.5) / below), 0), part.num_rows)
-                known = np.bincount(text_of, listed & (exact[which] > 0), part.num_rows).astype(np.int64)
-                ids = row_id + np.arange(part.num_rows)
-                row_id += part.num_rows
-                n = part.num_rows
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("held_out"), pa.array(ids), pa.array(np.diff(first)), pa.array(known), pa.array(base), pa.array(scores),
-                     pa.nulls(n, pa.int32()), pa.nulls(n, pa.binary()), pa.nulls(n, pa.binary())], names=names)
-                rare, asking = words[~listed], ids[text_of[~listed]]
-                order = np.argsort(rare)
-                rare, asking = rare[order], asking[order]
-                cuts = np.searchsorted(rare >> np.uint64(54), np.arange(0, BUCKETS + 1, 16).astype(np.uint64))
-                asked = [(b, arrays.pack(np.diff(rare[i:j], prepend=np.uint64(0))), arrays.pack(asking[i:j])) for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-                if asked:
-                    m = len(asked)
-                    empty = [pa.nulls(m, t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())]
-                    columns = [pa.array(c, t) for c, t in zip(zip(*asked), (pa.int32(), pa.binary(), pa.binary()))]
-                    yield pa.RecordBatch.from_arrays(empty + columns, names=names)
-
-    names = ["doc_id", "held_out", "row", "n_tokens", "n_known", "base_score", "score", "bucket", "keys", "rows"]
-    scored = stored(docs.mapInArrow(score, "doc_id long, held_out boolean, row long, n_tokens long, n_known long, base_score double, "
-                                           "score double, bucket int, keys binary, rows binary"), "scores")
+                at = np.searchsorted(keys, words)
+                count = np.where(keys[at] == words, trained[at], -1)
+                follow = pairs(words, first)
+                distinct_pairs, which = np.unique(follow, return_inverse=True)
+                steps = of_pairs.steps(distinct_pairs)[which]
+                name = (task << 32) + number
+                rows = [{"kind": 2, "bucket": (task + number) % BUCKETS, "slice": name, "places": arrays.pack(first), "counts": zlib.compress(arrays.pack(count + 1), 1),
+                         "steps": zlib.compress(steps.tobytes(), 1), "ids": part.column("doc_id").to_pylist(), "held_out": part.column("held_out").to_pylist()}]
+                for kind, hashes, places in ((0, words, np.flatnonzero(count < 0)), (1, follow, np.flatnonzero(steps == 0))):
+                    places = places[np.argsort(hashes[places])].astype(np.int32)
+                    asked = hashes[places]
+                    cuts = np.searchsorted(asked >> np.uint64(54), np.arange(0, BUCKETS + width, width).astype(np.uint64))
+                    rows += [{"kind": kind, "bucket": b, "part": BUCKETS, "slice": name, "keys": arrays.pack(np.diff(asked[i:j], prepend=np.uint64(0))),
+                              "places": arrays.pack(places[i:j])} for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+                number += 1
+                yield pa.RecordBatch.from_pylist(rows, kinds)
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counted, asked = [], []
+        """Answer with the counts above zero. Those of a bucket come before what is asked of it."""
+        bucket, counted, known, trained = None, [], None, None
         for batch in batches:
-            for r in batch.to_pylist():
-                (asked if r["trained"] is None else counted).append((np.cumsum(arrays.unpack(r["keys"], np.uint64)), r["rows"] or r["trained"]))
-        if asked:
-            keys, rows = np.concatenate([k for k, _ in asked]), np.concatenate([arrays.unpack(r, np.int64) for _, r in asked])
-            known, trained = np.concatenate([k for k, _ in counted]), np.concatenate([arrays.unpack(t, np.int64) for _, t in counted])
-            order = np.argsort(known)
-            found = trained[order][np.searchsorted(known[order], keys)]
-            rows, hits, base = summed(rows, (found > 0).astype(np.int64), np.log10((found + 0.5) / below))
-            for i in range(0, len(rows), 50_000):
-                part = slice(i, i + 50_000)
-                yield pa.RecordBatch.from_arrays([pa.array(rows[part]), pa.array(hits[part]), pa.array(base[part])], names=["row", "hits", "base"])
-
-    questions = scored.where("bucket is not null").select("bucket", "keys", "rows", F.lit(None).cast("binary").alias("trained"))
-    answers = counts.where("kind = 0").select((F.col("bucket") / 16).cast("int").alias("bucket"), "keys", F.lit(None).cast("binary").alias("rows"), "trained")
-    rare = questions.union(answers).repartition("bucket").mapInArrow(look_up, "row long, hits long, base double")
-    rare = rare.groupBy("row").agg(F.sum("hits").alias("hits"), F.sum("base").alias("base"))
-    return scored.where("bucket is null").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_known") + F.coalesce("hits", F.lit(0))).alias("n_known"),
-        F.lit(n_train).cast("long").alias("train_tokens"), (F.col("base_score") + F.coalesce("base", F.lit(0.0))).alias("base_score"), "score")
+            slices = pc.equal(batch.column("kind"), 2)
+            yield batch.filter(slices)
+            answers = []
+            for r in batch.filter(pc.invert(slices)).select(range(7)).to_pylist():
+                if bucket != (r["kind"], r["bucket"]):
+                    bucket, counted, known = (r["kind"], r["bucket"]), [], None
+                keys = np.cumsum(arrays.unpack(r["keys"], np.uint64))
+                if r["slice"] is None:
+                    counted.append((keys, arrays.unpack(r["counts"], np.int64)))
+                    continue
+                if known is None:
+                    known, trained = (np.concatenate(x) for x in zip(*counted, (np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64))))
+                    counted = []
+                at = np.searchsorted(known, keys)
+                found = np.where(known[at] == keys, trained[at], 0)
+                hits = found > 0
+                if hits.any():
+                    answers.append({"kind": r["kind"], "slice": r["slice"], "places": arrays.pack(arrays.unpack(r["places"], np.int32)[hits]), "counts": arrays.pack(found[hits])})
+            yield pa.RecordBatch.from_pylist(answers, kinds)
+
+    def score(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        text = next(r for r in rows if r["kind"] == 2)
+        first, steps = arrays.unpack(text["places"], np.int64), np.frombuffer(zlib.decompress(text["steps"]), np.uint8)
+        count = np.maximum(arrays.unpack(zlib.decompress(text["counts"]), np.int64) - 1, 0)
+        follow = np.append(0, TYPICAL)[steps]
+        for r in rows:
+            if r["kind"] != 2:
+                (follow if r["kind"] else count)[arrays.unpack(r["places"], np.int32)] = arrays.unpack(r["counts"], np.int64)
+        before = np.concatenate(([0], count[:-1]))
+        before[first[:-1]] = count[first[1:] - 1]   # an end mark
+        # A filter can overstate a pair; it is no more frequent than either word.
+        follow = np.minimum(follow, np.minimum(count, before))
+        share = PAIR_SHARE * before / (before + PAIR_PRIOR)
+        base = (count + 0.5) / below
+        p = share * follow / np.maximum(before, 1) + (1 - share) * base
+        n = len(first) - 1
+        text_of = np.repeat(np.arange(n), np.diff(first))
+        return pa.table({
+            "doc_id": pa.array(text["ids"], pa.int64()), "held_out": pa.array(text["held_out"], pa.bool_()), "n_tokens": np.diff(first),
+            "n_known": np.bincount(text_of[count > 0], minlength=n), "train_tokens": np.full(n, n_train, np.int64),
+            "base_score": np.bincount(text_of, np.log10(base), n), "score": np.bincount(text_of, np.log10(p), n)})
+
+    absent = [F.lit(None).cast(t).alias(c) for c, t in (("places", "binary"), ("steps", "binary"), ("ids", "array<long>"), ("held_out", "array<boolean>"))]
+    answers = counts.select("kind", F.floor(F.col("bucket") / width).cast("int").alias("bucket"), F.col("bucket").alias("part"), F.lit(None).cast("long").alias("slice"),
+                            "keys", absent[0], F.col("trained").alias("counts"), *absent[1:])
+    asked = docs.mapInArrow(ask, schema).union(answers).repartition("kind", "bucket").sortWithinPartitions("kind", "bucket", "part")
+    return asked.mapInArrow(look_up, schema).groupBy("slice").applyInArrow(
+        score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -152,6 +153,27 @@ def test_language_model_counts_exactly(docs, texts):
         assert rows[i]["base_score"] == pytest.approx(base) and rows[i]["train_tokens"] == n and rows[i]["score"] < 0
 
 
+@pytest.mark.parametrize("bits_each, tolerance", [(language_model.BITS_EACH, 1e-6), (1 << 18, 0.03)])
+def test_language_model_knows_rare_words_and_pairs(docs, texts, monkeypatch, bits_each, tolerance):
+    """With room in the filter for all repeated pairs, whose counts are then rounded, and for 512 entries."""
+    monkeypatch.setattr(language_model, "BITS_EACH", bits_each)
+    rows = {r["doc_id"]: r for r in language_model.score_texts(docs, F.col("doc_id") % 5 == 1).collect()}
+    lists = {i: [None, *(t or "").split(), None] for i, t in texts}
+    learned = [words for i, words in lists.items() if i % 5 != 1]
+    counts = Counter(w for words in learned for w in words[1:])
+    follow = Counter(p for words in learned for p in zip(words, words[1:]))
+    for a, b in follow:
+        rounded = language_model.TYPICAL[np.searchsorted(language_model.STEPS, follow[a, b], side="right") - 1]
+        follow[a, b] = min(rounded, counts[a], counts[b])
+    below = sum(counts.values()) + 0.5 * (len(counts) + 1)
+    for i, words in lists.items():
+        score = 0
+        for a, b in zip(words, words[1:]):
+            share = language_model.PAIR_SHARE * counts[a] / (counts[a] + language_model.PAIR_PRIOR)
+            score += np.log10(share * follow[a, b] / max(1, counts[a]) + (1 - share) * (counts[b] + 0.5) / below)
+        assert rows[i]["score"] == pytest.approx(score, rel=tolerance)
+
+
 def test_fingerprints_follow_edits(docs, texts):
     rows = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     assert len(rows) == len(texts)
