@@ -28,11 +28,14 @@ INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kb
 SIBLINGS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th"), "option": ("option",)}
 SCOPES = frozenset("html body table td th button ul ol dl article section div nav aside header footer main form".split())
 
+# A quote opens a value only after "=", and only if it is closed later; ">" can stand in such a value.
+_ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
+# Group 1 or 3 is there for a comment or a hidden element that is never closed.
 _TOKEN = re.compile(
-    r"<!--(?:.*?-->|.*)"
-    r"|<(" + HIDDEN.removesuffix("|head") + r")\b[^>]*+>(?:.*?</\1\s*+>|.*)"
+    r"<!--(?:.*?-->|.*())"
+    r"|<(" + HIDDEN.removesuffix("|head") + r")\b[^>]*+>(?:.*?</\2\s*+>|.*())"
     r"|<[!?][^>]*+>"
-    r"|<(/?)([a-z][^\s/>]*+)((?:[^>\"']++|\"[^\"]{0,4000}+\"|'[^']{0,4000}+'|[\"'])*+)>", re.S | re.I)
+    r"|<(/?)([a-z][^\s/>]*+)(" + _ATTRIBUTES + ")>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
 _MARK = re.compile(r"""data-main="([01])\"""")
@@ -73,16 +76,17 @@ def parse(source: str) -> Page:
                 if tag in within:
                     return
 
-    for token in _TOKEN.finditer(source):
+    # Up to the last ">" every tag has an end, so none is searched for in vain and time stays linear.
+    for token in _TOKEN.finditer(source, 0, source.rfind(">") + 1):
         text(source[at:token.start()])
-        at = token.end()
-        tag = token[3]
+        at = token.end() if token[1] is token[3] is None else len(source)
+        tag = token[5]
         if tag is None:
             continue
         tag = tag.lower()
         if tag not in INLINE:
             block += 1
-        if token[2]:
+        if token[4]:
             close((tag,))
             continue
         if tag == "br":
@@ -95,11 +99,11 @@ def parse(source: str) -> Page:
             close(SIBLINGS[tag], frozenset(("ul", "ol", "dl", "table", "select")))
         page.parents.append(stack[-1])
         page.tags.append(tag)
-        page.attributes.append(token[4])
+        page.attributes.append(token[6])
         page.letters.append(0)
         stack.append(len(page.tags) - 1)
         opened[tag] += 1
-    text(source[at:])
+    text(source[at:].partition("<!--")[0])
     return page
 
 

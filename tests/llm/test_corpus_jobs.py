@@ -215,3 +215,14 @@ def test_pages(spark):
     table = spark.createDataFrame([(1, page), (2, None), (3, ""), (4, "<p" * 1000)], "page_id long, html string")
     got = {r["page_id"]: r["main_text"] for r in extraction.extract(table, model).collect()}
     assert got[1] == "Tom & Ann\n\nOne two three\n\nFour" and got[2] == got[3] == ""
+
+
+def texts_of(source):
+    return " ".join("".join(text for _, _, text in extraction.parse(source).texts).split())
+
+
+def test_long_attribute_values_end_at_their_quote():
+    image = "data:image/png;base64," + "iVBORw0K" * 2000   # made up for the test
+    assert texts_of(f'<p>One <img src="{image}" alt="a > b"> two <a href="/x">three</a> four') == "One two three four"
+    assert texts_of("<p title=it's>One</p> <p class='a>Two</p> <!-- three") == "One Two"
+    assert texts_of('<a b=">" ' * 50_000 + ">One") == "One"
