@@ -33,7 +33,8 @@ _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+'|[^\s>]*+))*+"""
 # Group 1 or 3 is there for a comment or a hidden element that is never closed.
 _TOKEN = re.compile(
     r"<!--(?:.*?-->|.*())"
-    r"|<(" + HIDDEN.removesuffix("|head") + r")\b[^>]*+>(?:.*?</\2\s*+>|.*())"
+    r"|<svg(?=[\s/>])" + _ATTRIBUTES + r"(?<=/)>"
+    r"|<(" + HIDDEN.removesuffix("|head") + r")(?=[\s/>])" + _ATTRIBUTES + r">(?:.*?</\2\s*+>|.*())"
     r"|<[!?][^>]*+>"
     r"|<(/?)([a-z][^\s/>]*+)(" + _ATTRIBUTES + ")>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)

@@ -226,3 +226,9 @@ def test_long_attribute_values_end_at_their_quote():
     assert texts_of(f'<p>One <img src="{image}" alt="a > b"> two <a href="/x">three</a> four') == "One two three four"
     assert texts_of("<p title=it's>One</p> <p class='a>Two</p> <!-- three") == "One Two"
     assert texts_of('<a b=">" ' * 50_000 + ">One") == "One"
+
+
+def test_only_hidden_elements_hide_text():
+    page = ('<p>One<svg-icon name="a"></svg-icon> two <svg width="1"/> three <select-menu>four</select-menu>'
+            '<svg><text>no</text></svg> five <SCRIPT>no</SCRIPT> six <svg/> seven <script/> no')
+    assert texts_of(page) == "One two three four five six seven"
