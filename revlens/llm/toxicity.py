@@ -54,7 +54,9 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier:
     """
     labels = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     counted = labels.agg(F.count("*").alias("n"), F.sum("toxic").alias("toxic")).first()
-    prior = min(0.5, max(1e-3, (counted["toxic"] or 0) / max(1, counted["n"])))
+    share = (counted["toxic"] or 0) / max(1, counted["n"])
+    # Where all labels are toxic, they say nothing about the share.
+    prior = min(0.999, max(1e-3, share)) if share < 1 else 0.5
     order = F.xxhash64("doc_id")
     toxic = labels.where("toxic = 1").orderBy(order).limit(TOXIC_EXAMPLES).select("doc_id", F.lit(1).alias("toxic"))
     # Unlabelled text is a draw from all text, so confirmed examples can be in it as well.
@@ -90,9 +92,11 @@ def fit(sets: list[np.ndarray], toxic: np.ndarray, prior: float, steps: int = 40
         found[0] += np.bincount(slots[~of_toxic], minlength=SLOTS)
         found[1] += np.bincount(slots[of_toxic], minlength=SLOTS)
     outside, inside = found[0] / n_other, found[1] / n_toxic
+    # How frequent each word is in clean text: unlabelled text without its toxic share.
+    in_clean = (outside - prior * inside) / (1 - prior)
     # Words much more frequent in toxic texts than chance explains.
     spread = np.sqrt((outside + 1 / n_other) * (1 / n_toxic + 1 / n_other))
-    lead = np.where((inside * n_toxic >= 4) & (inside > 4 * outside), (inside - outside) / spread, 0)
+    lead = np.where((inside * n_toxic >= 4) & (inside > 4 * in_clean), (inside - outside) / spread, 0)
     chosen = np.argsort(-lead)[:FEATURES]
     chosen = np.sort(chosen[lead[chosen] > 4])
     place = np.full(SLOTS, -1)

@@ -196,13 +196,14 @@ def test_nearest_vectors(spark):
     assert len(got) == 15 * 20
 
 
-def test_toxicity_generalises():
+@pytest.mark.parametrize("share", [0.1, 0.25, 0.4, 0.7])
+def test_toxicity_generalises(share):
     rng = np.random.default_rng(0)
-    toxic = rng.random(4000) < 0.1
+    toxic = rng.random(4000) < share
     sets = [np.unique(np.append(rng.integers(100, 5000, 40), rng.integers(0, 10, 3) if t else [])).astype(np.int32) for t in toxic]
     confirmed = toxic & (rng.random(4000) < 0.5)
     model = toxicity.fit(sets[:3000] + [s for s, c in zip(sets[:3000], confirmed) if c],
-                         np.append(np.zeros(3000, bool), np.ones(confirmed[:3000].sum(), bool)), 0.1)
+                         np.append(np.zeros(3000, bool), np.ones(confirmed[:3000].sum(), bool)), share)
     weights = dict(zip(model.slots.tolist(), model.weights))
     found = np.array([sum(weights.get(s, 0) for s in x.tolist()) + model.bias > np.log(0.3 / 0.7) for x in sets[3000:]])
     assert (found == toxic[3000:]).mean() > 0.97
