@@ -53,8 +53,7 @@ def split_sentences(body, abbreviations: Sequence[str] = ()) -> Column:
     text = F.btrim(_col(body), F.lit(BLANKS))
     for char in (ESCAPE, BOUNDARY):
         text = F.replace(text, F.lit(char), F.lit(ESCAPED[char]))
-    if abbreviations:
-        text = F.regexp_replace(text, abbreviation_pattern(abbreviations), "$1$2" + ESCAPED["."])
+    text = _hold_abbreviations(text, abbreviations)
     marked = F.regexp_replace(text, SENTENCE_END, "$1" + BOUNDARY)
     pieces = F.filter(F.split(marked, BOUNDARY), lambda s: s != F.lit(""))
     return F.when(F.contains(text, F.lit(ESCAPE)), F.transform(pieces, _unescaped)).otherwise(pieces)
@@ -70,7 +69,14 @@ def _unescaped(sentence: Column) -> Column:
 SECOND_SENTENCE = "(?<![.!?])[.!?]++[\"')\\]]*+" + BLANK_CLASS + "++[^ \\t\\r\\n]"
 
 
-def has_sentences(body, at_least: int = 2) -> Column:
+def _hold_abbreviations(text: Column, abbreviations: Sequence[str]) -> Column:
+    """Write the periods of listed abbreviations so that they end no sentence."""
+    if not abbreviations:
+        return text
+    return F.regexp_replace(text, abbreviation_pattern(abbreviations), "$1$2" + ESCAPED["."])
+
+
+def has_sentences(body, at_least: int = 2, abbreviations: Sequence[str] = ()) -> Column:
     """Whether a body has at least ``at_least`` sentences; false for a null body.
 
     For two, a single regex search replaces splitting: a boundary always has text on both
@@ -78,8 +84,8 @@ def has_sentences(body, at_least: int = 2) -> Column:
     Filters written this way also stay cheap when the optimizer copies them below projections.
     """
     if at_least == 2:
-        return F.coalesce(_col(body).rlike(SECOND_SENTENCE), F.lit(False))
-    return F.coalesce(count_sentences(body) >= at_least, F.lit(False))
+        return F.coalesce(_hold_abbreviations(_col(body), abbreviations).rlike(SECOND_SENTENCE), F.lit(False))
+    return F.coalesce(count_sentences(body, abbreviations) >= at_least, F.lit(False))
 
 
 def count_sentences(body, abbreviations: Sequence[str] = ()) -> Column:

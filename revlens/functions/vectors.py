@@ -2,6 +2,9 @@
 
 Vectors are arrays of float or double. A null element counts as 0 and a shorter vector is
 treated as padded with zeros, so arrays of different lengths combine element by element.
+
+A long vector with few elements other than 0 can be written as an array of ``(i, x)`` instead,
+its elements by position from 0 (a sparse vector).
 """
 
 from __future__ import annotations
@@ -53,36 +56,53 @@ def clamp_distance(d: Column) -> Column:
     return F.least(F.greatest(d, F.lit(0.0)), F.lit(2.0))
 
 
-def dot_distance(a, b) -> Column:
-    """``1 - a.b`` without normalising; equals cosine distance for unit vectors."""
-    return F.lit(1.0) - dot(a, b)
+def unit_or_zero(v) -> Column:
+    """``v / |v|`` in double, or ``v`` as doubles when it is a zero vector."""
+    n = norm(v)
+    return F.when(n > 0, scale_by(v, F.lit(1.0) / n)).otherwise(as_double_vector(v))
+
+
+# ---------------------------------------------------------------- sparse vectors
+
+SPARSE = "array<struct<i:int,x:double>>"
 
 
-def cosine_distance(a, b) -> Column:
-    """``1 - a.b / (|a| |b|)`` clamped to [0, 2]; 0 when either vector is zero."""
-    denominator = norm(a) * norm(b)
-    return F.when(denominator > 0, clamp_distance(F.lit(1.0) - dot(a, b) / denominator)).otherwise(F.lit(0.0))
+def hashed_elements(tokens, dim: int) -> Column:
+    """Where each token of a list counts: position ``h mod dim`` with ``1 - 2 * (floor(h / dim) mod 2)``,
+    for ``h`` the first 8 hex digits of its MD5."""
+    hashes = F.transform(_col(tokens), lambda t: F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("bigint"))
+    return F.transform(hashes, lambda h: F.struct(
+        (h % dim).cast("int").alias("i"), (F.lit(1.0) - F.lit(2.0) * (F.floor(h / dim) % 2)).alias("x"))).cast(SPARSE)
 
 
-def hashed_token_counts(tokens, dim: int = 64) -> Column:
-    """Signed feature hashing of a token list, before normalising (see ``unit_or_zero``).
+def summed_elements(elements) -> Column:
+    """One element for each position, with the sum of all there; sums of 0 are left out.
 
-    For each token, ``h`` is its MD5's first 8 hex digits as an unsigned integer; element
-    ``h mod dim`` gains ``1 - 2 * (floor(h / dim) mod 2)``. ``dim`` must be a power of two up to
-    128, so both parts come from the last two of those digits. A vector with no tokens, or whose
-    signs cancel, stays zero.
+    ``elements`` must be a stored column, since every position reads it again.
     """
-    if dim <= 0 or dim > 128 or dim & (dim - 1):
-        raise ValueError("dim must be a power of two no larger than 128")
-    last_byte = F.transform(_col(tokens), lambda t: F.conv(F.substring(F.md5(t), 7, 2), 16, 10).cast("int"))
-    raw = F.aggregate(
-        last_byte, F.array_repeat(F.lit(0), dim),
-        lambda acc, b: F.transform(acc, lambda x, i: x + F.when(
-            i == b % dim, F.lit(1) - F.lit(2) * (F.floor(b / dim) % 2)).otherwise(F.lit(0)).cast("int")))
-    return raw
+    positions = F.array_sort(F.array_distinct(F.transform(_col(elements), lambda e: e["i"])))
+    sums = F.transform(positions, lambda i: F.struct(i.alias("i"), F.aggregate(
+        F.filter(_col(elements), lambda e: e["i"] == i), F.lit(0.0), lambda total, e: total + e["x"]).alias("x")))
+    return F.filter(sums, lambda e: e["x"] != 0).cast(SPARSE)
 
 
-def unit_or_zero(v) -> Column:
-    """``v / |v|`` in double, or ``v`` as doubles when it is a zero vector."""
-    n = norm(v)
-    return F.when(n > 0, scale_by(v, F.lit(1.0) / n)).otherwise(as_double_vector(v))
+def sparse_unit(elements) -> Column:
+    """A sparse vector scaled to length 1, or null for a zero vector."""
+    length = F.sqrt(F.aggregate(_col(elements), F.lit(0.0), lambda total, e: total + e["x"] * e["x"]))
+    scaled = F.zip_with(_col(elements), F.array_repeat(length, F.size(_col(elements))),
+                        lambda e, n: F.struct(e["i"].alias("i"), (e["x"] / n).alias("x")))
+    return F.when(length > 0, scaled.cast(SPARSE))
+
+
+def sparse_dot(elements, dense) -> Column:
+    """Dot product of a sparse vector and a dense one that covers its positions."""
+    return F.aggregate(_col(elements), F.lit(0.0), lambda total, e: total + e["x"] * F.element_at(_col(dense), e["i"] + 1))
+
+
+def densified(elements, dim: int) -> Column:
+    """``array<double>`` of length ``dim`` from elements in order of position."""
+    cells = _col(elements)
+    ends = F.concat(cells, F.array(F.struct(F.lit(dim).alias("i"), F.lit(0.0).alias("x"))).cast(SPARSE))
+    before = F.array_prepend(F.transform(cells, lambda e: e["i"]), F.lit(-1))
+    parts = F.zip_with(ends, before, lambda e, last: F.concat(F.array_repeat(F.lit(0.0), e["i"] - last - 1), F.array(e["x"])))
+    return F.slice(F.flatten(parts), 1, dim)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import text
 from revlens.operators.activity import reviews_per_key, top_k
+from revlens.operators.reviews import filter_product, latest_review_versions
 from revlens.schema import REVIEW_COLUMNS
 from revlens.session import ensure_checkpoint_dir, stored
 
@@ -29,92 +32,110 @@ def qualified_keys(reviews: DataFrame, key: str, threshold: float | None) -> Dat
     return counts.join(F.broadcast(t), F.col("review_count") >= F.col("t")).select(key)
 
 
-def filter_active_users(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
-    """Reviews whose non-null user has at least ``min_reviews`` reviews (default: the median)."""
-    reviews = stored(reviews)
-    kept = reviews.join(qualified_keys(reviews, "customer_id", min_reviews), "customer_id", "left_semi")
-    return kept.select(*reviews.columns)
+def deliveries(reviews: DataFrame) -> DataFrame:
+    """``reviews`` with the time each version was delivered; without one, all were at once."""
+    return reviews if "loaded_at" in reviews.columns else reviews.withColumn("loaded_at", F.lit(0).cast("timestamp"))
+
+
+def review_keys(feed: DataFrame) -> DataFrame:
+    """Key columns of the latest version of every review, stored: all that activity depends on."""
+    return stored(latest_review_versions(deliveries(feed), ["review_id", "loaded_at", "customer_id", "product_id"]))
+
+
+def reviews_of(feed: DataFrame, keys: DataFrame) -> DataFrame:
+    """The review columns of the versions that ``keys`` (``review_id``, ``loaded_at``) name.
+
+    This is the only step that moves bodies, once, and only those a filter on ``feed`` has left.
+    """
+    wanted = keys.select("review_id", F.col("loaded_at").alias("_kept"))
+    named = deliveries(feed).join(wanted, "review_id").where(F.col("loaded_at") == F.col("_kept"))
+    return latest_review_versions(named, REVIEW_COLUMNS)
 
 
-def filter_popular_products(reviews: DataFrame, min_reviews: float | None = None) -> DataFrame:
-    """Reviews of products with at least ``min_reviews`` reviews (default: the median)."""
-    reviews = stored(reviews)
-    kept = reviews.join(qualified_keys(reviews, "product_id", min_reviews), "product_id", "left_semi")
-    return kept.select(*reviews.columns)
+def active_users(keys: DataFrame, min_reviews: float | None = None) -> DataFrame:
+    """Keys of reviews whose non-null user has at least ``min_reviews`` reviews (default: the median)."""
+    return keys.join(qualified_keys(keys, "customer_id", min_reviews), "customer_id", "left_semi")
 
 
-def _kept_ids(reviews: DataFrame, min_user: float | None, min_product: float | None) -> DataFrame:
-    """``review_id`` of reviews passing both activity filters, decided on the key columns only."""
-    keys = reviews.select("review_id", "customer_id", "product_id")
-    keys = keys.join(qualified_keys(reviews, "customer_id", min_user), "customer_id", "left_semi")
-    keys = keys.join(qualified_keys(reviews, "product_id", min_product), "product_id", "left_semi")
-    return keys.select("review_id")
+def popular_products(keys: DataFrame, min_reviews: float | None = None) -> DataFrame:
+    """Keys of reviews of products with at least ``min_reviews`` reviews (default: the median)."""
+    return keys.join(qualified_keys(keys, "product_id", min_reviews), "product_id", "left_semi")
+
+
+def filter_active_users(feed: DataFrame, min_reviews: float | None = None) -> DataFrame:
+    return reviews_of(feed, active_users(review_keys(feed), min_reviews))
+
+
+def filter_popular_products(feed: DataFrame, min_reviews: float | None = None) -> DataFrame:
+    return reviews_of(feed, popular_products(review_keys(feed), min_reviews))
 
 
 def curate_with_counts(
-    reviews: DataFrame,
+    feed: DataFrame,
     min_user: float | None = None,
     min_product: float | None = None,
     min_sentences: int = 2,
+    abbreviations: Sequence[str] = (),
     keep_sentences: bool = False,
+    product_id: str | None = None,
 ) -> DataFrame:
     """Curated reviews plus their ``n_sentences`` (and the ``sentences`` array on request).
 
-    Counts and medians cover every input review. The activity filters run on the key columns
-    alone; the bodies meet the surviving ids in a join on ``review_id``, for which current
-    reviews are already partitioned, and only kept bodies are split into sentences, once.
-    The input is stored because five branches read it; Parquet is columnar, so the key
-    branches scan only key columns.
+    ``feed`` is the delivered reviews. Counts and medians cover the current version of every
+    review, null bodies and single sentences included, and are decided on key columns alone. Only
+    bodies with enough sentences are shuffled, to meet the surviving keys. No sentence ends after one
+    of ``abbreviations``. ``product_id`` limits the result, not the counts.
     """
-    reviews = stored(reviews)
-    kept = reviews.join(_kept_ids(reviews, min_user, min_product), "review_id", "left_semi")
-    kept = kept.where(text.has_sentences("review_body", min_sentences))
-    kept = kept.withColumn("sentences", text.split_sentences("review_body"))
-    kept = kept.withColumn("n_sentences", F.size("sentences"))
-    extra = ["sentences"] if keep_sentences else []
-    return kept.select(*REVIEW_COLUMNS, "n_sentences", *extra)
+    keys = review_keys(feed)
+    kept = active_users(keys, min_user).join(qualified_keys(keys, "product_id", min_product), "product_id", "left_semi")
+    if product_id is not None:
+        kept, feed = filter_product(kept, product_id), filter_product(feed, product_id)
+    long_enough = feed.where(text.has_sentences("review_body", min_sentences, abbreviations))
+    return with_sentence_counts(reviews_of(long_enough, kept), abbreviations, keep_sentences)
+
+
+def with_sentence_counts(curated: DataFrame, abbreviations: Sequence[str] = (), keep_sentences: bool = False) -> DataFrame:
+    """Add ``n_sentences``, and ``sentences`` on request."""
+    split = curated.withColumn("sentences", text.split_sentences("review_body", abbreviations))
+    split = split.withColumn("n_sentences", F.size("sentences"))
+    return split.select(*REVIEW_COLUMNS, "n_sentences", *(["sentences"] if keep_sentences else []))
 
 
 def curate_reviews(
-    reviews: DataFrame,
+    feed: DataFrame,
     min_user: float | None = None,
     min_product: float | None = None,
     min_sentences: int = 2,
 ) -> DataFrame:
     """Keep reviews of users and products at or above the activity thresholds whose body has at
-    least ``min_sentences`` sentences. Thresholds default to the medians over all ``reviews``."""
-    return curate_with_counts(reviews, min_user, min_product, min_sentences).select(*REVIEW_COLUMNS)
+    least ``min_sentences`` sentences. Thresholds default to the medians over all current reviews."""
+    return curate_with_counts(feed, min_user, min_product, min_sentences).select(*REVIEW_COLUMNS)
 
 
 def kcore_review_keys(
-    reviews: DataFrame,
+    keys: DataFrame,
     min_user: float | None = None,
     min_product: float | None = None,
 ) -> DataFrame:
-    """Key columns of the largest review set in which every user and every product meets its
-    threshold, counted within the set.
+    """The largest set of review ``keys`` in which every user and every product meets its
+    threshold, counted within the set. Thresholds default to the medians over all ``keys``.
 
     Each round drops, at once, reviews of users below ``min_user`` and of products below
     ``min_product``; dropping only ever lowers counts, so the rounds shrink to the unique
     largest set. Every round is checkpointed to cut the lineage and counted to test for the
     fixed point.
     """
-    spark = reviews.sparkSession
-    ensure_checkpoint_dir(spark)
-    reviews = stored(reviews)
+    ensure_checkpoint_dir(keys.sparkSession)
     if min_user is None:
-        min_user = median_threshold(reviews, "customer_id").first()["t"]
+        min_user = median_threshold(keys, "customer_id").first()["t"]
     if min_product is None:
-        min_product = median_threshold(reviews, "product_id").first()["t"]
-    current = reviews.where(F.col("customer_id").isNotNull()).select(
-        "review_id", "customer_id", "product_id").checkpoint()
+        min_product = median_threshold(keys, "product_id").first()["t"]
+    current = keys.where(F.col("customer_id").isNotNull()).checkpoint()
     size = current.count()
     while True:
-        users = reviews_per_key(current, "customer_id").where(F.col("review_count") >= min_user)
-        products = reviews_per_key(current, "product_id").where(F.col("review_count") >= min_product)
-        nxt = (current.join(users.select("customer_id"), "customer_id", "left_semi")
-               .join(products.select("product_id"), "product_id", "left_semi")
-               .select("review_id", "customer_id", "product_id").checkpoint())
+        nxt = (current.join(qualified_keys(current, "customer_id", min_user), "customer_id", "left_semi")
+               .join(qualified_keys(current, "product_id", min_product), "product_id", "left_semi")
+               .select(*current.columns).checkpoint())
         nxt_size = nxt.count()
         if nxt_size == size:
             return nxt
@@ -122,15 +143,14 @@ def kcore_review_keys(
 
 
 def curate_reviews_kcore(
-    reviews: DataFrame,
+    feed: DataFrame,
     min_user: float | None = None,
     min_product: float | None = None,
     min_sentences: int = 2,
 ) -> DataFrame:
     """Curate on the activity core instead of a single pass of the filters."""
-    core = kcore_review_keys(reviews, min_user, min_product)
-    kept = reviews.join(core.select("review_id"), "review_id", "left_semi")
-    return kept.where(text.has_sentences("review_body", min_sentences)).select(*REVIEW_COLUMNS)
+    core = kcore_review_keys(review_keys(feed), min_user, min_product)
+    return reviews_of(feed.where(text.has_sentences("review_body", min_sentences)), core)
 
 
 def median_sentences_per_key(curated: DataFrame, key: str) -> DataFrame:

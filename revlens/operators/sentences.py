@@ -20,12 +20,6 @@ def count_sentences(reviews: DataFrame) -> DataFrame:
     return reviews.select("review_id", text.count_sentences("review_body").alias("n_sentences"))
 
 
-def with_sentences(reviews: DataFrame, abbreviations: Sequence[str] = ()) -> DataFrame:
-    """Add the sentence array and its length, computed once for all later steps."""
-    return (reviews.withColumn("sentences", text.split_sentences("review_body", abbreviations))
-            .withColumn("n_sentences", F.size("sentences")))
-
-
 def filter_multi_sentence(reviews: DataFrame, min_sentences: int = 2) -> DataFrame:
     """Reviews with at least ``min_sentences`` sentences; null bodies drop out."""
     return reviews.where(text.has_sentences("review_body", min_sentences))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from revlens.operators import curate as cu
 from revlens.operators import reviews as rv
 from revlens.plans import sql_text as sq
-from revlens.plans.common import class_sentences, class_tokens, curated, current
+from revlens.plans.common import class_tokens, curated
 from revlens.schema import REVIEW_COLUMNS
 from revlens.session import work_dir
+from revlens.sources import tables
 
 # Fixed activity thresholds: at least 1 review per user and 2 per product.
 FIXED_MIN_USER = 1
@@ -45,15 +46,15 @@ def curate_reviews_fixed_thresholds(spark: SparkSession, tables_dir: str,
 
 
 def curate_reviews_kcore(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cu.curate_reviews_kcore(current(spark, tables_dir))
+    return cu.curate_reviews_kcore(tables.read_feed(spark, tables_dir))
 
 
 def filter_active_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cu.filter_active_users(current(spark, tables_dir))
+    return cu.filter_active_users(tables.read_feed(spark, tables_dir))
 
 
 def filter_popular_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cu.filter_popular_products(current(spark, tables_dir))
+    return cu.filter_popular_products(tables.read_feed(spark, tables_dir))
 
 
 def median_sentences_per_user(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,10 +85,6 @@ def class_token_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
         "product_id", "polarity", "review_id", "sentence_pos", "tokens")
 
 
-def class_sentence_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return class_sentences(spark, tables_dir)
-
-
 # ---------------------------------------------------------------- result SQL (DuckDB)
 
 _MEDIAN = f"WITH {sq.CURRENT_REVIEWS}, {sq.MEDIAN_CURATED}"

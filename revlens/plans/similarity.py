@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.functions.text import DEFAULT_ABBREVIATIONS
+from revlens.functions.vectors import hashed_elements, summed_elements
 from revlens.operators import embed as em
 from revlens.operators import sentences as st
-from revlens.operators.similarity import GroupSpread
+from revlens.operators.similarity import GroupSpread, average_distances
 from revlens.plans import sql_text as sq
 from revlens.plans.common import busiest_product, class_sentences, curated, current
-from revlens.sources import tables
+from revlens.session import work_dir
+from revlens.sources import tables, tsv
 
 SENTENCE_ID = ["review_id", "sentence_pos"]
 CLASS_GROUP = ["product_id", "polarity"]
@@ -67,6 +70,17 @@ class ModelEncoder(Encoder):
         return em.embed_pretrained(sentences, self.make_predict_fn, self.dim, keys)
 
 
+class SparseHashingEncoder(Encoder):
+    """Signed feature hashing into sparse vectors, for many elements of which a sentence uses few."""
+
+    def __init__(self, dim: int = 512):
+        self.dim = dim
+
+    def __call__(self, sentences, keys):
+        hashed = st.with_tokens(sentences).withColumn("_elements", hashed_elements("tokens", self.dim))
+        return hashed.select(*keys, summed_elements("_elements").alias("vector"))
+
+
 def word_vector_encoder(word_vectors: DataFrame) -> Encoder:
     return WordVectorEncoder(word_vectors)
 
@@ -114,27 +128,45 @@ def similarity_report(vectors: DataFrame, group_cols: list, k: int = 10, dim: in
     return stats.join(centre, group_cols, "left").join(near, group_cols, "left")
 
 
-def _class_vectors(spark, tables_dir, encoder, product_id=None) -> DataFrame:
-    sentences = class_sentences(spark, tables_dir, product_id)
-    return encoder(sentences, [*CLASS_GROUP, *SENTENCE_ID, "sentence"])
+def encoder_similarity_report(spark: SparkSession, tables_dir: str, product_id: str | None = None, k: int = 10,
+                              encoder=None, curated_table: DataFrame | None = None,
+                              abbreviations: Sequence[str] = ()) -> DataFrame:
+    """Both rating classes of one product (default: the busiest product).
 
-
-def encoder_similarity_report(spark: SparkSession, tables_dir: str, product_id: str | None = None,
-                              k: int = 10, encoder=None) -> DataFrame:
-    """Both rating classes of one product (default: the busiest product)."""
-    p = product_id if product_id is not None else busiest_product(spark, tables_dir)
-    encode = encoder or word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
+    The report starts from ``curated_table`` where there is one; else the feed is curated first.
+    """
+    p = product_id if product_id is not None else busiest_product(spark, tables_dir, curated_table)
+    sentences = class_sentences(spark, tables_dir, p, curated_table, abbreviations)
     # One product has at most two rating classes.
-    report = similarity_report(_class_vectors(spark, tables_dir, encode, p), CLASS_GROUP, k,
-                               dim=encode.dim, group_bound=2)
-    return report.select(*REPORT_COLUMNS)
+    return _class_report(spark, tables_dir, sentences, k, encoder, group_bound=2)
+
 
+def encoder_similarity_all_products(spark: SparkSession, tables_dir: str, k: int = 10, encoder=None,
+                                    curated_table: DataFrame | None = None, abbreviations: Sequence[str] = ()) -> DataFrame:
+    """Both rating classes of every curated product."""
+    sentences = class_sentences(spark, tables_dir, None, curated_table, abbreviations)
+    return _class_report(spark, tables_dir, sentences, k, encoder)
 
-def encoder_similarity_all_products(spark: SparkSession, tables_dir: str, k: int = 10,
-                                    encoder=None) -> DataFrame:
+
+def _class_report(spark, tables_dir, sentences, k, encoder, group_bound=None) -> DataFrame:
     encode = encoder or word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
-    report = similarity_report(_class_vectors(spark, tables_dir, encode), CLASS_GROUP, k, dim=encode.dim)
-    return report.select(*REPORT_COLUMNS)
+    vectors = encode(sentences, [*CLASS_GROUP, *SENTENCE_ID, "sentence"])
+    return similarity_report(vectors, CLASS_GROUP, k, dim=encode.dim, group_bound=group_bound).select(*REPORT_COLUMNS)
+
+
+def curated_table_similarity_report(spark: SparkSession, tables_dir: str, curated_path: str | None = None, k: int = 10,
+                                    dim: int = 512, abbreviations: Sequence[str] = DEFAULT_ABBREVIATIONS) -> DataFrame:
+    """The report of every product from a curated table in tab-separated lines.
+
+    Without ``curated_path`` the feed is curated and written first. Either way only the lines are read,
+    so later reports can start from the same table. Sentences don't end after ``abbreviations``, in
+    curation as in the report, and are hashed into vectors of ``dim`` elements.
+    """
+    if curated_path is None:
+        curated_path = work_dir(spark, "curated-table")
+        tsv.write_curated_tsv(curated(spark, tables_dir, abbreviations=abbreviations), curated_path)
+    return encoder_similarity_all_products(spark, tables_dir, k, SparseHashingEncoder(dim),
+                                           tsv.read_curated_tsv(spark, curated_path), abbreviations)
 
 
 def embed_sentences_pretrained(spark: SparkSession, tables_dir: str, make_predict_fn=None,
@@ -152,8 +184,8 @@ def polarity_spread_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per product with two or more sentences in both classes: how much more varied its
     positive sentences are than its negative ones."""
     encode = word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
-    stats = GroupSpread(_class_vectors(spark, tables_dir, encode), CLASS_GROUP, SENTENCE_ID,
-                        dim=encode.dim).class_avg_distance()
+    vectors = encode(class_sentences(spark, tables_dir), [*CLASS_GROUP, *SENTENCE_ID])
+    stats = average_distances(vectors, CLASS_GROUP, encode.dim)
     pos, neg = F.col("polarity") == "positive", F.col("polarity") == "negative"
     wide = stats.groupBy("product_id").agg(
         F.max(F.when(pos, F.col("n"))).alias("pos_n"),
@@ -171,7 +203,7 @@ def customer_sentence_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
     sentences = st.explode_sentences(cur, keep=["customer_id"])
     encode = word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
     vectors = encode(sentences, ["customer_id", *SENTENCE_ID])
-    return GroupSpread(vectors, ["customer_id"], SENTENCE_ID, dim=encode.dim).class_avg_distance()
+    return average_distances(vectors, ["customer_id"], encode.dim)
 
 
 # ---------------------------------------------------------------- the shared vector table

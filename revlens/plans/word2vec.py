@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import word2vec as wv
-from revlens.operators.similarity import GroupSpread
+from revlens.operators.similarity import average_distances
 from revlens.plans.common import busiest_product, class_tokens
 from revlens.session import stored
 
@@ -14,10 +14,10 @@ POLARITIES = ("positive", "negative")
 SENTENCE_ID = ["review_id", "sentence_pos"]
 
 
-def _class_models(spark: SparkSession, tables_dir: str, product_id: str | None):
+def _class_models(spark: SparkSession, tables_dir: str, product_id: str | None, curated_table: DataFrame | None = None):
     """``(polarity, token table, model)`` for each non-empty class of one product."""
-    p = product_id if product_id is not None else busiest_product(spark, tables_dir)
-    tokens = stored(class_tokens(spark, tables_dir, p))
+    p = product_id if product_id is not None else busiest_product(spark, tables_dir, curated_table)
+    tokens = stored(class_tokens(spark, tables_dir, p, curated_table))
     for polarity in POLARITIES:
         cls = tokens.where(F.col("polarity") == polarity)
         if cls.limit(1).count() == 0:
@@ -38,13 +38,16 @@ def word2vec_sentence_vectors(spark: SparkSession, tables_dir: str, product_id:
     return _union(spark, parts, "polarity string, review_id string, sentence_pos int, vector array<double>")
 
 
-def word2vec_similarity_report(spark: SparkSession, tables_dir: str, product_id: str | None = None) -> DataFrame:
-    """Average sentence distance of each class of one product, each under its own model."""
+def word2vec_similarity_report(spark: SparkSession, tables_dir: str, product_id: str | None = None,
+                               curated_table: DataFrame | None = None) -> DataFrame:
+    """Average sentence distance of each class of one product, each under its own model.
+
+    The report starts from ``curated_table`` where there is one; else the feed is curated first.
+    """
     parts = []
-    for _, cls, model in _class_models(spark, tables_dir, product_id):
+    for _, cls, model in _class_models(spark, tables_dir, product_id, curated_table):
         vectors = wv.sentence_vectors(cls, model).select("polarity", *SENTENCE_ID, "vector")
-        parts.append(GroupSpread(vectors, ["polarity"], SENTENCE_ID, dim=wv.VECTOR_SIZE,
-                                 group_bound=1).class_avg_distance())
+        parts.append(average_distances(vectors, ["polarity"], wv.VECTOR_SIZE))
     return _union(spark, parts, "polarity string, n bigint, avg_distance double")
 
 
@@ -53,7 +56,7 @@ def word2vec_similarity_all_products(spark: SparkSession, tables_dir: str) -> Da
     tokens = stored(class_tokens(spark, tables_dir))
     model = wv.train_word2vec(tokens)
     vectors = wv.sentence_vectors(tokens, model).select("product_id", "polarity", *SENTENCE_ID, "vector")
-    return GroupSpread(vectors, ["product_id", "polarity"], SENTENCE_ID, dim=wv.VECTOR_SIZE).class_avg_distance()
+    return average_distances(vectors, ["product_id", "polarity"], wv.VECTOR_SIZE)
 
 
 def _union(spark: SparkSession, parts: list, schema: str) -> DataFrame:
