@@ -95,9 +95,12 @@ def count_sentences(body, abbreviations: Sequence[str] = ()) -> Column:
 
 def normalize(sentence) -> Column:
     """Strip everything but letters, numbers, ``_`` and blanks, then lower-case."""
-    kept = F.regexp_replace(_col(sentence), NOT_WORD_OR_BLANK, "")
-    # Lower-casing under a collation does not depend on the JVM's locale.
-    return F.collate(F.lower(F.collate(kept, "UNICODE")), "UTF8_BINARY")
+    return lower(F.regexp_replace(_col(sentence), NOT_WORD_OR_BLANK, ""))
+
+
+def lower(text) -> Column:
+    """Lower case that does not depend on the JVM's locale, as under a collation."""
+    return F.collate(F.lower(F.collate(_col(text), "UNICODE")), "UTF8_BINARY")
 
 
 def tokenize(normalized) -> Column:

@@ -9,18 +9,21 @@ from revlens.operators import activity as act
 from revlens.operators import reviews as rv
 from revlens.plans import sql_text as sq
 from revlens.plans.common import current
-from revlens.schema import FEED_COLUMNS
+from revlens.session import work_dir
 from revlens.sources import tables
+from revlens.streaming import upsert
 
 
 def latest_review_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rv.latest_review_versions(tables.read_feed(spark, tables_dir))
 
 
-def upsert_reviews_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current reviews with every taken-down review deleted."""
-    latest = rv.latest_review_versions(tables.read_feed(spark, tables_dir))
-    return rv.remove_taken_down(latest, tables.read_removals(spark, tables_dir)).select(*FEED_COLUMNS)
+def upsert_reviews_latest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
+    """Merge the deliveries and takedowns of ``tables_dir`` into the reviews table ``target`` (by default
+    a new one) and return its current reviews."""
+    target = target or work_dir(spark, "current-reviews")
+    upsert.merge_batch(target, tables.read_feed(spark, tables_dir), tables.read_removals(spark, tables_dir))
+    return upsert.read_current(spark, target)
 
 
 def unmatched_removals(spark: SparkSession, tables_dir: str) -> DataFrame:

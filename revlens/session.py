@@ -65,7 +65,7 @@ def join_checked(
 
     ``rows`` is a known upper bound on the rows of ``small``; without it ``small`` is counted,
     so it should be cheap to count (stored or a small aggregate). Beyond the limit the join
-    is left to the planner, where AQE splits skewed partitions of ``big``.
+    is left to the planner.
     """
     spark = big.sparkSession
     if rows is None:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.schema import FEED_SCHEMA
-from revlens.streaming.snapshots import file_stream
+from revlens.streaming.changes import file_stream, start_with_state_on_disk
 
 
 def start_daily_product_counts(spark: SparkSession, feed_path: str, output: str, checkpoint: str,
                                max_files_per_trigger: int | None = None):
     """Distinct reviews per (product, review day), however late a row arrives.
 
-    The state store remembers each (product, day, review) seen, so repeats, revisions and
-    replays after a restart never add. Every batch appends the groups it changed; counts only
+    The state, kept on disk, remembers each (product, day, review) seen, so repeats, revisions
+    and replays after a restart never add. Every batch appends the groups it changed; counts only
     grow, so the current count of a group is its largest appended value.
     """
     feed = file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger)
@@ -26,8 +26,8 @@ def start_daily_product_counts(spark: SparkSession, feed_path: str, output: str,
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(output)
 
-    return (counts.writeStream.outputMode("update").foreachBatch(append)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = counts.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
+    return start_with_state_on_disk(spark, writer.trigger(availableNow=True))
 
 
 def read_daily_product_counts(spark: SparkSession, output: str) -> DataFrame:
@@ -53,8 +53,8 @@ def start_hourly_counts(spark: SparkSession, feed_path: str, output: str, checkp
     def append(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("append").parquet(output)
 
-    return (counts.writeStream.outputMode("update").foreachBatch(append)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    writer = counts.writeStream.outputMode("update").foreachBatch(append).option("checkpointLocation", checkpoint)
+    return start_with_state_on_disk(spark, writer.trigger(availableNow=True))
 
 
 def read_hourly_counts(spark: SparkSession, output: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """Curate arriving reviews continuously at fixed activity thresholds.
 
-The state is a snapshot table of every current review with a ``curated`` flag. A batch merges
-its deliveries (latest version per review wins) and re-decides the flag only for the products
-it touched: at a user threshold of one review, a review's fate depends on its own body and on
-its product's count alone.
+Two tables take changes only. One holds every delivery, bodies included, as it came. The other, without
+bodies, holds decisions: whether a version of a review is curated. At a user threshold of one review,
+that depends on its own values and on its product's count alone, so a batch decides anew only for the
+products it touched and writes only decisions that differ.
 """
 
 from __future__ import annotations
@@ -13,53 +13,55 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from revlens.functions import text
+from revlens.operators.curate import reviews_of
 from revlens.schema import FEED_SCHEMA, REVIEW_COLUMNS
-from revlens.streaming.snapshots import SnapshotTable, file_stream
+from revlens.session import stored
+from revlens.streaming.changes import append_changes, file_stream, read_changes
 
-STATE_SCHEMA = T.StructType(
-    [f for f in FEED_SCHEMA.fields if f.name in (*REVIEW_COLUMNS, "loaded_at")]
-    + [T.StructField("curated", T.BooleanType())])
-STATE_COLUMNS = STATE_SCHEMA.fieldNames()
+DELIVERY_SCHEMA = T.StructType([f for f in FEED_SCHEMA.fields if f.name in (*REVIEW_COLUMNS, "loaded_at")])
+DECISION_SCHEMA = T.StructType([
+    T.StructField("review_id", T.StringType()), T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("product_id", T.StringType()), T.StructField("eligible", T.BooleanType()),
+    T.StructField("curated", T.BooleanType())])
 
 
-def _latest(rows: DataFrame) -> DataFrame:
-    """Latest version per review, carrying the stored flag (null for a new delivery)."""
-    rest = [c for c in STATE_COLUMNS if c not in ("review_id", "loaded_at")]
-    folded = rows.groupBy("review_id").agg(F.max(F.struct("loaded_at", *rest)).alias("v"))
-    return folded.select("review_id", *[F.col(f"v.{c}").alias(c) for c in ("loaded_at", *rest)])
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """The last decision on the latest version of every review."""
+    last = F.max(F.struct("loaded_at", "batch_id", "product_id", "eligible", "curated")).alias("last")
+    return decisions.groupBy("review_id").agg(last).select("review_id", "last.*")
 
 
-def merge_batch(state: DataFrame, batch: DataFrame, min_product: int = 2, min_sentences: int = 2) -> DataFrame:
-    """Fold a batch of deliveries into the state and re-decide the touched products."""
-    incoming = batch.select(*[c for c in STATE_COLUMNS if c != "curated"]).withColumn(
-        "curated", F.lit(None).cast("boolean"))
+def new_decisions(decided: DataFrame, batch: DataFrame, min_product: int = 2, min_sentences: int = 2) -> DataFrame:
+    """Decisions that a batch of deliveries adds to or changes in the latest ones."""
+    eligible = F.col("customer_id").isNotNull() & text.has_sentences("review_body", min_sentences)
+    arrived = batch.select("review_id", "loaded_at", F.lit(None).cast("long").alias("batch_id"), "product_id",
+                           eligible.alias("eligible"), F.lit(None).cast("boolean").alias("curated"))
     # Products whose counts may change: those of new rows and of the versions they replace.
-    replaced = state.join(incoming.select("review_id").distinct(), "review_id", "left_semi")
-    touched = (incoming.select("product_id").unionByName(replaced.select("product_id"))
-               .distinct().withColumn("_hit", F.lit(True)))
-    merged = _latest(state.unionByName(incoming)).join(touched, "product_id", "left")
-    fresh = merged.where(F.col("_hit").isNotNull())
-    counts = fresh.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
-    decided = fresh.join(counts, "product_id").withColumn(
-        "curated",
-        F.col("customer_id").isNotNull() & (F.col("_n") >= min_product)
-        & text.has_sentences("review_body", min_sentences))
-    kept = merged.where(F.col("_hit").isNull()).withColumn("curated", F.coalesce("curated", F.lit(False)))
-    return decided.select(*STATE_COLUMNS).unionByName(kept.select(*STATE_COLUMNS))
+    replaced = decided.join(arrived.select("review_id").distinct(), "review_id", "left_semi")
+    touched = arrived.select("product_id").union(replaced.select("product_id")).distinct()
+    # A repeated delivery is older than the decision on it, as it has no batch yet.
+    merged = latest_decisions(decided.unionByName(arrived)).join(touched, "product_id", "left_semi")
+    counts = merged.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    anew = merged.join(counts, "product_id").withColumn("_anew", F.col("eligible") & (F.col("_n") >= min_product))
+    return anew.where(~F.col("curated").eqNullSafe(F.col("_anew"))).select(
+        "review_id", "loaded_at", "product_id", "eligible", F.col("_anew").alias("curated"))
 
 
 def start_incremental_curation(spark: SparkSession, feed_path: str, target: str, checkpoint: str,
                                min_product: int = 2, max_files_per_trigger: int | None = None):
-    feed = file_stream(spark, feed_path, FEED_SCHEMA, max_files_per_trigger)
-    table = SnapshotTable(spark, target, STATE_SCHEMA)
+    feed = file_stream(spark, feed_path, DELIVERY_SCHEMA, max_files_per_trigger)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch_id, merge_batch(table.read(before=batch_id), batch, min_product))
+        batch = stored(batch)
+        append_changes(batch, f"{target}/deliveries", batch_id)
+        decided = latest_decisions(read_changes(spark, f"{target}/decisions", DECISION_SCHEMA, before=batch_id))
+        append_changes(new_decisions(decided, batch, min_product), f"{target}/decisions", batch_id)
 
     return (feed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
             .trigger(availableNow=True).start())
 
 
 def read_curated(spark: SparkSession, target: str) -> DataFrame:
-    state = SnapshotTable(spark, target, STATE_SCHEMA).read()
-    return state.where(F.col("curated")).select(*REVIEW_COLUMNS)
+    decided = latest_decisions(read_changes(spark, f"{target}/decisions", DECISION_SCHEMA))
+    deliveries = read_changes(spark, f"{target}/deliveries", DELIVERY_SCHEMA)
+    return reviews_of(deliveries, decided.where("curated")).select(*REVIEW_COLUMNS)
