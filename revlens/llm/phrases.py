@@ -1,7 +1,8 @@
 """Remove phrases that an earlier document already holds, with Aho-Corasick automata.
 
 Phrases are 50 consecutive words. Passages around anchors that several documents share (see
-``repeats``) are dealt into shards by anchor. Each shard confirms which of its phrases recur,
+``repeats``) are dealt into shards by the anchor and the words on its longer side, so that a frequent
+line with different text around it is spread out. Each shard confirms which of its phrases recur,
 compiles them into automata, and streams the passages of all documents through them, which gives
 every occurrence of every recurring phrase.
 """
@@ -22,11 +23,13 @@ from revlens.llm import arrays, repeats
 
 SPAN = 50
 WORDS = repeats.Elements(SPAN, 8, arrays.word_hashes)
-# Phrases in one automaton; it takes about 1.5 KB for each.
-AUTOMATON_PHRASES = 30_000
+# Words in the phrases of one automaton; it takes about 30 bytes for each. Every different one of them
+# is a character there, of which there are 1.05 million.
+AUTOMATON_WORDS = 1_000_000
 # Passages searched together; the last anchor's come on top.
 SHARD_PASSAGES = 10_000
-# Words become characters from here on, above the surrogates.
+# Words become characters from here on, above the surrogates. The first stands for all words that
+# no phrase of the automaton has.
 _FIRST_CHAR = 0xE000
 _PASSAGES = "bucket int, gram long, doc_id long, key long, start int, words binary, spans binary"
 
@@ -79,7 +82,7 @@ def _occurrences(asked: DataFrame) -> DataFrame:
         """Every distinct passage of the task, from its smallest document. The others lose theirs."""
         first: dict[bytes, tuple[int, list[tuple[int, int, int]]]] = {}
         lost, size = defaultdict(list), 0
-        for found in repeats.passages(batches, WORDS):
+        for found in map(split_by_side, repeats.passages(batches, WORDS)):
             starts, ends, _ = arrays.word_spans(found.data, found.offsets)
             text = found.data.tobytes()
             bounds = zip(starts[found.first].tolist(), ends[found.end - 1].tolist())
@@ -135,30 +138,54 @@ def search_shard(groups: Iterable[dict[bytes, list[tuple[int, int, int]]]]) -> l
     ``(doc_id, key, start, end)`` for each recurring phrase in all documents but the first with it.
     """
     removed = []
-    chars: dict[bytes, str] = {}
     texts, phrases = [], {}
     for group in groups:
         if sum(map(len, group.values())) < 2:
             continue
-        spelled = {"".join([chars.get(w) or chars.setdefault(w, chr(_FIRST_CHAR + len(chars)))
-                            for w in words.split(b" ")]): held for words, held in group.items()}
-        texts.extend(spelled.items())
-        phrases.update(_confirmed(spelled))
-    phrases = list(phrases.items())
-    for k in range(0, len(phrases), AUTOMATON_PHRASES):
-        automaton = ahocorasick.Automaton()
-        for phrase, doc_id in phrases[k:k + AUTOMATON_PHRASES]:
-            automaton.add_word(phrase, (len(phrase), doc_id))
+        spelled = {tuple(words.split(b" ")): held for words, held in group.items()}
+        recurring = _confirmed(spelled)
+        if recurring:
+            texts.extend(spelled.items())
+            phrases.update(recurring)
+    waiting = list(phrases.items())
+    while waiting:
+        chars: dict[bytes, str] = {}
+        automaton, size = ahocorasick.Automaton(), 0
+        while waiting and size + len(waiting[-1][0]) <= AUTOMATON_WORDS:
+            phrase, doc_id = waiting.pop()
+            size += len(phrase)
+            automaton.add_word("".join([chars.get(w) or chars.setdefault(w, chr(_FIRST_CHAR + 1 + len(chars))) for w in phrase]),
+                               (len(phrase), doc_id))
         automaton.make_automaton()
-        for text, held in texts:
-            for end, (length, doc_id) in automaton.iter(text):
+        other_word = chr(_FIRST_CHAR)
+        for words, held in texts:
+            for end, (length, doc_id) in automaton.iter("".join([chars.get(w, other_word) for w in words])):
                 for other, key, start in held:
                     if other > doc_id:
                         removed.append((other, key, start + end + 1 - length, start + end + 1))
     return removed
 
 
-def _confirmed(texts: dict[str, list]) -> dict[str, int]:
+def split_by_side(p: repeats.Passages) -> repeats.Passages:
+    """Each passage as one or two: windows with most words after the anchor, and those with most before.
+
+    All windows of a part hold the anchor and half of the other words on that side, which together
+    become the part's anchor. Equal windows still have equal anchors, and none is in two parts.
+    """
+    half = (SPAN - WORDS.gram) // 2
+    hashes, _ = arrays.word_hashes(p.data, p.offsets)
+    last = p.end - SPAN
+    after, before = last >= p.anchor - half, p.first < p.anchor - half
+    first = np.concatenate((np.maximum(p.first, p.anchor - half)[after], p.first[before]))
+    end = np.concatenate((p.end[after], np.minimum(last, p.anchor - half - 1)[before] + SPAN))
+    anchor = np.concatenate((p.anchor[after], p.anchor[before] - half - 1))
+    size = np.repeat((WORDS.gram + half, WORDS.gram + half + 1), (after.sum(), before.sum()))
+    both = np.concatenate((np.flatnonzero(after), np.flatnonzero(before)))
+    return repeats.Passages(p.data, p.offsets, p.doc_id[both], p.key[both], p.start[both] + first - p.first[both],
+                            first, anchor, end, arrays.range_hashes(hashes, anchor, anchor + size))
+
+
+def _confirmed(texts: dict[tuple, list]) -> dict[tuple, int]:
     """Phrases that recur in the passages around one anchor, with the first document to hold them.
 
     If all documents have the same passage, it is one long phrase; else each window is looked at.

@@ -244,7 +244,7 @@ def spans_by_document(doc_id: np.ndarray, spans: np.ndarray) -> list[tuple[int,
     return [(int(doc_id[a]), spans[a:b].tobytes()) for a, b in zip(starts, np.append(starts[1:], len(doc_id)))]
 
 
-def span_batch(spans: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+def span_batch(spans: list[tuple[int, int, int, int]] | np.ndarray) -> pa.RecordBatch:
     """Rows of ``SPANS`` from ``(doc_id, text key, start, end)``."""
     table = np.array(spans, np.int64).reshape(-1, 4)
     rows = spans_by_document(table[:, 0], table[:, 1:])
@@ -252,6 +252,37 @@ def span_batch(spans: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
                                       names=["doc_id", "spans"])
 
 
+PACKED_SPANS = "part int, packed binary"
+
+
+def pack_by_part(doc_id: np.ndarray, spans: np.ndarray, parts: int) -> Iterator[tuple[int, bytes]]:
+    """``(part, packed rows)`` from one ``(text key, start, end)`` row for each ``doc_id``: a row for each
+    part of the documents, however many documents there are."""
+    part = (arrays.mixed(doc_id.astype(np.uint64)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    table = np.column_stack((doc_id, spans))[order]
+    starts = arrays.group_starts(part[order])
+    for a, b in zip(starts, np.append(starts[1:], len(order))):
+        yield int(part[order[a]]), arrays.pack(table[a:b].ravel())
+
+
+def unpack_by_document(packed: DataFrame, parts: int) -> DataFrame:
+    """``SPANS`` from rows of ``PACKED_SPANS``. A document has a row for every million spans of its part."""
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+        for batch in batches:
+            for blob in batch.column("packed").to_pylist():
+                held.append(arrays.unpack(blob, np.int64).reshape(-1, 4))
+                size += len(held[-1])
+                if size > 1_000_000:
+                    yield span_batch(np.concatenate(held))
+                    held, size = [], 0
+        if held:
+            yield span_batch(np.concatenate(held))
+
+    return packed.repartition(parts, "part").mapInArrow(gather, SPANS)
+
+
 def covered(blobs: list[bytes] | None, text: bytes, length: int) -> np.ndarray | None:
     """Which of a text's ``length`` elements the listed spans cover; None if they cover none."""
     if not blobs:

@@ -12,7 +12,6 @@ is plain to see.
 from __future__ import annotations
 
 import hashlib
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,7 +28,7 @@ BYTES = repeats.Elements(SPAN, 20, lambda data, offsets: (arrays.byte_values(dat
 WIDTH = (2 * SPAN - BYTES.gram + 7) // 8 * 8
 RUN_SUFFIXES = 200_000
 _RUNS = ("bucket int, lengths binary, shared binary, rest binary, doc_ids binary, keys binary, "
-         "starts binary, anchors binary, spans binary, doc_id long")
+         "starts binary, anchors binary, part int, packed binary")
 _RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
 
@@ -59,8 +58,9 @@ def remove_repeated_text(docs: DataFrame) -> DataFrame:
     A character that loses some of its bytes goes whole. Null texts become empty.
     """
     spans = _merged(repeats.with_parts(docs.select("doc_id", "text"), repeats.shared_anchors(docs, BYTES), "runs"))
-    # Other columns travel in a struct, whatever their names are.
-    whole = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
+    # Other columns travel in a struct, whatever their names are. The text goes only once.
+    others = F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c != "text"))
+    whole = docs.select("doc_id", "text", others.alias("row"))
     joined = repeats.with_parts(whole, spans, "spans")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -103,31 +103,42 @@ def _merged(asked: DataFrame) -> DataFrame:
             found.append((p.gram, rotated(p), numbers))
             size += len(numbers)
             if size > RUN_SUFFIXES:
-                yield from _sorted_runs(found, buckets)
+                yield from _sorted_runs(found, buckets, parts)
                 found, size = [], 0
         if size:
-            yield from _sorted_runs(found, buckets)
+            yield from _sorted_runs(found, buckets, parts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, lost = defaultdict(list), []
+        runs, bucket, lost = [], None, []
         for batch in batches:
-            known = batch.filter(pc.is_valid(batch.column("spans")))
+            known = batch.filter(pc.is_valid(batch.column("packed")))
             if known.num_rows:
-                yield known.select(["doc_id", "spans"])
-            for row in batch.filter(pc.is_null(batch.column("spans"))).to_pylist():
-                runs[row["bucket"]].append(row)
-        for bucket in list(runs):
-            for group in anchor_groups(merge_runs([decoded(r) for r in runs.pop(bucket)])):
-                lost.extend(repeated_spans(group))
-                if len(lost) > 100_000:
-                    yield repeats.span_batch(lost)
+                yield known.select(["part", "packed"])
+            for row in batch.filter(pc.is_null(batch.column("packed"))).to_pylist():
+                if row["bucket"] != bucket:
+                    lost += merged(runs)
+                    runs, bucket = [], row["bucket"]
+                runs.append(row)
+                if len(lost) > 1_000_000:
+                    yield packed(lost)
                     lost = []
+        lost += merged(runs)
         if lost:
-            yield repeats.span_batch(lost)
+            yield packed(lost)
 
-    # A fixed number of partitions bounds what a task holds.
+    def merged(runs: list[dict]) -> Iterator[tuple[int, int, int, int]]:
+        for group in anchor_groups(merge_runs([decoded(r) for r in runs])):
+            yield from repeated_spans(group)
+
+    def packed(lost: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
+        table = np.array(lost, np.int64)
+        rows = zip(*repeats.pack_by_part(table[:, 0], table[:, 1:], parts))
+        return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, (pa.int32(), pa.binary()))], names=["part", "packed"])
+
+    # Sorted by bucket, a task holds the runs of one bucket at a time.
     parts = int(asked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return asked.mapInArrow(send, _RUNS).repartition(parts, "bucket").mapInArrow(merge, repeats.SPANS)
+    runs = asked.mapInArrow(send, _RUNS).repartition(parts, "bucket").sortWithinPartitions("bucket")
+    return repeats.unpack_by_document(runs.mapInArrow(merge, repeats.PACKED_SPANS), parts)
 
 
 def rotated(p: repeats.Passages) -> np.ndarray:
@@ -141,7 +152,7 @@ def rotated(p: repeats.Passages) -> np.ndarray:
     return np.where(inside, p.data[np.where(inside, at, 0)], 0).astype(np.uint8)
 
 
-def _sorted_runs(found: list, buckets: int) -> Iterator[pa.RecordBatch]:
+def _sorted_runs(found: list, buckets: int, parts: int) -> Iterator[pa.RecordBatch]:
     """A front-coded run for each bucket. Of equal suffixes, the smallest document's is sent; the
     other documents lose theirs, which needs no merge to know."""
     gram, table, numbers = (np.concatenate(x) for x in zip(*found))
@@ -154,8 +165,8 @@ def _sorted_runs(found: list, buckets: int) -> Iterator[pa.RecordBatch]:
     first = np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))
     loses = numbers[:, 0] > numbers[first, 0]
     lost = numbers[loses]
-    rows = [{"bucket": d % 65_536, "doc_id": d, "spans": spans} for d, spans in repeats.spans_by_document(
-        lost[:, 0], np.column_stack((lost[:, 1], lost[:, 2], lost[:, 2] + lost[:, 4])))]
+    rows = [{"bucket": -1 - part, "part": part, "packed": spans} for part, spans in repeats.pack_by_part(
+        lost[:, 0], np.column_stack((lost[:, 1], lost[:, 2], lost[:, 2] + lost[:, 4])), parts)]
     table, numbers, bucket = table[~loses], numbers[~loses], bucket[~loses]
     lengths = numbers[:, 4]
     starts = arrays.group_starts(bucket)
@@ -172,7 +183,7 @@ def _sorted_runs(found: list, buckets: int) -> Iterator[pa.RecordBatch]:
         rows.append({"bucket": int(bucket[a]), "lengths": arrays.pack(lengths[a:b].astype(np.uint16)),
                      "shared": arrays.pack(shared[a:b].astype(np.uint16)), "rest": rest[ends[a]:ends[b]].tobytes(), **columns})
     schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in (
-        "lengths", "shared", "rest", "doc_ids", "keys", "starts", "anchors", "spans")), ("doc_id", pa.int64())])
+        "lengths", "shared", "rest", "doc_ids", "keys", "starts", "anchors")), ("part", pa.int32()), ("packed", pa.binary())])
     for i in range(0, len(rows), 1000):
         yield pa.RecordBatch.from_pylist(rows[i:i + 1000], schema)
 

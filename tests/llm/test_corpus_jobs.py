@@ -233,3 +233,28 @@ def test_only_hidden_elements_hide_text():
     page = ('<p>One<svg-icon name="a"></svg-icon> two <svg width="1"/> three <select-menu>four</select-menu>'
             '<svg><text>no</text></svg> five <SCRIPT>no</SCRIPT> six <svg/> seven <script/> no')
     assert texts_of(page) == "One two three four five six seven"
+
+
+def test_a_frequent_line_among_different_words(spark, monkeypatch):
+    """One line in every document, mostly with words of its own around it, and few words to an automaton."""
+    monkeypatch.setattr(phrases, "AUTOMATON_WORDS", 3_000)
+    rng = random.Random(8)
+    line = " ".join(f"line{i}" for i in range(12))
+    own = lambda i, n: " ".join(f"w{i}x{j}" for j in range(n))
+    texts = [(i, f"{own(i, 45)} {line} {own(-i, 45)}") for i in range(1, 1500)]
+    texts += [(2000 + i, f"{own(i, 45)} {line} {own(-j, rng.randint(20, 45))}") for i, j in zip(range(1, 300), range(150, 450))]
+    table = spark.createDataFrame(texts, "doc_id long, text string").repartition(6)
+    got = phrases.remove_repeated_phrases(table).select("doc_id", "n_words", "n_removed", "kept_sha256").collect()
+    want = without_repeats(texts, 50, bytes.split, b" ".join)
+    assert {r[0]: tuple(r[1:]) for r in got} == want and sum(n > 0 for _, n, _ in want.values()) > 250
+
+
+def test_cut_text_keeps_other_columns(docs, texts):
+    """The same text as the digest query's, with every other column as it was."""
+    cut = {r["doc_id"]: r for r in suffixes.remove_repeated_text(docs).collect()}
+    kept = {r["doc_id"]: r for r in suffixes.remove_repeated_bytes(docs, keep_text=True).collect()}
+    before = {r["doc_id"]: r for r in docs.collect()}
+    assert len(cut) == len(texts)
+    for i, row in cut.items():
+        assert row["text"] == bytes(kept[i]["kept"]).decode("utf-8", "ignore")
+        assert all(row[c] == before[i][c] for c in docs.columns if c != "text")
