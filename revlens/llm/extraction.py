@@ -1,7 +1,9 @@
 """Extract the main text of web pages with a tree-structured probabilistic model.
 
-Every element of a page is main text or not. Its tag, names and text speak for one or the other,
-and so does its parent. Sum-product messages, first from the leaves to the root and then back,
+Every element of a page is main text or not. Its names and text speak for one or the other, and so
+does its parent, in a way that depends on the tag: list items in an article are mostly part of it,
+those in a menu never are. Links and other marks within a line belong to the element around them,
+unless a name sets them apart. Sum-product messages, first from the leaves to the root and then back,
 combine all of it into the exact probability of each element. The weights are counted on labelled
 pages.
 """
@@ -10,7 +12,7 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 from math import exp, log
@@ -108,35 +110,48 @@ def parse(source: str) -> Page:
     return page
 
 
-def traits(tag: str, attributes: str, letters: int) -> tuple[str, ...]:
-    """What speaks for or against an element: its tag, the words in its names, its own text."""
+def traits(attributes: str, letters: int) -> tuple[str, ...]:
+    """What speaks for or against an element: the words in its names, and its own text."""
     names = [w for found in _NAMES.findall(attributes) for w in _WORD.findall("".join(found).lower())] if attributes else ()
     size = "none" if not letters else "short" if letters < 60 else "long"
-    return f"<{tag}>", f"text {size}", *names
+    return f"text {size}", *names
 
 
 @dataclass
 class Model:
-    """Log odds of each trait, and how often a child is main text, by its parent (no, yes)."""
+    """Log odds of each trait, and how often an element is main text, by its tag and its parent (no,
+    yes). Tags not seen have the tag ``""``."""
 
     weights: dict[str, float]
-    child: tuple[float, float]
+    child: dict[str, tuple[float, float]]
+
+    def within_line(self, tag: str, attributes: str) -> bool:
+        """Whether an element only marks a part of the line it stands in."""
+        return tag in INLINE and not any(t in self.weights for t in traits(attributes, 0)[1:])
 
     def main_elements(self, page: Page) -> list[bool]:
         own = [0.0] * len(page.tags)
-        known: dict[tuple, float] = {}
-        for i, about in enumerate(zip(page.tags, page.attributes, page.letters)):
-            about = (*about[:2], min(about[2], 60))
+        known: dict[tuple, tuple] = {}
+        links = [(0.0, 1.0)] * len(own)
+        for i, (tag, attributes, letters) in enumerate(zip(page.tags, page.attributes, page.letters)):
+            about = tag, attributes, min(letters, 60)
             if about not in known:
-                known[about] = sum(self.weights.get(t, 0.0) for t in traits(*about))
-            own[i] = known[about]
-        no, yes = self.child
+                known[about] = (0.0, None) if self.within_line(tag, attributes) else (
+                    sum(self.weights.get(t, 0.0) for t in traits(*about[1:])), self.child.get(tag, self.child[""]))
+            own[i], links[i] = known[about]
         up = [0.0] * len(own)
         for i in range(len(own) - 1, 0, -1):
+            if links[i] is None:
+                continue
+            no, yes = links[i]
             odds = exp(min(max(own[i], -500), 500))
             up[i] = log((1 - yes + yes * odds) / (1 - no + no * odds))
             own[page.parents[i]] += up[i]
         for i in range(1, len(own)):
+            if links[i] is None:
+                own[i] = own[page.parents[i]]
+                continue
+            no, yes = links[i]
             odds = exp(min(max(own[page.parents[i]] - up[i], -500), 500))
             own[i] += log((no + yes * odds) / (1 - no + (1 - yes) * odds))
         return [x > 0 for x in own]
@@ -144,18 +159,24 @@ class Model:
 
 def train(pages: Iterable[str]) -> Model:
     """Count traits and parent-child pairs on pages with ``data-main`` marks."""
-    seen, elements, children = (Counter(), Counter()), [0, 0], [[1, 1], [1, 1]]
+    seen, elements, children = (Counter(), Counter()), [0, 0], defaultdict(lambda: [[0, 0], [0, 0]])
     for source in pages:
         page, main = parse(source), []
         for i, (parent, attributes) in enumerate(zip(page.parents, page.attributes)):
             mark = _MARK.search(attributes)
             main.append(int(mark[1]) if mark else main[parent] if i else 0)
+            if page.tags[i] in INLINE and not mark:
+                continue
             if i:
-                children[main[parent]][main[i]] += 1
+                for tag in ("", page.tags[i]):
+                    children[tag][main[parent]][main[i]] += 1
             elements[main[i]] += 1
-            seen[main[i]].update(set(traits(page.tags[i], attributes.replace("data-main", ""), page.letters[i])))
+            seen[main[i]].update(set(traits(attributes.replace("data-main", ""), page.letters[i])))
     weights = {t: log((seen[1][t] + 0.1) / (elements[1] + 0.2) / ((seen[0][t] + 0.1) / (elements[0] + 0.2))) for t in seen[0] | seen[1]}
-    return Model(weights, (children[0][1] / sum(children[0]), children[1][1] / sum(children[1])))
+    overall = [(1 + yes) / (2 + no + yes) for no, yes in children[""]]
+    # A tag's own counts weigh more the more there are.
+    child = {tag: tuple((yes + 2 * any_tag) / (2 + no + yes) for (no, yes), any_tag in zip(counts, overall)) for tag, counts in children.items()}
+    return Model(weights, child)
 
 
 def main_text(source: str, model: Model) -> str:

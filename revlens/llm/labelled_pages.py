@@ -30,4 +30,10 @@ PAGES = [
     <div class="popup modal notice alert"><p>{_WORDS}</p></div></body></html>""",
     f"""<html><body><div class="top-nav"><ul><li><a href="/a">A</a></li><li><a href="/b">B</a></li></ul></div><div class="main"><div class="text story" data-main="1"><p>{_LONG}</p>
     <p>{_SHORT}</p><p><i>{_WORDS}</i></p></div></div><div class="ad"><p>{_WORDS}</p></div><div class="related"><a href="/r">{_WORDS}</a></div></body></html>""",
+    f"""<html><body><header><nav><ul><li><a href="/">Home</a></li><li><a href="/n">News</a></li></ul></nav></header><article data-main="1"><h1>What to do</h1>
+    <p>{_WORDS}</p><h3>Before the flood</h3><ul><li>{_SHORT}</li><li><a href="/sand">Sand</a></li><li>{_WORDS}</li></ul><h4>After it</h4>
+    <ol><li>{_SHORT}</li><li>{_LONG}</li></ol><section><h5>Levels</h5><table><thead><tr><th>Day</th><th>cm</th></tr></thead><tbody><tr><td>1</td><td>12</td></tr></tbody></table>
+    <h6>Notes</h6><dl><dt>cm</dt><dd>{_SHORT}</dd></dl><blockquote><p>{_WORDS}</p></blockquote></section></article>
+    <aside><h3>More</h3><ul><li><a href="/1">{_WORDS}</a></li></ul><h4>Tags</h4><ul><li>rain</li></ul></aside><section class="comments"><h3>Comments</h3><ul><li><p>{_WORDS}</p></li>
+    <li>{_LONG}</li></ul></section><footer><h4>Contact</h4><ul><li><a href="/c">Mail</a></li></ul><p>{_SHORT}</p></footer></body></html>""",
 ]

@@ -258,3 +258,19 @@ def test_cut_text_keeps_other_columns(docs, texts):
     for i, row in cut.items():
         assert row["text"] == bytes(kept[i]["kept"]).decode("utf-8", "ignore")
         assert all(row[c] == before[i][c] for c in docs.columns if c != "text")
+
+
+@pytest.mark.parametrize("article, rest", [("<article>{}</article>", "<section class='comments'>{}</section>"),
+                                           ("<div id='content' class='post'>{}</div>", "<div class='comment-list'>{}</div>"),
+                                           ("<main>{}</main>", "<aside class='sidebar'>{}</aside>")])
+def test_articles_keep_lists_links_tables_and_headings(article, rest):
+    """Made-up pages whose menus and comments are built of the same elements as their articles."""
+    long = " ".join(["The bridge stays closed until the water falls."] * 5)
+    inner = (f"<h1>Flood</h1><p>See <a href='/m'>the map</a> now.</p><h3>What to do</h3><ul><li>Stay in.</li><li>{long}</li>"
+             f"<li><a href='/s'>Sand</a> helps</li></ul><h4>Levels</h4><table><tr><th>Day</th><td>12 cm</td></tr></table><h5>Said</h5>"
+             f"<blockquote>It rained.</blockquote><h6>End</h6><p>{long}</p>")
+    other = f"<h3>Comments</h3><ul><li>I saw it</li><li><p>{long}</p></li></ul><a href='/r'>Reply</a>"
+    page = ("<html><body><nav class='menu'><ul><li><a href='/'>Home</a></li><li><a href='/l'>A long line about the market in town</a></li></ul></nav>"
+            + article.format(inner) + rest.format(other) + "<footer><h4>Contact</h4><ul><li>Mail</li></ul></footer></body></html>")
+    want = ["Flood", "See the map now.", "What to do", "Stay in.", long, "Sand helps", "Levels", "Day", "12 cm", "Said", "It rained.", "End", long]
+    assert extraction.main_text(page, extraction.train(labelled_pages.PAGES)).split("\n\n") == want
