@@ -267,14 +267,14 @@ def pack_by_part(doc_id: np.ndarray, spans: np.ndarray, parts: int) -> Iterator[
 
 
 def unpack_by_document(packed: DataFrame, parts: int) -> DataFrame:
-    """``SPANS`` from rows of ``PACKED_SPANS``. A document has a row for every million spans of its part."""
+    """``SPANS`` from rows of ``PACKED_SPANS``. A document can have several rows."""
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in batches:
             for blob in batch.column("packed").to_pylist():
                 held.append(arrays.unpack(blob, np.int64).reshape(-1, 4))
                 size += len(held[-1])
-                if size > 1_000_000:
+                if size > 200_000:
                     yield span_batch(np.concatenate(held))
                     held, size = [], 0
         if held:

@@ -109,30 +109,33 @@ def _merged(asked: DataFrame) -> DataFrame:
             yield from _sorted_runs(found, buckets, parts)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs, bucket, lost = [], None, []
+        runs, bucket, held, size = [], None, [], 0
+
+        def removed() -> Iterator[pa.RecordBatch]:
+            """Spans of the runs at hand, once there are enough to send."""
+            nonlocal held, size
+            for spans in span_tables(merge_runs([decoded(r) for r in runs])):
+                held.append(spans)
+                size += len(spans)
+                if size > 200_000:
+                    yield packed(np.concatenate(held))
+                    held, size = [], 0
+
         for batch in batches:
             known = batch.filter(pc.is_valid(batch.column("packed")))
             if known.num_rows:
                 yield known.select(["part", "packed"])
             for row in batch.filter(pc.is_null(batch.column("packed"))).to_pylist():
                 if row["bucket"] != bucket:
-                    lost += merged(runs)
+                    yield from removed()
                     runs, bucket = [], row["bucket"]
                 runs.append(row)
-                if len(lost) > 1_000_000:
-                    yield packed(lost)
-                    lost = []
-        lost += merged(runs)
-        if lost:
-            yield packed(lost)
-
-    def merged(runs: list[dict]) -> Iterator[tuple[int, int, int, int]]:
-        for group in anchor_groups(merge_runs([decoded(r) for r in runs])):
-            yield from repeated_spans(group)
-
-    def packed(lost: list[tuple[int, int, int, int]]) -> pa.RecordBatch:
-        table = np.array(lost, np.int64)
-        rows = zip(*repeats.pack_by_part(table[:, 0], table[:, 1:], parts))
+        yield from removed()
+        if size:
+            yield packed(np.concatenate(held))
+
+    def packed(spans: np.ndarray) -> pa.RecordBatch:
+        rows = zip(*repeats.pack_by_part(spans[:, 0], spans[:, 1:], parts))
         return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(rows, (pa.int32(), pa.binary()))], names=["part", "packed"])
 
     # Sorted by bucket, a task holds the runs of one bucket at a time.
@@ -259,6 +262,19 @@ def anchor_groups(suffixes) -> Iterator[dict[tuple[bytes, int], list]]:
         yield group
 
 
+def span_tables(suffixes) -> Iterator[np.ndarray]:
+    """Rows ``(doc_id, key, start, end)`` of what goes from merged suffixes, some at a time."""
+    spans = []
+    for group in anchor_groups(suffixes):
+        for span in repeated_spans(group):
+            spans.append(span)
+            if len(spans) == 20_000:
+                yield np.array(spans, np.int64)
+                spans = []
+    if spans:
+        yield np.array(spans, np.int64)
+
+
 def repeated_spans(group: dict[tuple[bytes, int], list]) -> Iterator[tuple[int, int, int, int]]:
     """``(doc_id, key, start, end)`` of what goes: every window, but for the first document with it."""
     if len(group) == 1:
