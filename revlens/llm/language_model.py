@@ -1,20 +1,22 @@
 """Score texts with a word-pair language model, its frequent pairs in a log-frequency Bloom filter.
 
-Counts of words and word pairs are summed over the whole training text. The most frequent words
-are broadcast with their counts. The most frequent pairs are broadcast in a filter of fixed size:
-each goes in once for every step of a rising scale that its count reaches, so a count is read back
-by asking for one step after the other. Together they cover every word and pair that could gather
-in one task.
-
-All other words and pairs are looked up by sending them to their exact counts, which stay in
-buckets. The answers meet the counts already known of their slice of text, which is then scored.
+Counts of words and word pairs are summed over the whole training text. Pairs are kept in Bloom
+filters: each goes in once for every step of a rising scale that its count reaches, so a count is
+read back by asking for one step after the other. The most frequent pairs are broadcast in a filter
+of fixed size; all others are in one filter for each bucket of pairs, which grows with the text and
+stays in its bucket. The most frequent words are broadcast with their exact counts, the others stay
+in buckets too. What is broadcast covers every word and pair that could gather in one task.
+
+Words and pairs of a slice of text that are not in the broadcast part are sent to their buckets, in
+the order of the text. The answers come back in that order and meet their slice, which is scored.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator
+from itertools import groupby
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +38,10 @@ BITS_EACH = 14
 PAIR_SHARE = 0.25
 PAIR_PRIOR = 5.0
 END = np.uint64(0x5D1E5D1E5D1E5D1E)
-# Buckets looked up together, and the n-grams they should hold at most.
-_WIDTH, _TOGETHER = 16, 2_000_000
+# Buckets looked up together, and the words and pairs they should hold at most.
+_WIDTH, _WORDS_TOGETHER, _PAIRS_TOGETHER = 8, 2_000_000, 16_000_000
+# Pairs are looked up by at least so many bits more than count the different pairs: one in 4,096 is mistaken.
+_SPARE_BITS = 12
 # Tokens a task counts at a time.
 _FLUSH = 1_500_000
 # Bytes of text split and scored at once.
@@ -56,10 +60,11 @@ def tokens(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pairs(words: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """Hash of each token with the one before it; a text's first token follows an end mark."""
+    """48-bit hash, in the high bits, of each token with the one before it; a text's first token
+    follows an end mark."""
     before = np.concatenate(([END], words[:-1]))
     before[first[:-1]] = END
-    return arrays.mixed(before * np.uint64(0x9E3779B97F4A7C15) + words)
+    return arrays.mixed(before * np.uint64(0x9E3779B97F4A7C15) + words) & np.uint64(2**64 - 2**16)
 
 
 def summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -105,34 +110,34 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
         yield from flushed(parts)
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = defaultdict(list)
-        for batch in batches:
-            for row in batch.to_pylist():
-                found[row["kind"], row["bucket"]].append((row["keys"], row["trained"], row["total"]))
-        for (kind, _), rows in sorted(found.items()):
-            keys = np.concatenate([np.cumsum(arrays.unpack(k, np.uint64)) for k, _, _ in rows])
-            yield from blocks(kind, *summed(keys, *(np.concatenate([arrays.unpack(r[i], np.int64) for r in rows]) for i in (1, 2))))
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for (kind, _), same in groupby(rows, lambda row: (row["kind"], row["bucket"])):
+            same = list(same)
+            keys = np.concatenate([np.cumsum(arrays.unpack(r["keys"], np.uint64)) for r in same])
+            yield from blocks(kind, *summed(keys, *(np.concatenate([arrays.unpack(r[c], np.int64) for r in same]) for c in ("trained", "total"))))
 
     schema = "kind int, bucket int, keys binary, trained binary, total binary"
-    return docs.select("text", "train").mapInArrow(count, schema).repartition("kind", "bucket").mapInArrow(add, schema)
+    return docs.select("text", "train").mapInArrow(count, schema).repartition("kind", "bucket").sortWithinPartitions("kind", "bucket").mapInArrow(add, schema)
 
 
 class CountFilter:
-    """A Bloom filter in ``BUCKETS`` segments that gives back counts on the scale of ``STEPS``.
+    """Bloom filters of neighbouring buckets that give back counts on the scale of ``STEPS``.
 
-    Pairs below ``least`` are not in it, so the first steps up to ``least`` are asked for together.
+    ``bits`` has a row for each bucket, from bucket ``start`` on. Pairs below ``least`` are not in
+    it, so the first steps up to ``least`` are asked for together.
     """
 
-    def __init__(self, bits: np.ndarray, least: int):
-        self.bits, self.least = bits, least
+    def __init__(self, bits: np.ndarray, least: int = 1, start: int = 0):
+        self.bits, self.least, self.start, self.size = bits.ravel(), least, start, bits.shape[1] * 8
 
     def steps(self, keys: np.ndarray) -> np.ndarray:
         """How many of ``STEPS`` the count of each key reaches; 0 for keys that are not in the filter."""
         out = np.zeros(len(keys), np.uint8)
         left = np.arange(len(keys))
+        segments = ((keys >> np.uint64(54)).astype(np.int64) - self.start) * self.size
         for step, count in enumerate(STEPS):
             for probe in range(PROBES):
-                at = filter_positions(keys[left], step, probe, len(self.bits) // BUCKETS * 8)
+                at = segments[left] + filter_positions(keys[left], step, probe, self.size)
                 left = left[(self.bits[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1]
             if not len(left):
                 break
@@ -141,14 +146,26 @@ class CountFilter:
         return out
 
 
-def filter_positions(keys: np.ndarray, step: int, probe: int, segment_bits: int) -> np.ndarray:
+def filter_positions(keys: np.ndarray, step: int, probe: int, size: int) -> np.ndarray:
     hashes = arrays.mixed(keys + np.uint64((step * PROBES + probe + 1) * 0x9E3779B97F4A7C15 % 2**64))
-    return ((keys >> np.uint64(54)) * np.uint64(segment_bits) + hashes % np.uint64(segment_bits)).astype(np.int64)
+    return (hashes % np.uint64(size)).astype(np.int64)
+
+
+def filter_bits(keys: np.ndarray, n: np.ndarray, size: int) -> np.ndarray:
+    """The filter, ``size`` bytes long, of one bucket's ``keys`` with their counts ``n``."""
+    bits = np.zeros(size * 8, bool)
+    for step, count in enumerate(STEPS):
+        keys, n = keys[n >= count], n[n >= count]
+        if not len(keys):
+            break
+        for probe in range(PROBES):
+            bits[filter_positions(keys, step, probe, size * 8)] = True
+    return np.packbits(bits, bitorder="little")
 
 
-def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> CountFilter:
-    """A filter of ``size`` bytes with the most frequent pairs of the training text."""
-    counts = counts.where("kind = 1")
+def divide_pairs(counts: DataFrame, size: int = FILTER_BYTES) -> tuple[int, int]:
+    """The least count of pairs that fit a filter of ``size`` bytes together with all more frequent
+    ones, and the bytes that each bucket's filter needs for its other pairs."""
 
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -160,33 +177,31 @@ def build_filter(counts: DataFrame, size: int = FILTER_BYTES) -> CountFilter:
 
     # Asking for two entries keeps false pairs rare, so pairs seen once are left to the buckets.
     least, entries = 2, 0
-    sizes = counts.select("trained").mapInArrow(histogram, "steps long, n long").groupBy("steps").agg(F.sum("n").alias("n")).collect()
+    sizes = counts.where("kind = 1").select("trained").mapInArrow(histogram, "steps long, n long").groupBy("steps").agg(F.sum("n").alias("n")).collect()
     for steps, n in sorted(((r["steps"], r["n"]) for r in sizes), reverse=True):
         entries += steps * n
         if entries * BITS_EACH > 8 * size:
             least = max(least, int(STEPS[steps]))   # one step more than those that no longer fit
             break
-    segment = size // BUCKETS
+    others = sum(r["steps"] * r["n"] for r in sizes if r["steps"] and STEPS[r["steps"] - 1] < least)
+    # Small buckets differ much in size, so each has room for some more.
+    return least, ceil(others * BITS_EACH / 8 / BUCKETS) + 64
+
+
+def build_filter(counts: DataFrame, least: int, size: int = FILTER_BYTES) -> CountFilter:
+    """A filter of ``size`` bytes with the pairs seen ``least`` times or more in the training text."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 keys, n = np.cumsum(arrays.unpack(row["keys"], np.uint64)), arrays.unpack(row["trained"], np.int64)
-                bits = np.zeros(segment * 8, bool)
-                keys, n = keys[n >= least], n[n >= least]
-                for step, count in enumerate(STEPS):
-                    keys, n = keys[n >= count], n[n >= count]
-                    if not len(keys):
-                        break
-                    for probe in range(PROBES):
-                        bits[filter_positions(keys, step, probe, segment * 8) % (segment * 8)] = True
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row["bucket"]], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], names=["bucket", "bits"])
-
-    bits = np.zeros((BUCKETS, segment), np.uint8)
-    for row in counts.mapInArrow(fill, "bucket int, bits binary").toArrow().to_pylist():
+                bits = filter_bits(keys[n >= least], n[n >= least], size // BUCKETS)
+                yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]], pa.int32()), pa.array([bits.tobytes()])], names=["bucket", "bits"])
+
+    bits = np.zeros((BUCKETS, size // BUCKETS), np.uint8)
+    for row in counts.where("kind = 1").mapInArrow(fill, "bucket int, bits binary").toArrow().to_pylist():
         bits[row["bucket"]] = np.frombuffer(row["bits"], np.uint8)
-    return CountFilter(bits.ravel(), least)
+    return CountFilter(bits, least)
 
 
 def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.ndarray, np.ndarray]:
@@ -215,8 +230,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     all. Scores are log10 probabilities of the whole text with its end mark. Null and empty texts
     are an end mark alone. Repeated rows count, and are scored, each. ``base_score`` is the exact
     unigram model with half a count added for each word and for one unknown. ``score`` knows every
-    word and pair of the training text; only pair counts read from the filter are rounded, to
-    its scale.
+    word and pair of the training text; counts of pairs are rounded to the scale of the filters,
+    and about one unknown pair in 1,000 is taken for one seen before.
     """
     docs = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     counts = stored(ngram_counts(docs.withColumn("train", ~F.col("held_out"))), "ngram-counts")
@@ -231,77 +246,117 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     found = {r["kind"]: (r["n"], r["v"]) for r in found.collect()}
     n_train, distinct = found.get(0, (0, 0))
     below = n_train + 0.5 * (distinct + 1)
-    width = min(_WIDTH, max(1, BUCKETS * _TOGETHER // max([1, *(v for _, v in found.values())])))
-    frequent_pairs = build_filter(counts)
-    shared = docs.sparkSession.sparkContext.broadcast((*frequent_words(counts), frequent_pairs.bits, frequent_pairs.least))
-
-    # Rows of kind 0 and 1 ask for words and pairs of a slice of text, or answer; kind 2 is the slice itself.
-    schema = "kind int, bucket int, part int, slice long, keys binary, places binary, counts binary, steps binary, ids array<long>, held_out array<boolean>"
-    kinds = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("places", pa.binary()),
-                       ("counts", pa.binary()), ("steps", pa.binary()), ("ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
+    load = max(distinct / _WORDS_TOGETHER, found.get(1, (0, 0))[1] / _PAIRS_TOGETHER, 1)
+    width = int(min(_WIDTH, max(1, BUCKETS // load)))
+    least, segment = divide_pairs(counts)
+    frequent_pairs = build_filter(counts, least)
+    shared = docs.sparkSession.sparkContext.broadcast((*frequent_words(counts), frequent_pairs))
+    # Pairs are looked up by their highest bits, less those that their group of buckets has in common.
+    own_bits = 54 + (width - 1).bit_length()
+    sent_bytes = min(6, ceil((own_bits - 64 + found.get(1, (0, 0))[1].bit_length() + _SPARE_BITS) / 8))
+    dropped = np.uint64(max(16, own_bits - 8 * sent_bytes))
+
+    # Rows of kind 0 and 1 are what is known of words and pairs (no slice), ask for those of a slice of
+    # text, or answer; kind 2 is the slice itself, with the bucket of each word and pair it asks for.
+    schema = "kind int, bucket int, part int, slice long, keys binary, counts binary, steps binary, first binary, asked array<binary>, ids array<long>, held_out array<boolean>"
+    kinds = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
+                       ("steps", pa.binary()), ("first", pa.binary()), ("asked", pa.list_(pa.binary())), ("ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
+
+    def known(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for r in batch.to_pylist():
+                row = {"kind": r["kind"], "bucket": r["bucket"] // width, "part": r["bucket"]}
+                if r["kind"] == 0:
+                    row |= {"keys": r["keys"], "counts": r["trained"]}
+                else:
+                    keys, n = np.cumsum(arrays.unpack(r["keys"], np.uint64)), arrays.unpack(r["trained"], np.int64)
+                    row["steps"] = filter_bits(keys[n < least] >> dropped << dropped, n[n < least], segment).tobytes()
+                yield pa.RecordBatch.from_pylist([row], kinds)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        keys, trained, *pairs_in = shared.value
+        keys, trained, of_pairs = shared.value
         # The last key ends every search; it has no count.
-        keys, trained, of_pairs = np.append(keys, np.uint64(2**64 - 1)), np.append(trained, -1), CountFilter(*pairs_in)
+        keys, trained = np.append(keys, np.uint64(2**64 - 1)), np.append(trained, -1)
         task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             for part in arrays.text_slices(batch, _SLICE):
                 words, first = tokens(part)
                 at = np.searchsorted(keys, words)
                 count = np.where(keys[at] == words, trained[at], -1)
-                follow = pairs(words, first)
-                distinct_pairs, which = np.unique(follow, return_inverse=True)
-                steps = of_pairs.steps(distinct_pairs)[which]
+                follow, which = np.unique(pairs(words, first), return_inverse=True)
+                steps = of_pairs.steps(follow)[which]
                 name = (task << 32) + number
-                rows = [{"kind": 2, "bucket": (task + number) % BUCKETS, "slice": name, "places": arrays.pack(first), "counts": zlib.compress(arrays.pack(count + 1), 1),
-                         "steps": zlib.compress(steps.tobytes(), 1), "ids": part.column("doc_id").to_pylist(), "held_out": part.column("held_out").to_pylist()}]
-                for kind, hashes, places in ((0, words, np.flatnonzero(count < 0)), (1, follow, np.flatnonzero(steps == 0))):
-                    places = places[np.argsort(hashes[places])].astype(np.int32)
-                    asked = hashes[places]
-                    cuts = np.searchsorted(asked >> np.uint64(54), np.arange(0, BUCKETS + width, width).astype(np.uint64))
-                    rows += [{"kind": kind, "bucket": b, "part": BUCKETS, "slice": name, "keys": arrays.pack(np.diff(asked[i:j], prepend=np.uint64(0))),
-                              "places": arrays.pack(places[i:j])} for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+                rows, asked = [], []
+                for kind, hashes in ((0, words[count < 0]), (1, follow[which[steps == 0]])):
+                    group = ((hashes >> np.uint64(54)) // np.uint64(width)).astype(np.uint16)
+                    asked.append(zlib.compress(arrays.pack(group), 1))
+                    if kind:
+                        hashes = (hashes - (group.astype(np.uint64) * np.uint64(width) << np.uint64(54))) >> dropped
+                    order = np.argsort(group, kind="stable")
+                    cuts = np.searchsorted(group[order], np.arange(BUCKETS // width + 2))
+                    rows += [{"kind": kind, "bucket": b, "part": BUCKETS, "slice": name, "keys": arrays.pack(hashes[order[i:j]])[:(j - i) * (sent_bytes if kind else 8)]}
+                             for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
+                rows.append({"kind": 2, "bucket": (task + number) % BUCKETS, "slice": name, "counts": zlib.compress(arrays.pack(count + 1), 1), "steps": zlib.compress(steps.tobytes(), 1),
+                             "first": arrays.pack(first), "asked": asked, "ids": part.column("doc_id").to_pylist(), "held_out": part.column("held_out").to_pylist()})
                 number += 1
                 yield pa.RecordBatch.from_pylist(rows, kinds)
 
+    def word_counts(told: list[dict], asked: list[dict]) -> Iterator[bytes | None]:
+        keys = np.concatenate([*(np.cumsum(arrays.unpack(r["keys"], np.uint64)) for r in told), np.array([2**64 - 1], np.uint64)])
+        trained = np.concatenate([*(arrays.unpack(r["counts"], np.int64) for r in told), np.zeros(1, np.int64)])
+        for r in asked:
+            words = arrays.unpack(r["keys"], np.uint64)
+            at = np.searchsorted(keys, words)
+            found = np.where(keys[at] == words, trained[at], 0)
+            yield arrays.pack(found) if found.any() else None
+
+    def pair_steps(told: list[dict], asked: list[dict]) -> Iterator[bytes | None]:
+        start = asked[0]["bucket"] * width
+        bits = np.zeros((width, segment), np.uint8)
+        for r in told:
+            bits[r["part"] - start] = np.frombuffer(r["steps"], np.uint8)
+        sizes = [len(r["keys"]) // sent_bytes for r in asked]
+        keys = np.concatenate([arrays.unpack(r["keys"] + bytes(n * (8 - sent_bytes)), np.uint64) for r, n in zip(asked, sizes)])
+        steps = CountFilter(bits, start=start).steps((keys << dropped) + np.uint64(start << 54))
+        for found in np.split(steps, np.cumsum(sizes)[:-1]):
+            yield found.tobytes() if found.any() else None
+
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Answer with the counts above zero. Those of a bucket come before what is asked of it."""
-        bucket, counted, known, trained = None, [], None, None
+        """Answer where a count is above zero. What is known of a bucket comes before what is asked of it."""
+        bucket, told = None, []
         for batch in batches:
             slices = pc.equal(batch.column("kind"), 2)
             yield batch.filter(slices)
             answers = []
-            for r in batch.filter(pc.invert(slices)).select(range(7)).to_pylist():
-                if bucket != (r["kind"], r["bucket"]):
-                    bucket, counted, known = (r["kind"], r["bucket"]), [], None
-                keys = np.cumsum(arrays.unpack(r["keys"], np.uint64))
-                if r["slice"] is None:
-                    counted.append((keys, arrays.unpack(r["counts"], np.int64)))
-                    continue
-                if known is None:
-                    known, trained = (np.concatenate(x) for x in zip(*counted, (np.array([2**64 - 1], np.uint64), np.zeros(1, np.int64))))
-                    counted = []
-                at = np.searchsorted(known, keys)
-                found = np.where(known[at] == keys, trained[at], 0)
-                hits = found > 0
-                if hits.any():
-                    answers.append({"kind": r["kind"], "slice": r["slice"], "places": arrays.pack(arrays.unpack(r["places"], np.int32)[hits]), "counts": arrays.pack(found[hits])})
+            for name, rows in groupby(batch.filter(pc.invert(slices)).select(range(7)).to_pylist(), lambda r: (r["kind"], r["bucket"])):
+                if bucket != name:
+                    bucket, told = name, []
+                rows = list(rows)
+                told += [r for r in rows if r["slice"] is None]
+                asked = [r for r in rows if r["slice"] is not None]
+                if asked:
+                    found = (pair_steps if name[0] else word_counts)(told, asked)
+                    answers += [{"kind": r["kind"], "bucket": r["bucket"], "slice": r["slice"], "counts": f} for r, f in zip(asked, found) if f]
             yield pa.RecordBatch.from_pylist(answers, kinds)
 
     def score(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         text = next(r for r in rows if r["kind"] == 2)
-        first, steps = arrays.unpack(text["places"], np.int64), np.frombuffer(zlib.decompress(text["steps"]), np.uint8)
-        count = np.maximum(arrays.unpack(zlib.decompress(text["counts"]), np.int64) - 1, 0)
-        follow = np.append(0, TYPICAL)[steps]
-        for r in rows:
-            if r["kind"] != 2:
-                (follow if r["kind"] else count)[arrays.unpack(r["places"], np.int32)] = arrays.unpack(r["counts"], np.int64)
+        first, steps = arrays.unpack(text["first"], np.int64), np.frombuffer(zlib.decompress(text["steps"]), np.uint8).copy()
+        count = arrays.unpack(zlib.decompress(text["counts"]), np.int64) - 1
+        for kind, (values, places) in enumerate(((count, np.flatnonzero(count < 0)), (steps, np.flatnonzero(steps == 0)))):
+            group = arrays.unpack(zlib.decompress(text["asked"][kind]), np.uint16)
+            order = np.argsort(group, kind="stable")
+            cuts = np.searchsorted(group[order], np.arange(BUCKETS // width + 2))
+            values[places] = 0
+            for r in rows:
+                if r["kind"] == kind:
+                    answer = np.frombuffer(r["counts"], np.uint8) if kind else arrays.unpack(r["counts"], np.int64)
+                    values[places[order[cuts[r["bucket"]]:cuts[r["bucket"] + 1]]]] = answer
         before = np.concatenate(([0], count[:-1]))
         before[first[:-1]] = count[first[1:] - 1]   # an end mark
         # A filter can overstate a pair; it is no more frequent than either word.
-        follow = np.minimum(follow, np.minimum(count, before))
+        follow = np.minimum(np.append(0, TYPICAL)[steps], np.minimum(count, before))
         share = PAIR_SHARE * before / (before + PAIR_PRIOR)
         base = (count + 0.5) / below
         p = share * follow / np.maximum(before, 1) + (1 - share) * base
@@ -312,10 +367,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
             "n_known": np.bincount(text_of[count > 0], minlength=n), "train_tokens": np.full(n, n_train, np.int64),
             "base_score": np.bincount(text_of, np.log10(base), n), "score": np.bincount(text_of, np.log10(p), n)})
 
-    absent = [F.lit(None).cast(t).alias(c) for c, t in (("places", "binary"), ("steps", "binary"), ("ids", "array<long>"), ("held_out", "array<boolean>"))]
-    answers = counts.select("kind", F.floor(F.col("bucket") / width).cast("int").alias("bucket"), F.col("bucket").alias("part"), F.lit(None).cast("long").alias("slice"),
-                            "keys", absent[0], F.col("trained").alias("counts"), *absent[1:])
-    asked = docs.mapInArrow(ask, schema).union(answers).repartition("kind", "bucket").sortWithinPartitions("kind", "bucket", "part")
+    asked = docs.mapInArrow(ask, schema).union(counts.mapInArrow(known, schema)).repartition("kind", "bucket").sortWithinPartitions("kind", "bucket", "part")
     return asked.mapInArrow(look_up, schema).groupBy("slice").applyInArrow(
         score, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double")
 
