@@ -75,13 +75,22 @@ def summed(keys: np.ndarray, *weights: np.ndarray) -> tuple[np.ndarray, ...]:
     return keys[starts], *(np.add.reduceat(w[order], starts) if len(starts) else w[:0] for w in weights)
 
 
+def packed(values: np.ndarray) -> bytes:
+    return zlib.compress(arrays.pack(values), 1)
+
+
+def unpacked(blob: bytes, dtype=np.int64) -> np.ndarray:
+    return arrays.unpack(zlib.decompress(blob), dtype)
+
+
 def ngram_counts(docs: DataFrame) -> DataFrame:
     """``kind, bucket, keys, trained, total``: one row for each bucket of words (kind 0) and pairs
-    (kind 1). ``docs`` has ``text`` and ``train``; ``trained`` counts training text alone."""
+    (kind 1). ``docs`` has ``text`` and ``train``; ``trained`` counts training text alone, and
+    ``total``, for words only, all text."""
 
-    def blocks(kind: int, keys, trained, total) -> Iterator[pa.RecordBatch]:
+    def blocks(kind: int, keys, *counts) -> Iterator[pa.RecordBatch]:
         cuts = np.searchsorted(keys >> np.uint64(54), np.arange(BUCKETS + 1).astype(np.uint64))
-        rows = [(kind, b, arrays.pack(np.diff(keys[i:j], prepend=np.uint64(0))), arrays.pack(trained[i:j]), arrays.pack(total[i:j]))
+        rows = [(kind, b, arrays.pack(np.diff(keys[i:j], prepend=np.uint64(0))), packed(counts[0][i:j]), packed(counts[1][i:j]) if kind == 0 else None)
                 for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
         if rows:
             kinds = [pa.int32(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
@@ -93,8 +102,7 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
             words, follow, train = (np.concatenate(x) for x in zip(*parts))
             parts.clear()
             yield from blocks(0, *summed(words, train.astype(np.int64), np.ones(len(words), np.int64)))
-            keys, n = summed(follow[train], np.ones(int(train.sum()), np.int64))
-            yield from blocks(1, keys, n, n)
+            yield from blocks(1, *summed(follow[train], np.ones(int(train.sum()), np.int64)))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size = [], 0
@@ -114,7 +122,7 @@ def ngram_counts(docs: DataFrame) -> DataFrame:
         for (kind, _), same in groupby(rows, lambda row: (row["kind"], row["bucket"])):
             same = list(same)
             keys = np.concatenate([np.cumsum(arrays.unpack(r["keys"], np.uint64)) for r in same])
-            yield from blocks(kind, *summed(keys, *(np.concatenate([arrays.unpack(r[c], np.int64) for r in same]) for c in ("trained", "total"))))
+            yield from blocks(kind, *summed(keys, *(np.concatenate([unpacked(r[c]) for r in same]) for c in ("trained", "total")[:2 - kind])))
 
     schema = "kind int, bucket int, keys binary, trained binary, total binary"
     return docs.select("text", "train").mapInArrow(count, schema).repartition("kind", "bucket").sortWithinPartitions("kind", "bucket").mapInArrow(add, schema)
@@ -170,7 +178,7 @@ def divide_pairs(counts: DataFrame, size: int = FILTER_BYTES) -> tuple[int, int]
     def histogram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for trained in batch.column("trained"):
-                reached = np.searchsorted(STEPS, arrays.unpack(trained.as_buffer(), np.int64), side="right")
+                reached = np.searchsorted(STEPS, unpacked(trained.as_buffer()), side="right")
                 n = np.bincount(reached, minlength=len(STEPS) + 1)
                 used = np.flatnonzero(n)
                 yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n[used])], names=["steps", "n"])
@@ -194,7 +202,7 @@ def build_filter(counts: DataFrame, least: int, size: int = FILTER_BYTES) -> Cou
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                keys, n = np.cumsum(arrays.unpack(row["keys"], np.uint64)), arrays.unpack(row["trained"], np.int64)
+                keys, n = np.cumsum(arrays.unpack(row["keys"], np.uint64)), unpacked(row["trained"])
                 bits = filter_bits(keys[n >= least], n[n >= least], size // BUCKETS)
                 yield pa.RecordBatch.from_arrays([pa.array([row["bucket"]], pa.int32()), pa.array([bits.tobytes()])], names=["bucket", "bits"])
 
@@ -211,10 +219,10 @@ def frequent_words(counts: DataFrame, most: int = FREQUENT_WORDS) -> tuple[np.nd
         share = 2 * most // BUCKETS
         for batch in batches:
             for row in batch.to_pylist():
-                total = arrays.unpack(row["total"], np.int64)
+                total = unpacked(row["total"])
                 best = np.argsort(-total, kind="stable")[:share]
                 keys = np.cumsum(arrays.unpack(row["keys"], np.uint64))[best].astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(arrays.unpack(row["trained"], np.int64)[best]), pa.array(total[best])], names=["key", "trained", "total"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(unpacked(row["trained"])[best]), pa.array(total[best])], names=["key", "trained", "total"])
 
     found = counts.where("kind = 0").mapInArrow(top, "key long, trained long, total long").where("total > 4")
     found = found.orderBy(F.desc("total"), "key").limit(most).select("key", "trained").toArrow()
@@ -238,7 +246,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            trained = [arrays.unpack(x.as_buffer(), np.int64) for x in batch.column("trained")]
+            trained = [unpacked(x.as_buffer()) for x in batch.column("trained")]
             yield pa.RecordBatch.from_arrays([batch.column("kind"), pa.array([int(t.sum()) for t in trained], pa.int64()),
                                               pa.array([int((t > 0).sum()) for t in trained], pa.int64())], names=["kind", "n", "v"])
 
@@ -257,7 +265,8 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     dropped = np.uint64(max(16, own_bits - 8 * sent_bytes))
 
     # Rows of kind 0 and 1 are what is known of words and pairs (no slice), ask for those of a slice of
-    # text, or answer; kind 2 is the slice itself, with the bucket of each word and pair it asks for.
+    # text, or answer; kind 2 is the slice itself, with the bucket of each word and pair it asks for. Its
+    # ``counts`` are those that occur, the most usual first, and ``keys`` has the place there of each word's.
     schema = "kind int, bucket int, part int, slice long, keys binary, counts binary, steps binary, first binary, asked array<binary>, ids array<long>, held_out array<boolean>"
     kinds = pa.schema([("kind", pa.int32()), ("bucket", pa.int32()), ("part", pa.int32()), ("slice", pa.int64()), ("keys", pa.binary()), ("counts", pa.binary()),
                        ("steps", pa.binary()), ("first", pa.binary()), ("asked", pa.list_(pa.binary())), ("ids", pa.list_(pa.int64())), ("held_out", pa.list_(pa.bool_()))])
@@ -269,7 +278,7 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 if r["kind"] == 0:
                     row |= {"keys": r["keys"], "counts": r["trained"]}
                 else:
-                    keys, n = np.cumsum(arrays.unpack(r["keys"], np.uint64)), arrays.unpack(r["trained"], np.int64)
+                    keys, n = np.cumsum(arrays.unpack(r["keys"], np.uint64)), unpacked(r["trained"])
                     row["steps"] = filter_bits(keys[n < least] >> dropped << dropped, n[n < least], segment).tobytes()
                 yield pa.RecordBatch.from_pylist([row], kinds)
 
@@ -289,26 +298,28 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
                 rows, asked = [], []
                 for kind, hashes in ((0, words[count < 0]), (1, follow[which[steps == 0]])):
                     group = ((hashes >> np.uint64(54)) // np.uint64(width)).astype(np.uint16)
-                    asked.append(zlib.compress(arrays.pack(group), 1))
+                    asked.append(packed(group))
                     if kind:
                         hashes = (hashes - (group.astype(np.uint64) * np.uint64(width) << np.uint64(54))) >> dropped
                     order = np.argsort(group, kind="stable")
                     cuts = np.searchsorted(group[order], np.arange(BUCKETS // width + 2))
                     rows += [{"kind": kind, "bucket": b, "part": BUCKETS, "slice": name, "keys": arrays.pack(hashes[order[i:j]])[:(j - i) * (sent_bytes if kind else 8)]}
                              for b, (i, j) in enumerate(zip(cuts, cuts[1:])) if j > i]
-                rows.append({"kind": 2, "bucket": (task + number) % BUCKETS, "slice": name, "counts": zlib.compress(arrays.pack(count + 1), 1), "steps": zlib.compress(steps.tobytes(), 1),
-                             "first": arrays.pack(first), "asked": asked, "ids": part.column("doc_id").to_pylist(), "held_out": part.column("held_out").to_pylist()})
+                values, which, n = np.unique(count, return_inverse=True, return_counts=True)
+                usual = np.argsort(-n, kind="stable")
+                rows.append({"kind": 2, "bucket": (task + number) % BUCKETS, "slice": name, "counts": packed(values[usual]),
+                             "keys": packed(np.argsort(usual).astype(np.uint32)[which]), "steps": packed(steps), "first": arrays.pack(first), "asked": asked, "ids": part.column("doc_id").to_pylist(), "held_out": part.column("held_out").to_pylist()})
                 number += 1
                 yield pa.RecordBatch.from_pylist(rows, kinds)
 
     def word_counts(told: list[dict], asked: list[dict]) -> Iterator[bytes | None]:
         keys = np.concatenate([*(np.cumsum(arrays.unpack(r["keys"], np.uint64)) for r in told), np.array([2**64 - 1], np.uint64)])
-        trained = np.concatenate([*(arrays.unpack(r["counts"], np.int64) for r in told), np.zeros(1, np.int64)])
+        trained = np.concatenate([*(unpacked(r["counts"]) for r in told), np.zeros(1, np.int64)])
         for r in asked:
             words = arrays.unpack(r["keys"], np.uint64)
             at = np.searchsorted(keys, words)
             found = np.where(keys[at] == words, trained[at], 0)
-            yield arrays.pack(found) if found.any() else None
+            yield packed(found) if found.any() else None
 
     def pair_steps(told: list[dict], asked: list[dict]) -> Iterator[bytes | None]:
         start = asked[0]["bucket"] * width
@@ -342,16 +353,16 @@ def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
     def score(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
         text = next(r for r in rows if r["kind"] == 2)
-        first, steps = arrays.unpack(text["first"], np.int64), np.frombuffer(zlib.decompress(text["steps"]), np.uint8).copy()
-        count = arrays.unpack(zlib.decompress(text["counts"]), np.int64) - 1
+        first, steps = arrays.unpack(text["first"], np.int64), unpacked(text["steps"], np.uint8).copy()
+        count = unpacked(text["counts"])[unpacked(text["keys"], np.uint32)]
         for kind, (values, places) in enumerate(((count, np.flatnonzero(count < 0)), (steps, np.flatnonzero(steps == 0)))):
-            group = arrays.unpack(zlib.decompress(text["asked"][kind]), np.uint16)
+            group = unpacked(text["asked"][kind], np.uint16)
             order = np.argsort(group, kind="stable")
             cuts = np.searchsorted(group[order], np.arange(BUCKETS // width + 2))
             values[places] = 0
             for r in rows:
                 if r["kind"] == kind:
-                    answer = np.frombuffer(r["counts"], np.uint8) if kind else arrays.unpack(r["counts"], np.int64)
+                    answer = np.frombuffer(r["counts"], np.uint8) if kind else unpacked(r["counts"])
                     values[places[order[cuts[r["bucket"]]:cuts[r["bucket"] + 1]]]] = answer
         before = np.concatenate(([0], count[:-1]))
         before[first[:-1]] = count[first[1:] - 1]   # an end mark
