@@ -1,10 +1,11 @@
-"""Jobs that explain reviews: their versions over time, late deliveries, abbreviations, typical words and themes."""
+"""Jobs that explain reviews: their versions over time, late deliveries, abbreviations, typical words, themes,
+fair ratings, periods of steady rating and suspicious reviewers."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import history, reviews as rv, sentences as st, themes, words
+from revlens.operators import fairness, history, periods, reviews as rv, sentences as st, themes, words
 from revlens.plans import sql_text as sq
 from revlens.plans.common import class_tokens, curated, current
 from revlens.plans.similarity import SENTENCE_ID, word_vector_encoder
@@ -40,6 +41,24 @@ def negative_sentence_themes(spark: SparkSession, tables_dir: str, k: int = 10)
     return themes.sentence_themes(vectors, SENTENCE_ID, k).select(*SENTENCE_ID, "product_id", "sentence", "theme", "is_center")
 
 
+def adjusted_product_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's rating without the habits of strict and generous reviewers, for fair rankings."""
+    feed = tables.read_feed(spark, tables_dir)
+    return fairness.adjusted_ratings(rv.latest_review_versions(feed, ["review_id", "product_id", "customer_id", "star_rating"]))
+
+
+def suspicious_reviewers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How suspicious each customer is, by their own reviews taken down and those around them, to check first."""
+    reviews = rv.latest_review_versions(tables.read_feed(spark, tables_dir), ["review_id", "product_id", "customer_id"])
+    return fairness.suspicion(reviews, tables.read_removals(spark, tables_dir))
+
+
+def product_rating_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each product's rating changed for good, such as after a new edition or a bad batch."""
+    feed = tables.read_feed(spark, tables_dir)
+    return periods.rating_periods(rv.latest_review_versions(feed, ["review_id", "product_id", "star_rating", "review_date"]))
+
+
 # ---------------------------------------------------------------- result SQL (DuckDB)
 
 REVIEW_VERSION_HISTORY_SQL = """WITH v AS (SELECT DISTINCT ON (review_id, loaded_at) * FROM product_reviews),
