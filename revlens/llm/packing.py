@@ -38,8 +38,8 @@ _PIECES = "doc_id long, start long, length int, ids_crc32 long, doc_tokens long"
 
 class WordTokenizer:
     """Token ids of texts, word by word, for vocabularies that never join words across a blank
-    and ignore the case of A to Z. Ids of frequent words are kept. Markers such as
-    ``<|endoftext|>`` in a text are ordinary text.
+    and ignore the case of A to Z. Ids of frequent words are kept. Texts with a marker of the
+    vocabulary, such as ``<|endoftext|>``, go to tokenizers whole, which gives the marker its own id.
 
     Most words that are not kept have plain letters only. tiktoken merges those much faster than
     tokenizers, in the same order and so with the same ids; all others go to tokenizers.
@@ -50,10 +50,19 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_buffer(definition)
         self.known: dict[bytes, bytes] = {}
-        self.merger, self.ids_of, self.ends = _letter_merger(json.loads(definition)["model"])
+        definition = json.loads(definition)
+        self.markers = [token["content"].lower().encode() for token in definition.get("added_tokens") or ()]
+        self.merger, self.ids_of, self.ends = _letter_merger(definition["model"])
 
     def split(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
         """Ids of each text of a batch."""
+        whole = {}
+        lower = arrays.LOWER[data].tobytes()
+        if any(marker in lower for marker in self.markers):
+            for i, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist())):
+                if any(lower.find(marker, a, b) >= 0 for marker in self.markers):
+                    ids = self.tokenizer.encode(data[a:b].tobytes().decode(), add_special_tokens=False).ids
+                    whole[i] = np.array(ids, "<u4").tobytes()
         data = arrays.LOWER[data]
         accented = np.zeros(len(data), bool)
         accented[1:] = data[:-1] == 0xC3
@@ -62,7 +71,8 @@ class WordTokenizer:
         marks = np.flatnonzero(letter[:-1] & _MARKS[data[1:]]) + 1
         offsets = offsets + np.searchsorted(marks, offsets)
         parted = np.insert(data, marks, 0x20).tobytes()
-        return self.ids([parted[a:b] for a, b in zip(offsets.tolist(), offsets[1:].tolist())])
+        texts = [b"" if i in whole else parted[a:b] for i, (a, b) in enumerate(zip(offsets.tolist(), offsets[1:].tolist()))]
+        return (whole.get(i, ids) for i, ids in enumerate(self.ids(texts)))
 
     def ids(self, texts: list[bytes]) -> Iterator[bytes]:
         """Ids of each lower-case text, as little-endian 32-bit numbers."""

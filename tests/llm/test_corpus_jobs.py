@@ -139,6 +139,19 @@ def test_mix_meets_targets_and_repeats(docs):
     assert total[0] == pytest.approx(1.5 * total[1]) and total[2] <= 2
 
 
+def test_markers_in_texts_have_their_own_id():
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(packing.tokenizer_path(), "rb") as f:
+        definition = f.read()
+    whole = Tokenizer.from_buffer(definition)
+    # Made-up texts with markers within words, in capitals and repeated.
+    texts = ["plain words", "a<|endoftext|>b end", "", "One <|startoftext|><|startoftext|> two", "<|ENDOFTEXT|> Ärger", "<|endoftext", "more words"]
+    got = packing.WordTokenizer(definition).split(*packing.arrays.text_bytes(pa.array(texts)))
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in got] == [whole.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_language_model_counts_exactly(docs, texts):
     held_out = F.col("doc_id") % 5 == 1
     rows = {r["doc_id"]: r for r in language_model.score_texts(docs, held_out).collect()}
