@@ -1,11 +1,12 @@
 """Jobs that explain reviews: their versions over time, late deliveries, abbreviations, typical words, themes,
-fair ratings, periods of steady rating and suspicious reviewers."""
+fair ratings, periods of steady rating, suspicious reviewers, summaries, ratings by text and recommendations."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from revlens.operators import fairness, history, periods, reviews as rv, sentences as st, themes, words
+from revlens.operators import fairness, history, periods, recommend, reviews as rv, sentences as st, summaries, text_rating, themes, words
 from revlens.plans import sql_text as sq
 from revlens.plans.common import class_tokens, curated, current
 from revlens.plans.similarity import SENTENCE_ID, word_vector_encoder
@@ -59,6 +60,28 @@ def product_rating_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return periods.rating_periods(rv.latest_review_versions(feed, ["review_id", "product_id", "star_rating", "review_date"]))
 
 
+def summarize_product_reviews(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Each product's positive and negative reviews in ``k`` of their own sentences, for a quick overview."""
+    # Sentences with the same words have the same vector, so each is encoded once.
+    first = F.min(F.struct(*SENTENCE_ID, "sentence")).alias("first")
+    sentences = class_tokens(spark, tables_dir).groupBy("product_id", "polarity", "tokens").agg(F.count(F.lit(1)).alias("times"), first)
+    encode = word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
+    vectors = encode(sentences.select("product_id", "polarity", "times", "first.*"), ["product_id", "polarity", *SENTENCE_ID, "sentence", "times"])
+    chosen = summaries.summarize(vectors, ["product_id", "polarity"], SENTENCE_ID, k)
+    return chosen.select("product_id", "polarity", "rank", *SENTENCE_ID, "sentence", "coverage")
+
+
+def review_text_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How positive each review's text is, to place unrated reviews and find texts that contradict their stars."""
+    return text_rating.text_polarity(current(spark, tables_dir), tables.read_word_vectors(spark, tables_dir))
+
+
+def recommend_products(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` products that each customer would probably rate highest, and what the last ratings were predicted to be."""
+    columns = ["review_id", "customer_id", "product_id", "star_rating", "loaded_at"]
+    return recommend.recommend(rv.latest_review_versions(tables.read_feed(spark, tables_dir), columns), k)
+
+
 # ---------------------------------------------------------------- result SQL (DuckDB)
 
 REVIEW_VERSION_HISTORY_SQL = """WITH v AS (SELECT DISTINCT ON (review_id, loaded_at) * FROM product_reviews),
