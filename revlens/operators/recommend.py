@@ -20,9 +20,10 @@ from revlens.session import join_checked, stored
 
 LENGTH = 10
 ROUNDS = 6
-# Squares added to the squared errors: of the numbers and of the vectors, times these.
-NUMBER_PENALTY = 5.0
-VECTOR_PENALTY = 2.0
+# What squares cost beside squared errors. Elements of vectors cost more the more ratings they are learned
+# from, so that they only follow tastes that many share, and are 0 where there are none.
+PENALTY = 10.0
+PENALTY_PER_RATING = 0.5
 # Products that customers are compared with at a time.
 BLOCK = 4096
 
@@ -48,14 +49,15 @@ def _fit(ratings: DataFrame, side: str, others: DataFrame) -> DataFrame:
                                   *(F.sum(F.col(f"x{i}") * F.col("y")).alias(f"t{i}") for i in range(LENGTH + 1)))
     sums = sums.select(side, F.array(*(f"s{i}_{j}" for i, j in pairs)).alias("s"), F.array(*(f"t{i}" for i in range(LENGTH + 1))).alias("t"))
     low, high = np.array(pairs).T
-    penalty = np.diag([NUMBER_PENALTY] + [VECTOR_PENALTY] * LENGTH)
+    of_vectors = np.diag([0.0] + [PENALTY_PER_RATING] * LENGTH)
 
     def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             n = batch.num_rows
             squares = np.empty((n, LENGTH + 1, LENGTH + 1))
             squares[:, low, high] = squares[:, high, low] = _matrix(batch.column("s"), len(pairs))
-            found = np.linalg.solve(squares + penalty, _matrix(batch.column("t"), LENGTH + 1)[:, :, None])[:, :, 0]
+            squares += PENALTY * np.eye(LENGTH + 1) + squares[:, :1, :1] * of_vectors   # the first element counts ratings
+            found = np.linalg.solve(squares, _matrix(batch.column("t"), LENGTH + 1)[:, :, None])[:, :, 0]
             yield pa.RecordBatch.from_arrays([batch.column(side), pa.array(found[:, 0]), pa.array(list(found[:, 1:]), pa.list_(pa.float64()))],
                                              names=[side, "number", "vector"])
 
