@@ -184,7 +184,7 @@ def _sorted_runs(found: list, buckets: int, parts: int) -> Iterator[pa.RecordBat
     for a, b in zip(starts, np.append(starts[1:], len(table))):
         columns = {name: arrays.pack(numbers[a:b, i]) for i, name in enumerate(("doc_ids", "keys", "starts", "anchors"))}
         rows.append({"bucket": int(bucket[a]), "lengths": arrays.pack(lengths[a:b].astype(np.uint16)),
-                     "shared": arrays.pack(shared[a:b].astype(np.uint16)), "rest": rest[ends[a]:ends[b]].tobytes(), **columns})
+                     "shared": arrays.pack(shared[a:b].astype(np.uint16)), "rest": pa.compress(rest[ends[a]:ends[b]].tobytes(), "zstd", asbytes=True), **columns})
     schema = pa.schema([("bucket", pa.int32()), *((n, pa.binary()) for n in (
         "lengths", "shared", "rest", "doc_ids", "keys", "starts", "anchors")), ("part", pa.int32()), ("packed", pa.binary())])
     for i in range(0, len(rows), 1000):
@@ -194,9 +194,9 @@ def _sorted_runs(found: list, buckets: int, parts: int) -> Iterator[pa.RecordBat
 def decoded(row: dict) -> Iterator[tuple[bytes, int, tuple]]:
     """``(suffix, prefix shared with the one before, (doc_id, key, start, anchor))`` in order."""
     numbers = [arrays.unpack(row[n], np.int64).tolist() for n in ("doc_ids", "keys", "starts", "anchors")]
-    suffix, at, rest = b"", 0, row["rest"]
-    for length, shared, *about in zip(arrays.unpack(row["lengths"], np.uint16).tolist(),
-                                      arrays.unpack(row["shared"], np.uint16).tolist(), *numbers):
+    lengths, prefixes = (arrays.unpack(row[n], np.uint16).astype(np.int64) for n in ("lengths", "shared"))
+    suffix, at, rest = b"", 0, pa.decompress(row["rest"], int((lengths - prefixes).sum()), "zstd", asbytes=True)
+    for length, shared, *about in zip(lengths.tolist(), prefixes.tolist(), *numbers):
         end = at + length - shared
         suffix = suffix[:shared] + rest[at:end]
         at = end
