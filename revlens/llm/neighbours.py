@@ -101,7 +101,9 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))).alias("task"), "dimension",
         F.col("ids").alias("query_ids"), F.col("vectors").alias("queries"))
     others = blocks(vectors, k + 1).withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)).cast("int"))
-    tiles = queries.join(others, ["task", "dimension"]).select("dimension", "query_ids", "queries", "ids", "vectors")
+    # Always shuffled: a broadcast would gather the queries' copies for all tasks on the driver. Sizes are
+    # estimated from before the copying, so the planner can't tell.
+    tiles = queries.hint("merge").join(others, ["task", "dimension"]).select("dimension", "query_ids", "queries", "ids", "vectors")
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = None

@@ -209,6 +209,13 @@ def test_nearest_vectors(spark):
     assert len(got) == 15 * 20
 
 
+def test_copied_queries_are_not_broadcast(spark):
+    table = spark.range(300).select(F.col("id").alias("vec_id"), F.array(F.rand(1), F.rand(2)).alias("embedding"))
+    found = neighbours.nearest(table, F.col("vec_id") % 20 == 0, 5)
+    assert len(found.collect()) == 15 * 5
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("share", [0.1, 0.25, 0.4, 0.7])
 def test_toxicity_generalises(share):
     rng = np.random.default_rng(0)
