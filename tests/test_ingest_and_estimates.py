@@ -3,6 +3,7 @@
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from revlens.operators import activity, embed, word2vec
@@ -59,6 +60,25 @@ def test_word_vector_mean_skips_unknown_words(spark):
     assert np.allclose(got[1], [1 / 3, 4 / 3]) and got[2] == [0.0, 0.0] and got[3] == [0.0, 0.0]
 
 
+@pytest.mark.parametrize("limit", [10**7, 80 * 20, 80])
+def test_large_word_tables_move_only_rare_words(spark, limit):
+    words = spark.range(40).selectExpr("concat('w', id) as word", "array(float(id), float(1)) as vector")
+    # Word n occurs in every sentence whose number it divides.
+    tok = spark.range(1, 200).selectExpr("id", "'a' as note", "transform(filter(sequence(1, 60), n -> id % n = 0), n -> concat('w', n)) as tokens")
+    spark.conf.set("spark.revlens.broadcastMaxBytes", str(limit))
+    try:
+        vectors = embed.embed_with_word_vectors(tok, words, ["id", "note"])
+        got = {r["id"]: r["vector"] for r in vectors.collect()}
+        known = embed.embed_with_word_vectors(tok.where("id > 0"), words.where("word = 'w7'"), ["id", "note"], known_only=True, vocab_rows=10**9, dim=2)
+        assert {r["id"] for r in known.collect()} == set(range(7, 200, 7))
+    finally:
+        spark.conf.unset("spark.revlens.broadcastMaxBytes")
+    assert len(got) == 199
+    for i, vector in got.items():
+        found = [n for n in range(1, 40) if i % n == 0]
+        assert np.allclose(vector, [np.mean(found), 1.0])
+
+
 def test_word2vec_vocabulary_and_repeatability(spark, sf001):
     from revlens.plans.common import busiest_product
     p = busiest_product(spark, sf001)
