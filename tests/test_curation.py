@@ -68,6 +68,13 @@ def test_kcore_matches_plain_fixed_point(spark):
     assert core == _core_by_loop(rows, 12, 18)
 
 
+def test_kcore_rounds_store_no_review_ids(spark, monkeypatch):
+    kinds = []
+    monkeypatch.setattr(curate, "stored", lambda df: kinds.append(dict(df.dtypes)) or df)
+    curate.kcore_review_keys(reviews(spark), 1, 1)
+    assert kinds and all(k == {"customer_id": "bigint", "product_id": "string", "review_id": "boolean"} for k in kinds)
+
+
 def test_threshold_filters_drop_null_users(spark):
     df = reviews(spark)
     active = {r["review_id"] for r in curate.filter_active_users(df, 1).collect()}
