@@ -6,10 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import fairness, history, periods, recommend, reviews as rv, sentences as st, summaries, text_rating, themes, words
+from revlens.operators import fairness, groups, history, periods, recommend, reviews as rv, sentences as st, summaries, text_rating, themes, words
 from revlens.plans import sql_text as sq
-from revlens.plans.common import class_tokens, curated, current
-from revlens.plans.similarity import SENTENCE_ID, word_vector_encoder
+from revlens.plans.common import class_sentences, class_tokens, curated, current, with_words
+from revlens.plans.similarity import CLASS_GROUP, SENTENCE_ID, word_vector_encoder
 from revlens.sources import tables
 
 
@@ -62,13 +62,20 @@ def product_rating_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summarize_product_reviews(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
     """Each product's positive and negative reviews in ``k`` of their own sentences, for a quick overview."""
-    # Sentences with the same words have the same vector, so each is encoded once.
-    first = F.min(F.struct(*SENTENCE_ID, "sentence")).alias("first")
-    sentences = class_tokens(spark, tables_dir).groupBy("product_id", "polarity", "tokens").agg(F.count(F.lit(1)).alias("times"), first)
     encode = word_vector_encoder(tables.read_word_vectors(spark, tables_dir))
-    vectors = encode(sentences.select("product_id", "polarity", "times", "first.*"), ["product_id", "polarity", *SENTENCE_ID, "sentence", "times"])
-    chosen = summaries.summarize(vectors, ["product_id", "polarity"], SENTENCE_ID, k)
-    return chosen.select("product_id", "polarity", "rank", *SENTENCE_ID, "sentence", "coverage")
+
+    def vectors(tokens: DataFrame) -> DataFrame:
+        # Sentences with the same words have the same vector, so each is encoded once.
+        first = F.min(F.struct(*SENTENCE_ID, "sentence")).alias("first")
+        sentences = tokens.groupBy(*CLASS_GROUP, "tokens").agg(F.count(F.lit(1)).alias("times"), first)
+        return encode(sentences.select(*CLASS_GROUP, "times", "first.*"), [*CLASS_GROUP, *SENTENCE_ID, "sentence", "times"])
+
+    small, large, _ = groups.by_size(class_sentences(spark, tables_dir), CLASS_GROUP)
+    columns = [*CLASS_GROUP, "rank", *SENTENCE_ID, "sentence", "coverage"]
+    chosen = summaries.summarize_small(vectors(with_words(small)), CLASS_GROUP, SENTENCE_ID, k).select(*columns)
+    if large is None:
+        return chosen
+    return chosen.unionByName(summaries.summarize(vectors(with_words(large)), CLASS_GROUP, SENTENCE_ID, k).select(*columns))
 
 
 def review_text_polarity(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators import recommend, reviews as rv, sentences as st, summaries, text_rating
+from revlens.operators import groups, recommend, reviews as rv, sentences as st, summaries, text_rating
 from revlens.plans import insights
 from revlens.plans.common import class_tokens
 from revlens.sources import tables
+from tests.compare import spark_rows
 
 
 def word_table(spark, folder):
@@ -65,6 +66,14 @@ def test_summaries_of_opposite_sentences(spark):
     assert summaries.summarize(vectors.limit(0), ["g"], ["i"], 3).collect() == []
 
 
+def test_summaries_store_vectors_of_large_groups_only(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(groups, "SMALL_GROUP", 3)
+    split = spark_rows(insights.summarize_product_reviews(spark, odd_dir, k=3))
+    monkeypatch.undo()
+    monkeypatch.setattr(summaries, "stored", lambda df: (_ for _ in ()).throw(AssertionError("stored")))
+    assert len(split) > 20 and spark_rows(insights.summarize_product_reviews(spark, odd_dir, k=3)) == split
+
+
 def least_loss(x, positive):
     """Newton's method on the logistic loss with both classes weighing half."""
     x = np.hstack([x, np.ones((len(x), 1))])
