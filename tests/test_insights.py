@@ -61,6 +61,12 @@ def test_themes_are_settled(spark):
         assert len(centre) == 1 and far[centre[0], t - 1] <= far[theme == t, t - 1].min() + 1e-6
 
 
+def test_themes_store_vectors_once(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(themes, "stored", lambda df, store=themes.stored: written.append(df) or store(df))
+    assert len(themes_of(spark, np.random.default_rng(3).normal(size=(300, 4)).tolist(), 5)) == 300 and len(written) == 1
+
+
 def test_few_different_vectors_give_few_themes(spark):
     got = themes_of(spark, [[1.0, 0.0], [2.0, 0.0], [0.0, 1.0], [0.0, 1.0], [0.0, 3.0]], 4)
     assert [got[i]["theme"] for i in range(5)] == [2, 2, 1, 1, 1] and sum(r["is_center"] for r in got.values()) == 2
