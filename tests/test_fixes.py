@@ -7,8 +7,9 @@ from datetime import date, datetime
 
 from pyspark.sql import functions as F
 
+from revlens import session
 from revlens.functions import text
-from revlens.operators import curate, similarity
+from revlens.operators import curate, embed, reviews, sentences, similarity
 from revlens.schema import FEED_SCHEMA
 from revlens.streaming import counts
 
@@ -65,3 +66,12 @@ def test_late_rows_are_dropped_and_repeats_counted_once(spark, tmp_path):
         counts.start_hourly_counts(spark, str(feed), str(tmp_path / "out"), str(tmp_path / "state")).awaitTermination()
     got = {r["hour_start"]: r["n_reviews"] for r in counts.read_hourly_counts(spark, str(tmp_path / "out")).collect()}
     assert got == {bound: 2, hour: 1}
+
+
+def test_more_reviews_make_more_tasks(spark, monkeypatch):
+    """Vectors take far more memory than their text, so tasks are cut by the number of reviews."""
+    monkeypatch.setattr(session, "REVIEWS_PER_TASK", 10)
+    feed = _reviews(spark, [(f"r{i}", i, "p", 5, "One. Two.") for i in range(600)]).withColumn("loaded_at", F.current_timestamp())
+    texts = sentences.with_tokens(sentences.index_sentences(reviews.current_reviews(feed)))
+    vectors = embed.embed_hashed(texts, ["review_id", "sentence_pos"], 4)
+    assert vectors.count() == 1200 and vectors.select(F.spark_partition_id()).distinct().count() > 40
