@@ -75,3 +75,11 @@ def test_more_reviews_make_more_tasks(spark, monkeypatch):
     texts = sentences.with_tokens(sentences.index_sentences(reviews.current_reviews(feed)))
     vectors = embed.embed_hashed(texts, ["review_id", "sentence_pos"], 4)
     assert vectors.count() == 1200 and vectors.select(F.spark_partition_id()).distinct().count() > 40
+
+
+def test_curated_texts_stay_where_they_are_dealt(spark, monkeypatch):
+    """A second shuffle would gather them in as few tasks as their size in text allows."""
+    monkeypatch.setattr(session, "REVIEWS_PER_TASK", 2)
+    feed = _reviews(spark, [(f"r{i}", i, "p", 5, "One. Two.") for i in range(600)]).withColumn("loaded_at", F.current_timestamp())
+    curated = curate.curate_with_counts(feed)
+    assert curated.count() == 600 and curated.select(F.spark_partition_id()).distinct().count() > 40
