@@ -24,6 +24,8 @@ ROUNDS = 6
 # from, so that they only follow tastes that many share, and are 0 where there are none.
 PENALTY = 10.0
 PENALTY_PER_RATING = 0.5
+# Ratings from which on a customer's or product's are added up where they are.
+MANY = 1000
 # Products that customers are compared with at a time.
 BLOCK = 4096
 
@@ -38,16 +40,26 @@ def split_last(ratings: DataFrame, least: int = 3) -> tuple[DataFrame, DataFrame
 def _fit(ratings: DataFrame, side: str, others: DataFrame) -> DataFrame:
     """``(side, number, vector)`` that leave the least squares, given those of the ``others`` they rate or are rated by.
 
-    Sums of products are all that an equation needs, so a side with many ratings is added up before the shuffle.
+    Sums of products are all that an equation needs. They take more room than a few ratings do, so only those with
+    ``MANY`` ratings or more, marked in ``many_<side>``, are added up before the shuffle. Sums are in double precision,
+    the vectors that are moved in single precision.
     """
     other = next(c for c in others.columns if c not in ("number", "vector"))
-    rows = join_checked(ratings.select(side, other, "above"), others, other, row_bytes=8 * LENGTH + 64)
-    x = [F.lit(1.0), *(F.get("vector", F.lit(i)) for i in range(LENGTH))]
-    rows = rows.select(side, (F.col("above") - F.col("number")).alias("y"), *(e.alias(f"x{i}") for i, e in enumerate(x)))
     pairs = [(i, j) for i in range(LENGTH + 1) for j in range(i + 1)]
-    sums = rows.groupBy(side).agg(*(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}_{j}") for i, j in pairs),
-                                  *(F.sum(F.col(f"x{i}") * F.col("y")).alias(f"t{i}") for i in range(LENGTH + 1)))
-    sums = sums.select(side, F.array(*(f"s{i}_{j}" for i, j in pairs)).alias("s"), F.array(*(f"t{i}" for i in range(LENGTH + 1))).alias("t"))
+
+    def joined(some: DataFrame) -> DataFrame:
+        rows = join_checked(some.select(side, other, "above"), others, other, row_bytes=8 * LENGTH + 64)
+        return rows.select(side, (F.col("above") - F.col("number")).alias("y"), "vector")
+
+    def added(rows: DataFrame) -> DataFrame:
+        x = [F.lit(1.0), *(F.get("vector", F.lit(i)).cast("double") for i in range(LENGTH))]
+        rows = rows.select(side, "y", *(e.alias(f"x{i}") for i, e in enumerate(x)))
+        sums = rows.groupBy(side).agg(*(F.sum(F.col(f"x{i}") * F.col(f"x{j}")).alias(f"s{i}_{j}") for i, j in pairs),
+                                      *(F.sum(F.col(f"x{i}") * F.col("y")).alias(f"t{i}") for i in range(LENGTH + 1)))
+        return sums.select(side, F.array(*(f"s{i}_{j}" for i, j in pairs)).alias("s"), F.array(*(f"t{i}" for i in range(LENGTH + 1))).alias("t"))
+
+    many = F.col(f"many_{side}")
+    sums = added(joined(ratings.where(~many)).repartition(side)).unionByName(added(joined(ratings.where(many))))
     low, high = np.array(pairs).T
     of_vectors = np.diag([0.0] + [PENALTY_PER_RATING] * LENGTH)
 
@@ -58,10 +70,10 @@ def _fit(ratings: DataFrame, side: str, others: DataFrame) -> DataFrame:
             squares[:, low, high] = squares[:, high, low] = _matrix(batch.column("s"), len(pairs))
             squares += PENALTY * np.eye(LENGTH + 1) + squares[:, :1, :1] * of_vectors   # the first element counts ratings
             found = np.linalg.solve(squares, _matrix(batch.column("t"), LENGTH + 1)[:, :, None])[:, :, 0]
-            yield pa.RecordBatch.from_arrays([batch.column(side), pa.array(found[:, 0]), pa.array(list(found[:, 1:]), pa.list_(pa.float64()))],
+            yield pa.RecordBatch.from_arrays([batch.column(side), pa.array(found[:, 0]), pa.array(list(found[:, 1:].astype(np.float32)), pa.list_(pa.float32()))],
                                              names=[side, "number", "vector"])
 
-    return stored(sums.mapInArrow(solve, f"{side} {dict(ratings.dtypes)[side]}, number double, vector array<double>"))
+    return stored(sums.mapInArrow(solve, f"{side} {dict(ratings.dtypes)[side]}, number double, vector array<float>"))
 
 
 def _matrix(column: pa.Array, width: int) -> np.ndarray:
@@ -72,13 +84,18 @@ def learn_tastes(ratings: DataFrame) -> tuple[float | None, DataFrame, DataFrame
     """The mean of ``star_rating``, and ``(key, number, vector)`` of all customers and of all products with ratings."""
     mean = ratings.agg(F.avg("star_rating")).first()[0]
     ratings = stored(ratings.select("customer_id", "product_id", (F.col("star_rating") - F.lit(mean)).alias("above")))
+    for side in ("customer_id", "product_id"):
+        # At most one row for every MANY ratings.
+        many = ratings.groupBy(side).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MANY).select(side, F.lit(True).alias(f"many_{side}"))
+        ratings = ratings.join(F.broadcast(many), side, "left").fillna(False, [f"many_{side}"])
+    ratings = stored(ratings)
     # Vectors start at numbers from -0.5 to 0.5 that depend on the product alone, so runs agree.
     start = F.array(*(F.pmod(F.xxhash64("product_id", F.lit(i)), F.lit(1001)) / 1000 - 0.5 for i in range(LENGTH)))
-    products = stored(ratings.select("product_id").distinct().select("product_id", F.lit(0.0).alias("number"), start.alias("vector")))
+    products = stored(ratings.select("product_id").distinct().select("product_id", F.lit(0.0).alias("number"), start.cast("array<float>").alias("vector")))
     for _ in range(ROUNDS):
         customers = _fit(ratings, "customer_id", products)
         products = _fit(ratings, "product_id", customers)
-    return mean, customers, products
+    return mean, *(found.withColumn("vector", F.col("vector").cast("array<double>")) for found in (customers, products))
 
 
 def best_products(mean: float, customers: DataFrame, products: DataFrame, known: DataFrame, k: int = 10) -> DataFrame:

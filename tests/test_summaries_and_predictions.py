@@ -147,3 +147,15 @@ def test_vectors_find_shared_tastes(spark):
     reviews = spark.createDataFrame(rows, "review_id string, customer_id long, product_id string, star_rating int, loaded_at long")
     got = recommend.recommend(reviews, 3).where("rank is not null").collect()
     assert len(got) == 180 and np.mean([(r["customer_id"] + int(r["product_id"][1:])) % 2 == 0 for r in got]) > 0.97
+
+
+def test_ratings_added_up_before_or_after_they_are_moved(spark, monkeypatch):
+    ratings = spark.createDataFrame([(i % 9, f"p{i % 13}", 1 + i * i % 5) for i in range(200)], "customer_id long, product_id string, star_rating int")
+    found = []
+    for many in (1, 17, 1000):
+        monkeypatch.setattr(recommend, "MANY", many)
+        _, customers, products = recommend.learn_tastes(ratings)
+        found.append([np.array([[r["number"], *r["vector"]] for r in side.orderBy(key).collect()])
+                      for side, key in ((customers, "customer_id"), (products, "product_id"))])
+    assert found[0][0].shape == (9, 11) and found[0][1].shape == (13, 11)
+    assert all(np.allclose(a, b, atol=1e-4) for other in found[1:] for a, b in zip(found[0], other))
