@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from revlens.operators import groups
+from revlens.operators import embed, groups
 from revlens.operators.group_reports import report_small
 from revlens.plans import similarity
 from revlens.plans.common import class_sentences
@@ -30,3 +30,28 @@ def test_groups_with_zero_vectors_ties_and_single_rows(spark):
     got = report_small(vectors, similarity.CLASS_GROUP, similarity.SENTENCE_ID, 3, 4)
     got = got.select("product_id", "polarity", "n", "avg_distance", "center.*", "rank", "neighbour.*", "distance")
     assert spark_rows(got) == spark_rows(similarity.similarity_report(vectors, similarity.CLASS_GROUP, 4, 3).select(*similarity.REPORT_COLUMNS))
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def test_hashed_vectors_of_lists_are_not_moved(spark, odd_dir):
+    """Classes are gathered as text, and nothing is shuffled once there are vectors."""
+    plan = _plan(similarity.curated_table_similarity_report(spark, odd_dir))
+    assert "ArrowEvalPython" in plan and "Exchange" not in plan.split("ArrowEvalPython")[0]
+
+
+def test_model_vectors_of_lists_are_not_moved(spark, odd_dir):
+    report = similarity.embed_sentences_pretrained(spark, odd_dir)
+    plan = _plan(report)
+    assert "ArrowEvalPython" in plan and "Exchange" not in plan.split("ArrowEvalPython")[0]
+    want = similarity._class_report(spark, odd_dir, class_sentences(spark, odd_dir), 10, similarity.model_encoder(embed.hashing_model(64), 64))
+    assert spark_rows(report) == spark_rows(want)
+
+
+def test_hashing_keeps_no_sums_of_sentences(spark):
+    tokens = spark.createDataFrame([("r", 1, ["a", "b", "a"]), ("r", 2, [])], "review_id string, sentence_pos int, tokens array<string>")
+    vectors = embed.embed_hashed(tokens, similarity.SENTENCE_ID, 4)
+    assert "Aggregate" not in _plan(vectors)
+    assert [round(sum(x * x for x in r["vector"]), 9) for r in vectors.orderBy("sentence_pos").collect()] == [1.0, 0.0]
