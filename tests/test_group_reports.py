@@ -2,10 +2,10 @@
 
 import numpy as np
 
-from revlens.operators import embed, groups
+from revlens.operators import embed, groups, sentences
 from revlens.operators.group_reports import report_small
 from revlens.plans import similarity
-from revlens.plans.common import class_sentences
+from revlens.plans.common import class_sentences, with_words
 from tests.compare import spark_rows
 
 
@@ -55,3 +55,11 @@ def test_hashing_keeps_no_sums_of_sentences(spark):
     vectors = embed.embed_hashed(tokens, similarity.SENTENCE_ID, 4)
     assert "Aggregate" not in _plan(vectors)
     assert [round(sum(x * x for x in r["vector"]), 9) for r in vectors.orderBy("sentence_pos").collect()] == [1.0, 0.0]
+
+
+def test_words_are_taken_apart_once(spark):
+    rows = [(i, s) for i, s in enumerate(["!!!", "é", "_", "٣ .", " ", "", "Don't", "\U0001f600", "a\u0301", "\u0301"])]
+    table = spark.createDataFrame(rows, "id int, sentence string")
+    words = with_words(table)
+    assert _plan(words).count("regexp_replace") == 1
+    assert spark_rows(words) == spark_rows(sentences.with_tokens(table).where("size(tokens) > 0"))
