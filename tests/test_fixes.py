@@ -80,6 +80,6 @@ def test_more_reviews_make_more_tasks(spark, monkeypatch):
 def test_curated_texts_stay_where_they_are_dealt(spark, monkeypatch):
     """A second shuffle would gather them in as few tasks as their size in text allows."""
     monkeypatch.setattr(session, "REVIEWS_PER_TASK", 2)
-    feed = _reviews(spark, [(f"r{i}", i, "p", 5, "One. Two.") for i in range(600)]).withColumn("loaded_at", F.current_timestamp())
+    feed = _reviews(spark, [(f"r{i}", i, "p", 5, "One. Two.") for i in range(600)]).withColumn("loaded_at", F.lit(datetime(2020, 1, 1)))
     curated = curate.curate_with_counts(feed)
     assert curated.count() == 600 and curated.select(F.spark_partition_id()).distinct().count() > 40
